@@ -8,6 +8,7 @@ new input: the same code serves a scheduled job and a continuous one.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -80,4 +81,10 @@ def run_available(
     err = q.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
-    return RunResult([p if isinstance(p, dict) else p.json for p in q.recentProgress])
+    return RunResult([_as_dict(p) for p in q.recentProgress])
+
+
+def _as_dict(progress) -> dict:
+    if isinstance(progress, dict):
+        return progress
+    return json.loads(progress.json)
