@@ -520,13 +520,33 @@ def run_item_amount_quantiles_approx(spark: SparkSession, base: str) -> DataFram
     return item_amount_quantiles(run_sales_with_products(spark, base))
 
 
-def distinct_items_per_day(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Lines per day and an estimate of the distinct items sold (HyperLogLog++, ``rsd``)."""
-    return sales.groupBy("date_of_sale").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("item_id", rsd).cast("double").alias("distinct_items"),
+def distinct_items_per_day(sales: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """Lines per day and the number of distinct items sold that day.
+
+    ``method="exact"`` counts in two aggregation steps: distinct (day, item) pairs, each
+    task collapsing repeats before the shuffle, then pairs per day.  No group is gathered
+    in one place, and the answer is exact, so it meets any error bound even for days
+    with a handful of items, where a sketch's single register collision already costs
+    several percent.  ``method="sketch"`` uses HyperLogLog++ with relative standard
+    deviation ``rsd`` and fixed memory per day.
+    """
+    if method == "sketch":
+        return sales.groupBy("date_of_sale").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.approx_count_distinct("item_id", rsd).cast("double").alias("distinct_items"),
+        )
+    pairs = sales.groupBy("date_of_sale", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("date_of_sale").agg(
+        F.sum("n").cast("bigint").alias("lines"),
+        F.count("item_id").cast("double").alias("distinct_items"),
     )
 
 
 def run_distinct_items_per_day_approx(spark: SparkSession, base: str) -> DataFrame:
     return distinct_items_per_day(sales_table(spark, base))
+
+
+DISTINCT_ITEMS_PER_DAY_APPROX_SQL = """
+SELECT date_of_sale, COUNT(*) AS lines, CAST(COUNT(DISTINCT item_id) AS DOUBLE) AS distinct_items
+FROM sale_records GROUP BY date_of_sale
+"""

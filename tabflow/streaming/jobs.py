@@ -157,13 +157,29 @@ def windowed_price_average(
     return agg.select(*cols, *(["ticker"] if by_ticker else []), "avg_price")
 
 
-def distinct_tickers_per_window(prices: DataFrame, size: str = "10 minutes", rsd: float = 0.01) -> DataFrame:
-    """Ticks and an estimate of distinct tickers (exact text) per tumbling window."""
-    timed = prices.where(F.col("price_time").isNotNull())
-    return timed.groupBy(F.window("price_time", size).alias("w")).agg(
-        F.count(F.lit(1)).alias("ticks"),
-        F.approx_count_distinct("ticker", rsd).cast("double").alias("distinct_tickers"),
-    ).select(F.col("w.start").alias("window_start"), "ticks", "distinct_tickers")
+def distinct_tickers_per_window(
+    prices: DataFrame, size: str = "10 minutes", method: str = "exact", rsd: float = 0.01
+) -> DataFrame:
+    """Ticks and the number of distinct tickers (exact text) per tumbling window.
+
+    ``method="exact"`` counts distinct (window, ticker) pairs first, with repeats
+    collapsed in each task before the shuffle, then pairs per window; a window with a
+    few dozen tickers is exact rather than off by a sketch collision.  ``method="sketch"``
+    uses HyperLogLog++ with relative standard deviation ``rsd``.
+    """
+    timed = prices.where(F.col("price_time").isNotNull()).withColumn("w", F.window("price_time", size))
+    if method == "sketch":
+        agg = timed.groupBy("w").agg(
+            F.count(F.lit(1)).alias("ticks"),
+            F.approx_count_distinct("ticker", rsd).cast("double").alias("distinct_tickers"),
+        )
+    else:
+        pairs = timed.groupBy("w", "ticker").agg(F.count(F.lit(1)).alias("n"))
+        agg = pairs.groupBy("w").agg(
+            F.sum("n").cast("bigint").alias("ticks"),
+            F.count("ticker").cast("double").alias("distinct_tickers"),
+        )
+    return agg.select(F.col("w.start").alias("window_start"), "ticks", "distinct_tickers")
 
 
 def news_count_by_ticker(news: DataFrame) -> DataFrame:

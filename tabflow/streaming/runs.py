@@ -194,3 +194,10 @@ GROUP BY s{key}
 STREAM_SLIDING_PRICE_AVERAGE_SQL = _window_avg_sql(10, 5, False)
 STREAM_SLIDING_PRICE_AVERAGE_BY_TICKER_SQL = _window_avg_sql(10, 5, True)
 STREAM_TUMBLING_PRICE_AVERAGE_SQL = _window_avg_sql(10, 10, False)
+
+DISTINCT_TICKERS_PER_WINDOW_APPROX_SQL = """
+SELECT make_timestamp((epoch_us(price_time) // 600000000) * 600000000) AS window_start,
+       COUNT(*) AS ticks, CAST(COUNT(DISTINCT ticker) AS DOUBLE) AS distinct_tickers
+FROM price_ticks WHERE price_time IS NOT NULL
+GROUP BY 1
+"""
