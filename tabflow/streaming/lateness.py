@@ -3,7 +3,7 @@
 A row is late when its event time is at or before the watermark in force for its
 micro-batch: the latest event time seen in earlier batches minus the allowed delay.
 Stateful operators drop such rows and report them as ``numRowsDroppedByWatermark``;
-this job runs a per-minute count behind the watermark and sums those reports.
+this job runs a count per event time behind the watermark and sums those reports.
 """
 
 from __future__ import annotations
@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.streaming.runner import run_available
+from tabflow.streaming.runner import RunResult, as_dict, start
 
 
-def watermarked_counts(stream: DataFrame, time_col: str, delay: str = "1 minute", window: str = "1 minute") -> DataFrame:
-    """Rows per event-time ``window`` behind a ``delay`` watermark on ``time_col``."""
-    return stream.withWatermark(time_col, delay).groupBy(F.window(time_col, window)).count()
+def watermarked_counts(stream: DataFrame, time_col: str, delay: str = "1 minute") -> DataFrame:
+    """Rows per distinct event time behind a ``delay`` watermark on ``time_col``.
+
+    Grouping on the event time itself makes the stateful operator test each row's own
+    time against the watermark, and lets it evict every group the watermark passes, so
+    state holds only the last ``delay`` of event time.
+    """
+    return stream.withWatermark(time_col, delay).groupBy(time_col).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def late_rows_report(
@@ -24,15 +29,23 @@ def late_rows_report(
 ) -> DataFrame:
     """For each named ``(stream, time column)``: rows read and rows dropped as late.
 
-    Each stream runs to completion over the input available now; the more micro-batches
-    the input arrives in, the more the watermark advances between them.
+    The streams run side by side, each to completion over the input available now; the
+    more micro-batches the input arrives in, the more the watermark advances between them.
     """
-    rows = []
-    for name, (stream, time_col) in streams.items():
-        result = run_available(
+    started = {
+        name: start(
             watermarked_counts(stream, time_col, delay),
             f"{out_dir}/{name}/out",
             f"{out_dir}/{name}/checkpoint",
+            sink_format="noop",
         )
+        for name, (stream, time_col) in streams.items()
+    }
+    rows = []
+    for name, q in started.items():
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(f"streaming query for {name} failed: {q.exception()}")
+        result = RunResult([as_dict(p) for p in q.recentProgress])
         rows.append((name, result.input_rows, result.rows_dropped_by_watermark))
     return spark.createDataFrame(rows, "stream string, rows_read bigint, late_rows_dropped bigint")

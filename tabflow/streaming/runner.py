@@ -48,17 +48,21 @@ def start(
     mode: str = "append",
     available_now: bool = True,
     processing_time: str | None = None,
+    sink_format: str = "parquet",
 ) -> StreamingQuery:
     """Start ``query`` writing Parquet at ``sink_path`` with its state in ``checkpoint``.
 
     ``append`` uses the file sink, whose commit log makes each row land exactly once
     even across restarts.  ``complete`` re-writes the whole result table on every
     micro-batch, replacing the folder; re-running a batch after a failure writes the
-    same table again.
+    same table again.  ``sink_format="noop"`` computes the result and discards it, for
+    runs that only need the progress metrics.
     """
     writer = query.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
-    if mode == "append":
-        writer = writer.format("parquet").option("path", sink_path)
+    if sink_format == "noop":
+        writer = writer.format("noop")
+    elif mode == "append":
+        writer = writer.format(sink_format).option("path", sink_path)
     else:
         writer = writer.foreachBatch(_overwrite_parquet(sink_path))
     if available_now:
@@ -81,10 +85,11 @@ def run_available(
     err = q.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
-    return RunResult([_as_dict(p) for p in q.recentProgress])
+    return RunResult([as_dict(p) for p in q.recentProgress])
 
 
-def _as_dict(progress) -> dict:
+def as_dict(progress) -> dict:
+    """A progress report as a dictionary, whatever form the session returns it in."""
     if isinstance(progress, dict):
         return progress
     return json.loads(progress.json)
