@@ -327,6 +327,32 @@ WHERE NOT EXISTS (SELECT 1 FROM product_meta p WHERE p.item_id = s.item_id)
 """
 
 
+def product_coverage_sql(
+    spark: SparkSession, catalogue: DataFrame, sales: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Catalogue coverage stated in Spark SQL over the two tables.
+
+    Returns ``(sold_per_sale, sold, unsold_outer_form, unsold)``: the outer join filtered
+    to matches, the semi join, the outer join with a NULL test, and the anti join.  The
+    tables are passed as DataFrame parameters, so no view is registered in the session.
+    """
+    args = {"catalogue": catalogue, "sales": sales.select("item_id")}
+    cols = "c.item_id, c.product_name, c.product_type"
+    sold_per_sale = spark.sql(
+        f"SELECT {cols} FROM {{catalogue}} c LEFT JOIN {{sales}} s ON c.item_id = s.item_id "
+        "WHERE s.item_id IS NOT NULL",
+        **args,
+    )
+    sold = spark.sql(f"SELECT {cols} FROM {{catalogue}} c LEFT SEMI JOIN {{sales}} s ON c.item_id = s.item_id", **args)
+    unsold_outer = spark.sql(
+        f"SELECT {cols} FROM {{catalogue}} c "
+        "LEFT JOIN (SELECT DISTINCT item_id FROM {sales}) s ON c.item_id = s.item_id WHERE s.item_id IS NULL",
+        **args,
+    )
+    unsold = spark.sql(f"SELECT {cols} FROM {{catalogue}} c LEFT ANTI JOIN {{sales}} s ON c.item_id = s.item_id", **args)
+    return sold_per_sale, sold, unsold_outer, unsold
+
+
 def products_excluding_types(
     catalogue: DataFrame, excluded=("Kitchen", "Toys"), null_as: str = "unknown"
 ) -> DataFrame:

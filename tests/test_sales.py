@@ -195,3 +195,13 @@ def test_stacked_exports_keep_every_row(spark, sf001):
     stacked = sales.run_sales_exports_union(spark, sf001)
     assert stacked.count() == s.count()
     assert stacked.columns == sales.SALE_COLUMNS
+
+
+def test_sql_form_of_coverage_matches_dataframe_form(spark, sf001):
+    catalogue = sales.catalogue_table(spark, sf001)
+    first = sales.export_rows(sales.sales_table(spark, sf001))
+    per_sale, sold, unsold_outer, unsold = sales.product_coverage_sql(spark, catalogue, first)
+    expected = [sales.run_products_sold_per_sale(spark, sf001), sales.run_products_sold(spark, sf001),
+                sales.run_products_unsold_outer_form(spark, sf001), sales.run_products_unsold(spark, sf001)]
+    for got, want in zip([per_sale, sold, unsold_outer, unsold], expected):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
