@@ -41,6 +41,7 @@ def global_row_number(
     order_by: list[str],
     name: str = "row_number",
     num_partitions: int | None = None,
+    rows_per_partition: int = 2_000_000,
 ) -> DataFrame:
     """Number all rows 1..n in ascending ``order_by`` order (NULLs first).
 
@@ -49,17 +50,20 @@ def global_row_number(
     how the input is partitioned.  A last tie-breaker, the row's input id, lets range
     partitioning split even a huge group of identical rows over many tasks.
 
-    Work: one range shuffle (plus Spark's sampling pass), one reliable checkpoint in the
-    shared checkpoint folder, one aggregate returning one count per partition.
+    Without ``num_partitions`` the input is counted first and split into ranges of about
+    ``rows_per_partition`` rows, so no range grows with the table.
+
+    Work: one count, one range shuffle (plus Spark's sampling pass), one reliable
+    checkpoint in the shared checkpoint folder, one aggregate returning one count per
+    partition.
     """
     ties = _tie_breakers(df, order_by)
     spread = "__tabflow_spread"
     sort_cols = [F.col(c).asc_nulls_first() for c in order_by + ties] + [F.col(spread)]
     staged = df.withColumn(spread, F.monotonically_increasing_id())
-    if num_partitions:
-        ordered = staged.repartitionByRange(num_partitions, *sort_cols).sortWithinPartitions(*sort_cols)
-    else:
-        ordered = staged.orderBy(*sort_cols)
+    if not num_partitions:
+        num_partitions = max(1, -(-df.count() // rows_per_partition))
+    ordered = staged.repartitionByRange(num_partitions, *sort_cols).sortWithinPartitions(*sort_cols)
     part, pos = "__tabflow_part", "__tabflow_pos"
     located = checkpointed(
         ordered.withColumn(part, F.spark_partition_id()).withColumn(

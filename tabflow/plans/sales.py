@@ -10,7 +10,7 @@ reduce the other side to distinct keys first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -223,12 +223,21 @@ FROM sale_records s JOIN product_meta p ON s.item_id = p.item_id
 
 
 def revenue_by_product_type(sales: DataFrame, catalogue: DataFrame, min_price: int = 1) -> DataFrame:
-    """Amount paid per product type (exact text, NULL a group) for lines priced above ``min_price``."""
-    priced = sales.where(F.col("unit_price") > min_price)
+    """Amount paid per product type (exact text, NULL a group) for lines priced above ``min_price``.
+
+    Sales are summed per item before the catalogue join, so the join sees one row per item
+    rather than one per sale line; a twice-listed item still counts twice, and an item
+    whose amounts are all NULL still forms its type's group with a NULL sum.
+    """
+    per_item = (
+        sales.where(F.col("unit_price") > min_price)
+        .groupBy("item_id")
+        .agg(F.sum("total_amount").alias("paid"))
+    )
     return (
-        sales_with_products(priced, catalogue)
+        per_item.join(catalogue, "item_id", "inner")
         .groupBy("product_type")
-        .agg(F.sum("total_amount").cast("bigint").alias("revenue"))
+        .agg(F.sum("paid").cast("bigint").alias("revenue"))
     )
 
 
@@ -245,16 +254,28 @@ GROUP BY p.product_type
 
 
 def monthly_revenue_by_product_type(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Amount paid, quantity and line count per (year, month, product type)."""
-    joined = sales_with_products(sales, catalogue)
-    return joined.groupBy(
+    """Amount paid, quantity and line count per (year, month, product type).
+
+    Sales are first summed per (item, year, month), with partial sums per task, so the
+    catalogue join and the final shuffle handle distinct item-months, not sale lines.
+    """
+    per_item_month = sales.groupBy(
+        "item_id",
         F.year("date_of_sale").cast("int").alias("year"),
         F.month("date_of_sale").cast("int").alias("month"),
-        "product_type",
     ).agg(
-        F.sum("total_amount").cast("bigint").alias("revenue"),
-        F.sum("item_qty").cast("bigint").alias("quantity"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("total_amount").alias("paid"),
+        F.sum("item_qty").alias("qty"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return (
+        per_item_month.join(catalogue.select("item_id", "product_type"), "item_id", "inner")
+        .groupBy("year", "month", "product_type")
+        .agg(
+            F.sum("paid").cast("bigint").alias("revenue"),
+            F.sum("qty").cast("bigint").alias("quantity"),
+            F.sum("n").cast("bigint").alias("lines"),
+        )
     )
 
 
@@ -447,18 +468,42 @@ def sales_cube(enriched: DataFrame) -> DataFrame:
     total) from NULLs in the data.  Planned as an Expand feeding a partial aggregate, so
     each input row becomes four pre-aggregated rows before the shuffle.
     """
-    cube = enriched.cube("product_name", "date_of_sale").agg(
+    return _cube(
+        enriched,
+        F.sum(F.col("item_id").cast("decimal(38,0)")),
+        F.sum("item_qty"),
+        F.sum("unit_price"),
+        F.sum("total_amount"),
+    )
+
+
+def _cube(rows: DataFrame, item_id_sum, item_qty_sum, unit_price_sum, total_amount_sum) -> DataFrame:
+    cube = rows.cube("product_name", "date_of_sale").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        F.sum(F.col("item_id").cast("decimal(38,0)")).alias("item_id_sum"),
-        F.sum("item_qty").cast("bigint").alias("item_qty_sum"),
-        F.sum("unit_price").cast("bigint").alias("unit_price_sum"),
-        F.sum("total_amount").cast("bigint").alias("total_amount_sum"),
+        item_id_sum.cast("decimal(38,0)").alias("item_id_sum"),
+        item_qty_sum.cast("bigint").alias("item_qty_sum"),
+        unit_price_sum.cast("bigint").alias("unit_price_sum"),
+        total_amount_sum.cast("bigint").alias("total_amount_sum"),
     )
     return cube.orderBy(F.col("product_name").asc_nulls_first())
 
 
+def sales_cube_from_tables(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """:func:`sales_cube` of the enriched sales, with sales summed per (item, day) before
+    the catalogue join, so the join and the cube's Expand see distinct item-days rather
+    than sale lines.  Sums of sums equal the sums, NULL handling included."""
+    per_item_day = sales.groupBy("item_id", "date_of_sale").agg(
+        F.sum(F.col("item_id").cast("decimal(38,0)")).alias("s_id"),
+        F.sum("item_qty").alias("s_qty"),
+        F.sum("unit_price").alias("s_price"),
+        F.sum("total_amount").alias("s_amount"),
+    )
+    named = per_item_day.join(catalogue.select("item_id", "product_name"), "item_id", "inner")
+    return _cube(named, F.sum("s_id"), F.sum("s_qty"), F.sum("s_price"), F.sum("s_amount"))
+
+
 def run_sales_cube(spark: SparkSession, base: str) -> DataFrame:
-    return sales_cube(run_sales_with_products(spark, base))
+    return sales_cube_from_tables(sales_table(spark, base), catalogue_table(spark, base))
 
 
 SALES_CUBE_SQL = """
@@ -481,29 +526,36 @@ def item_revenue(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("item_id").agg(F.sum("total_amount").cast("bigint").alias("revenue"))
 
 
-def _fingerprint(df: DataFrame) -> tuple:
-    """Order-independent summary of an (item_id, revenue) table: row count and hash sums."""
-    h = F.xxhash64("item_id", "revenue")
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(h.cast("decimal(38,0)")).alias("h"),
-        F.sum(F.col("revenue").cast("decimal(38,0)")).alias("r"),
-    ).collect()[0]
-    return (row["n"], row["h"], row["r"])
+def _fingerprint_exprs(columns: list[str]) -> list:
+    """Order-independent summary of a table: row count and sums of row hashes and amounts."""
+    h = F.xxhash64(*[F.col(c) for c in columns])
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(h.cast("decimal(38,0)")).alias("row_hash_sum"),
+        F.sum(F.col("total_amount").cast("decimal(38,0)")).alias("amount_sum"),
+    ]
 
 
 def materialized_item_revenue(enriched: DataFrame, path: str, verify: bool = True) -> DataFrame:
     """Write the enriched sales to Parquet at ``path`` (replacing it), read them back and
     total the amount paid per item from the stored copy.
 
-    With ``verify`` the stored and live totals are compared through an order-independent
-    fingerprint (two one-row aggregates), and a mismatch raises.
+    With ``verify`` the live rows are fingerprinted while they are written (an observed
+    metric of the write itself, so the join is not run twice) and the stored copy is
+    fingerprinted from the files; any difference raises.  Equal rows give equal item
+    totals, so the stored and live totals agree.
     """
-    enriched.write.mode("overwrite").parquet(path)
-    stored = item_revenue(enriched.sparkSession.read.parquet(path))
-    if verify and _fingerprint(stored) != _fingerprint(item_revenue(enriched)):
-        raise RuntimeError(f"stored copy at {path} does not reproduce the live item totals")
-    return stored
+    spark = enriched.sparkSession
+    if verify:
+        live = Observation("live_enriched_sales")
+        enriched.observe(live, *_fingerprint_exprs(enriched.columns)).write.mode("overwrite").parquet(path)
+        stored_rows = spark.read.parquet(path)
+        stored = stored_rows.agg(*_fingerprint_exprs(enriched.columns)).collect()[0].asDict()
+        if live.get != stored:
+            raise RuntimeError(f"stored copy at {path} does not reproduce the live rows: {live.get} != {stored}")
+    else:
+        enriched.write.mode("overwrite").parquet(path)
+    return item_revenue(spark.read.parquet(path))
 
 
 def run_materialized_item_revenue(spark: SparkSession, base: str) -> DataFrame:
