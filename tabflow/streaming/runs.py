@@ -101,7 +101,7 @@ def run_stream_news_count_by_ticker(spark: SparkSession, base: str) -> DataFrame
     return run_stream(spark, query, "stream_news_count_by_ticker", "complete")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 # Each statement gives, over the whole input tables, the final result of a stream job.
 
 _DUCKDB_TOKENS = "SELECT unnest(string_split(value, ' ')) AS word FROM text_lines"

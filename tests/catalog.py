@@ -1,4 +1,4 @@
-"""Every job with reference SQL, as (name, run function, SQL) for the comparison tests."""
+"""Every job with expected-result SQL, as (name, run function, SQL) for the comparison tests."""
 
 from tabflow.plans import housing, profiles, quotes, retail, sales, warehouse
 from tabflow.streaming import runs

@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as DuckDB over the same tables, both
+"""Each job with expected-result SQL gives the same rows as DuckDB over the same tables, both
 on the sf0.01 tables and on the small tables with NULLs, repeats and repeated keys."""
 
 import pytest

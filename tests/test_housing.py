@@ -74,13 +74,12 @@ def test_split_is_reproducible_and_near_the_fraction(spark, sf001):
     prepared = housing.run_house_features_prepared(spark, sf001)
     a = housing.house_train_test_split(prepared.coalesce(1), seed=3).collect()
     b = housing.house_train_test_split(prepared.repartition(5).orderBy(F.rand()), seed=3).collect()
-    key = lambda r: tuple(r)
-    assert sorted(a, key=key) == sorted(b, key=key)
+    assert sorted(a, key=tuple) == sorted(b, key=tuple)
     big = housing.house_train_test_split(housing.house_features_prepared(synthetic(spark, n=3000))).collect()
     share = sum(r.is_test for r in big) / len(big)
     assert abs(share - 0.2) <= 4 * math.sqrt(0.16 / len(big))
     other = housing.house_train_test_split(prepared, seed=4).collect()
-    assert sorted(a, key=key) != sorted(other, key=key)
+    assert sorted(a, key=tuple) != sorted(other, key=tuple)
 
 
 def test_regression_summary_agrees_with_parts(spark, sf001):

@@ -65,16 +65,19 @@ def test_rank_ties_gaps_and_nulls(spark):
     assert got == {4: 1, 1: 2, 2: 2, 3: 4, 6: 1, 5: 2, 7: 1}
 
 
+def _row_number(row):
+    return row.row_number
+
+
 def test_row_numbers_do_not_depend_on_partitioning(spark):
     rows = [(i % 7, i % 3, 1, i, D1, "sales_1.csv") for i in range(200)] + [(3, 1, 1, 5, D1, "sales_1.csv")] * 5
     s = sale(spark, rows)
     one = sales.sales_row_numbers(s.coalesce(1)).collect()
     many = sales.sales_row_numbers(s.repartition(7), num_partitions=5).collect()
-    key = lambda r: r.row_number
-    assert sorted(one, key=key) == sorted(many, key=key)
+    assert sorted(one, key=_row_number) == sorted(many, key=_row_number)
     numbers = sorted(r.row_number for r in many)
     assert numbers == list(range(1, len(rows) + 1))
-    by_number = sorted(many, key=key)
+    by_number = sorted(many, key=_row_number)
     assert all(a.item_id <= b.item_id for a, b in zip(by_number, by_number[1:]))
 
 
