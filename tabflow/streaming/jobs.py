@@ -105,32 +105,55 @@ def price_value(c: str = "price") -> Column:
     return number_value(c)
 
 
-def price_news_join(prices: DataFrame, news: DataFrame) -> DataFrame:
+def _spread_hot_keys(prices: DataFrame, news: DataFrame, salts: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Salt a ticker join so one hot ticker's state and work spread over ``salts`` partitions.
+
+    Each price row takes one salt from a hash of its values; each news row is repeated
+    once per salt.  A (price, news) pair of the same ticker then meets under exactly one
+    salt, so the output is unchanged, while the price side of a hot ticker (the large
+    side) is split ``salts`` ways.  Adaptive skew handling does not apply to stream joins.
+    """
+    if salts <= 1:
+        return prices, news, []
+    salt = "__tabflow_salt"
+    p = prices.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in prices.columns]), F.lit(salts)))
+    n = news.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return p, n, [salt]
+
+
+def price_news_join(prices: DataFrame, news: DataFrame, salts: int = 8) -> DataFrame:
     """Every price paired with every news item of exactly the same ticker, no time bound.
 
     Both sides are kept in state for ever, so this suits bounded replays; use
-    :func:`news_price_interval_join` for a feed that runs indefinitely.
+    :func:`news_price_interval_join` for a feed that runs indefinitely.  ``salts``
+    spreads a hot ticker (see :func:`_spread_hot_keys`).
     """
-    return prices.join(news, "ticker", "inner").select(
+    p, n, extra = _spread_hot_keys(prices, news, salts)
+    return p.join(n, ["ticker"] + extra, "inner").select(
         "ticker", "price", "price_time", "news", "date_of_news"
     )
 
 
 def news_price_interval_join(
-    prices: DataFrame, news: DataFrame, within: str = "1 hour", delay: str = "1 minute"
+    prices: DataFrame, news: DataFrame, within: str = "1 hour", delay: str = "1 minute", salts: int = 8
 ) -> DataFrame:
     """Each news item with the same ticker's prices from its time to ``within`` after it.
 
     Both inputs get a ``delay`` watermark, and the time bound lets Spark drop state the
     watermark has passed.  Both ends are inclusive; NULL tickers or times never match.
+    ``salts`` spreads a hot ticker (see :func:`_spread_hot_keys`).
     """
-    p = prices.withWatermark("price_time", delay).alias("p")
-    n = news.withWatermark("date_of_news", delay).alias("n")
+    p, n, extra = _spread_hot_keys(
+        prices.withWatermark("price_time", delay), news.withWatermark("date_of_news", delay), salts
+    )
+    p, n = p.alias("p"), n.alias("n")
     cond = (
         (F.col("p.ticker") == F.col("n.ticker"))
         & (F.col("p.price_time") >= F.col("n.date_of_news"))
         & (F.col("p.price_time") <= F.col("n.date_of_news") + F.expr(f"INTERVAL {within}"))
     )
+    for c in extra:
+        cond = cond & (F.col(f"p.{c}") == F.col(f"n.{c}"))
     return p.join(n, cond, "inner").select(
         F.col("p.ticker").alias("ticker"), "p.price", "p.price_time", "n.news", "n.date_of_news"
     )

@@ -148,3 +148,12 @@ def test_top_words_are_exact(spark, sf001):
 def test_table_stream_reads_only_its_table(spark, sf001):
     s = table_stream(spark, sf001, "sale_records")
     assert s.isStreaming and s.columns == sales.sales_table(spark, sf001).columns
+
+
+def test_salting_keeps_join_results(spark, sf001):
+    prices = read_table(spark, sf001, "price_ticks")
+    news = read_table(spark, sf001, "news_feed")
+    for join in (jobs.price_news_join, jobs.news_price_interval_join):
+        plain, salted = join(prices, news, salts=1), join(prices, news, salts=5)
+        assert plain.count() == salted.count()
+        assert plain.exceptAll(salted).count() == 0
