@@ -79,15 +79,14 @@ def run_languages_exploded_outer(spark: SparkSession, base: str) -> DataFrame:
     return languages_exploded_outer(run_nested_profiles_build(spark, base))
 
 
-_DUCKDB_PROFILES = """
-SELECT product_name AS name,
+_DUCKDB_LANGUAGES = """
   CASE WHEN product_name IS NULL THEN NULL
        WHEN item_id % 5 = 0 THEN NULL
        WHEN item_id % 5 = 1 THEN []::VARCHAR[]
        WHEN item_id % 5 = 2 THEN list_append(string_split(product_name, ' '), NULL)
-       ELSE string_split(product_name, ' ') END AS lst
-FROM product_meta
-"""
+       ELSE string_split(product_name, ' ') END"""
+
+_DUCKDB_PROFILES = f"SELECT product_name AS name, {_DUCKDB_LANGUAGES} AS lst FROM product_meta"
 
 LANGUAGES_EXPLODED_SQL = f"""
 SELECT name, unnest(lst) AS language FROM ({_DUCKDB_PROFILES}) WHERE len(lst) > 0
@@ -98,3 +97,9 @@ SELECT name, unnest(lst) AS language FROM ({_DUCKDB_PROFILES}) WHERE len(lst) >
 UNION ALL
 SELECT name, NULL AS language FROM ({_DUCKDB_PROFILES}) WHERE lst IS NULL OR len(lst) = 0
 """
+
+NESTED_PROFILES_BUILD_SQL = f"""
+SELECT product_name AS name, {_DUCKDB_LANGUAGES} AS known_languages,
+       MAP {{'type': product_type, 'brand': string_split(product_name, ' ')[1]}} AS properties
+FROM product_meta
+"""

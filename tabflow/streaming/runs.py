@@ -201,3 +201,7 @@ SELECT make_timestamp((epoch_us(price_time) // 600000000) * 600000000) AS window
 FROM price_ticks WHERE price_time IS NOT NULL
 GROUP BY 1
 """
+
+WORD_COUNT_TOP_APPROX_SQL = f"""
+SELECT word, COUNT(*) AS count FROM ({_DUCKDB_TOKENS}) GROUP BY word ORDER BY count DESC, word ASC LIMIT 20
+"""

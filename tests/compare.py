@@ -59,7 +59,10 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple(
+        (x is None, str(type(x)), repr(x) if isinstance(x, tuple) else (x if x is not None else 0))
+        for x in row
+    )
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
