@@ -35,7 +35,7 @@ def retail_orders_cleaned(args) -> None:
     from tabflow.plans import retail
 
     spark = _session()
-    retail.write_cleaned_orders(retail.orders_table(spark, args.input), f"{args.output}/clean", f"{args.output}/rejects")
+    retail.write_cleaned_orders(retail.orders_table(spark, args.input), args.output)
 
 
 def asset_moving_averages(args) -> None:

@@ -43,7 +43,7 @@ def nested_profiles(catalogue: DataFrame) -> DataFrame:
         .otherwise(words)
     )
     properties = F.create_map(
-        F.lit("type"), F.col("product_type"), F.lit("brand"), F.element_at(words, 1)
+        F.lit("type"), F.col("product_type"), F.lit("brand"), F.try_element_at(words, F.lit(1))
     )
     return catalogue.select(
         F.col("product_name").alias("name"),

@@ -27,35 +27,57 @@ def parse_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+CLEAN_COLUMNS = [
+    "row_id", "order_id", "order_day", "year", "month", "category", "sub_category",
+    "quantity", "profit_amount", "returns",
+]
+STATUS = "parse_status"
+
+
+def _with_status(orders: DataFrame) -> DataFrame:
+    """Parsed lines with year, month and ``parse_status``: 'parsed' or 'rejected'."""
+    return parse_orders(orders).withColumns(
+        {
+            "year": F.year("order_day").cast("int"),
+            "month": F.month("order_day").cast("int"),
+            STATUS: F.when(
+                F.col("order_day").isNotNull() & F.col("profit_amount").isNotNull(), F.lit("parsed")
+            ).otherwise(F.lit("rejected")),
+        }
+    )
+
+
 def retail_orders_cleaned(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split order lines into parsed lines and rejects.
 
     Returns ``(clean, rejects)``: lines whose date and profit both parse, with year and
     month of the order day, and the original lines where either does not.
     """
-    parsed = parse_orders(orders)
-    ok = F.col("order_day").isNotNull() & F.col("profit_amount").isNotNull()
-    clean = parsed.where(ok).select(
-        "row_id",
-        "order_id",
-        "order_day",
-        F.year("order_day").cast("int").alias("year"),
-        F.month("order_day").cast("int").alias("month"),
-        "category",
-        "sub_category",
-        "quantity",
-        "profit_amount",
-        "returns",
-    )
-    rejects = parsed.where(~ok).select(*orders.columns)
+    parsed = _with_status(orders)
+    clean = parsed.where(F.col(STATUS) == "parsed").select(*CLEAN_COLUMNS)
+    rejects = parsed.where(F.col(STATUS) == "rejected").select(*orders.columns)
     return clean, rejects
 
 
-def write_cleaned_orders(orders: DataFrame, clean_path: str, rejects_path: str) -> None:
-    """Write parsed lines and rejects as two Parquet folders, replacing earlier output."""
-    clean, rejects = retail_orders_cleaned(orders)
-    clean.write.mode("overwrite").parquet(clean_path)
-    rejects.write.mode("overwrite").parquet(rejects_path)
+def write_cleaned_orders(orders: DataFrame, path: str) -> None:
+    """Write parsed lines and rejects in one pass, replacing ``path``.
+
+    The table is partitioned by ``parse_status`` ('parsed' or 'rejected'), so the rejects
+    are a separate folder and each reader below scans only its own partition.
+    """
+    raw = [c for c in orders.columns if c not in CLEAN_COLUMNS]
+    table = _with_status(orders).select(*CLEAN_COLUMNS, *raw, STATUS)
+    table.write.mode("overwrite").partitionBy(STATUS).parquet(path)
+
+
+def read_cleaned_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The parsed lines of a table written by :func:`write_cleaned_orders`."""
+    return spark.read.parquet(path).where(F.col(STATUS) == "parsed").select(*CLEAN_COLUMNS)
+
+
+def read_rejected_orders(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The rejected lines of a table written by :func:`write_cleaned_orders`, with ``columns``."""
+    return spark.read.parquet(path).where(F.col(STATUS) == "rejected").select(*columns)
 
 
 def run_retail_orders_cleaned(spark: SparkSession, base: str) -> DataFrame:

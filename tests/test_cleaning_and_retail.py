@@ -103,6 +103,23 @@ def test_report_written_as_partitioned_headerless_csv(spark, sf001, tmp_path):
 
 def test_write_cleaned_orders(spark, sf001, tmp_path):
     orders = retail.orders_table(spark, sf001)
-    retail.write_cleaned_orders(orders, str(tmp_path / "clean"), str(tmp_path / "rejects"))
-    n = spark.read.parquet(str(tmp_path / "clean")).count() + spark.read.parquet(str(tmp_path / "rejects")).count()
-    assert n == orders.count()
+    path = str(tmp_path / "orders")
+    retail.write_cleaned_orders(orders, path)
+    assert sorted(os.listdir(path))[-2:] == ["parse_status=parsed", "parse_status=rejected"]
+    clean = retail.read_cleaned_orders(spark, path)
+    rejects = retail.read_rejected_orders(spark, path, orders.columns)
+    assert clean.count() + rejects.count() == orders.count()
+    want_clean, want_rejects = retail.retail_orders_cleaned(orders)
+    assert clean.exceptAll(want_clean).count() == 0 and want_clean.exceptAll(clean).count() == 0
+    assert rejects.exceptAll(want_rejects).count() == 0
+    assert "PartitionFilters: [isnotnull(parse_status" in _plan(clean)
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
