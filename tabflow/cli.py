@@ -114,6 +114,61 @@ def stream_temperature_alerts(args) -> None:
     q.awaitTermination()
 
 
+def _stream_query(spark, args):
+    """The stream job ``args.stream_job`` over its feed folders, and its output mode."""
+    from tabflow.sources.files import read_csv_text
+    from tabflow.streaming import jobs
+    from tabflow.streaming.sources import NEWS_SCHEMA, PRICE_SCHEMA, READING_SCHEMA, csv_stream, json_stream, text_stream
+
+    name = args.stream_job
+    if name in ("word-count", "word-type-count", "word-type-lookup"):
+        lines = text_stream(spark, args.text)
+        lookup = read_csv_text(spark, args.lookup) if args.lookup else jobs.word_type_lookup_table(spark)
+        if name == "word-count":
+            return jobs.word_count(lines), "complete"
+        if name == "word-type-count":
+            return jobs.word_type_count(lines, lookup), "complete"
+        return jobs.word_types(lines, lookup), "append"
+    if name == "news-count-by-ticker":
+        return jobs.news_count_by_ticker(json_stream(spark, args.news, NEWS_SCHEMA)), "complete"
+    if name == "alert-counts-by-device":
+        alerts = jobs.temperature_alerts(csv_stream(spark, args.readings, READING_SCHEMA), read_csv_text(spark, args.limits))
+        return jobs.alert_counts_by_device(alerts), "complete"
+    if name == "topic-decode":
+        from tabflow.streaming.sources import topic_stream
+
+        return jobs.decode_payload(topic_stream(spark, args.servers, args.topic)), "append"
+    prices = csv_stream(spark, args.prices, PRICE_SCHEMA)
+    if name == "price-news-join":
+        return jobs.price_news_join(prices, json_stream(spark, args.news, NEWS_SCHEMA)), "append"
+    if name == "news-price-interval-join":
+        return jobs.news_price_interval_join(prices, json_stream(spark, args.news, NEWS_SCHEMA)), "append"
+    if name == "sliding-price-average":
+        return jobs.windowed_price_average(prices, by_ticker=args.by_ticker), "append"
+    if name == "tumbling-price-average":
+        return jobs.windowed_price_average(prices, slide=None, by_ticker=args.by_ticker), "append"
+    raise ValueError(f"unknown stream job {name!r}")
+
+
+STREAM_JOBS = [
+    "word-count", "word-type-count", "word-type-lookup", "news-count-by-ticker", "alert-counts-by-device",
+    "price-news-join", "news-price-interval-join", "sliding-price-average", "tumbling-price-average",
+    "topic-decode",
+]
+
+
+def stream(args) -> None:
+    from tabflow.streaming import runner
+
+    spark = _session()
+    query, mode = _stream_query(spark, args)
+    q = runner.start(
+        query, args.output, args.checkpoint, mode,
+        available_now=args.once, processing_time=None if args.once else args.trigger,
+    )
+    q.awaitTermination()
+
+
 def ingest(args) -> None:
     from tabflow.streaming import ingest as landing
 
@@ -159,6 +214,23 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--trigger", default="10 seconds")
     p.set_defaults(fn=stream_temperature_alerts)
 
+    p = sub.add_parser("stream", help="run a stream job over feed folders (or a topic)")
+    p.add_argument("stream_job", choices=STREAM_JOBS)
+    p.add_argument("--text", help="folder receiving text files")
+    p.add_argument("--lookup", help="headed CSV of word,type (default: the built-in lookup)")
+    p.add_argument("--news", help="folder receiving JSON-lines news files")
+    p.add_argument("--prices", help="folder receiving headed CSV price files")
+    p.add_argument("--readings", help="folder receiving headed CSV reading files")
+    p.add_argument("--limits", help="headed CSV of device limits")
+    p.add_argument("--servers", help="Kafka bootstrap servers")
+    p.add_argument("--topic", help="Kafka topic")
+    p.add_argument("--by-ticker", action="store_true")
+    p.add_argument("--output", required=True, help="Parquet output folder")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--once", action="store_true", help="process what is there now, then stop")
+    p.add_argument("--trigger", default="10 seconds")
+    p.set_defaults(fn=stream)
+
     p = sub.add_parser("ingest")
     p.add_argument("feed", choices=["news", "prices", "readings"])
     p.add_argument("--source", required=True, help="folder receiving the feed's files")

@@ -31,3 +31,21 @@ def test_alerts_from_the_command_line(spark, tmp_path):
     cli.main(["stream-temperature-alerts", "--readings", str(readings), "--limits", str(limits),
               "--output", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "cp"), "--once"])
     assert [r.temperature for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [31]
+
+
+def test_stream_jobs_from_the_command_line(spark, tmp_path):
+    text = tmp_path / "text"
+    text.mkdir()
+    (text / "1.txt").write_text("ta le x\nx\n")
+    cli.main(["stream", "word-type-count", "--text", str(text), "--output", str(tmp_path / "types"),
+              "--checkpoint", str(tmp_path / "cp1"), "--once"])
+    got = {r.type: r["count"] for r in spark.read.parquet(str(tmp_path / "types")).collect()}
+    assert got == {"group_a": 1, "group_b": 1, None: 2}
+    prices = tmp_path / "prices"
+    prices.mkdir()
+    (prices / "1.csv").write_text(
+        "ticker,price,price_time\nK,10,2024-03-01T10:02:00.000000Z\nK,20,2024-03-01T10:07:00.000000Z\n"
+        "K,5,2024-03-01T12:00:00.000000Z\n")
+    cli.main(["stream", "tumbling-price-average", "--prices", str(prices), "--output", str(tmp_path / "avg"),
+              "--checkpoint", str(tmp_path / "cp2"), "--once"])
+    assert sorted(r.avg_price for r in spark.read.parquet(str(tmp_path / "avg")).collect()) == [15.0]
