@@ -41,7 +41,7 @@ def global_row_number(
     order_by: list[str],
     name: str = "row_number",
     num_partitions: int | None = None,
-    rows_per_partition: int = 2_000_000,
+    rows_per_partition: int | None = None,
 ) -> DataFrame:
     """Number all rows 1..n in ascending ``order_by`` order (NULLs first).
 
@@ -50,20 +50,23 @@ def global_row_number(
     how the input is partitioned.  A last tie-breaker, the row's input id, lets range
     partitioning split even a huge group of identical rows over many tasks.
 
-    Without ``num_partitions`` the input is counted first and split into ranges of about
-    ``rows_per_partition`` rows, so no range grows with the table.
+    Ranges: ``num_partitions`` of them if given; else, with ``rows_per_partition``, the
+    input is counted first and cut into ranges of about that many rows; else the
+    session's shuffle partition count (adaptive execution may merge small ranges).
 
-    Work: one count, one range shuffle (plus Spark's sampling pass), one reliable
-    checkpoint in the shared checkpoint folder, one aggregate returning one count per
-    partition.
+    Work: one range shuffle (plus Spark's sampling pass), one reliable checkpoint in the
+    shared checkpoint folder, one aggregate returning one count per partition.
     """
     ties = _tie_breakers(df, order_by)
     spread = "__tabflow_spread"
     sort_cols = [F.col(c).asc_nulls_first() for c in order_by + ties] + [F.col(spread)]
     staged = df.withColumn(spread, F.monotonically_increasing_id())
-    if not num_partitions:
+    if not num_partitions and rows_per_partition:
         num_partitions = max(1, -(-df.count() // rows_per_partition))
-    ordered = staged.repartitionByRange(num_partitions, *sort_cols).sortWithinPartitions(*sort_cols)
+    if num_partitions:
+        ordered = staged.repartitionByRange(num_partitions, *sort_cols).sortWithinPartitions(*sort_cols)
+    else:
+        ordered = staged.orderBy(*sort_cols)
     part, pos = "__tabflow_part", "__tabflow_pos"
     located = checkpointed(
         ordered.withColumn(part, F.spark_partition_id()).withColumn(
@@ -89,7 +92,9 @@ def dense_ids(
     """Each distinct value of ``key`` (NULL included once) with an id 1..k in key order.
 
     Ids depend only on the set of values, never on partitioning, so every job that
-    recomputes them from the same input gets the same ids.
+    recomputes them from the same input gets the same ids.  The distinct values are
+    checkpointed first, so the input is aggregated once however many passes the
+    numbering makes.
     """
-    values = df.select(key).distinct()
+    values = checkpointed(df.select(key).distinct())
     return global_row_number(values, [key], id_name, num_partitions)

@@ -74,6 +74,8 @@ def test_row_numbers_do_not_depend_on_partitioning(spark):
     s = sale(spark, rows)
     one = sales.sales_row_numbers(s.coalesce(1)).collect()
     many = sales.sales_row_numbers(s.repartition(7), num_partitions=5).collect()
+    counted = global_row_number(s.select(*sales.SALE_COLUMNS), ["item_id"], "row_number", rows_per_partition=40).collect()
+    assert sorted(counted, key=_row_number) == sorted(one, key=_row_number)
     assert sorted(one, key=_row_number) == sorted(many, key=_row_number)
     numbers = sorted(r.row_number for r in many)
     assert numbers == list(range(1, len(rows) + 1))
