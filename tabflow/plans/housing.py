@@ -1,9 +1,9 @@
 """House-price regression: prepare, split, fit, predict and evaluate.
 
-The fit is ordinary least squares with an intercept.  Spark computes the centred
-cross-product sums of the features and the label in one aggregate (partial sums per
-task, so any number of rows costs one small row on the driver), and the driver solves
-the resulting 7 × 7 system.  This is the normal-equation method MLlib uses for
+The fit is ordinary least squares with an intercept.  Spark computes the row count,
+sums and cross-product sums of the features and the label in one aggregate (partial sums
+per task, so any number of rows costs one small row on the driver), and the driver
+solves the resulting 7 × 7 system.  This is the normal-equation method MLlib uses for
 linear regression without regularisation; :func:`fit_with_mllib` runs the same model
 through ``pyspark.ml`` for callers that want a fitted pipeline object.
 
@@ -64,30 +64,37 @@ def house_train_test_split(prepared: DataFrame, seed: int = DEFAULT_SEED, test_f
 
 
 def _moment_sums(train: DataFrame, features: list[str], label: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """Row count, means and centred cross-products in one distributed pass.
+
+    Values are shifted by one training row before they are multiplied, so the sums stay
+    on the scale of the data's spread rather than of its magnitude (a year near 2000, a
+    land size near 1000), and centring afterwards loses no precision.
+    """
     cols = features + [label]
-    first = train.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols]).collect()[0]
-    n = first["n"]
-    if n == 0:
-        return 0, np.zeros(len(cols)), np.zeros((len(features), len(features))), np.zeros(len(features))
-    means = np.array([first[c] for c in cols], dtype=float)
-    centred = {c: F.col(c) - F.lit(float(m)) for c, m in zip(cols, means)}
-    exprs = []
+    k = len(features)
+    pilot = train.select(*cols).limit(1).collect()
+    if not pilot:
+        return 0, np.zeros(len(cols)), np.zeros((k, k)), np.zeros(k)
+    shift = [float(pilot[0][c]) for c in cols]
+    d = {c: F.col(c) - F.lit(v) for c, v in zip(cols, shift)}
+    exprs = [F.count(F.lit(1)).alias("n")] + [F.sum(d[c]).alias(f"s__{c}") for c in cols]
     for i, a in enumerate(cols):
         for b in cols[i:]:
-            exprs.append(F.sum(centred[a] * centred[b]).alias(f"{a}__{b}"))
-    second = train.agg(*exprs).collect()[0]
-    k = len(features)
-    sxx = np.zeros((k, k))
-    sxy = np.zeros(k)
-    for i, a in enumerate(features):
-        for j in range(i, k):
-            sxx[i, j] = sxx[j, i] = second[f"{a}__{features[j]}"]
-        sxy[i] = second[f"{a}__{label}"]
-    return n, means, sxx, sxy
+            exprs.append(F.sum(d[a] * d[b]).alias(f"{a}__{b}"))
+    row = train.agg(*exprs).collect()[0]
+    n = row["n"]
+    offset = np.array([row[f"s__{c}"] for c in cols], dtype=float) / n
+    means = np.array(shift) + offset
+    full = np.zeros((len(cols), len(cols)))
+    for i, a in enumerate(cols):
+        for j in range(i, len(cols)):
+            full[i, j] = full[j, i] = row[f"{a}__{cols[j]}"]
+    centred = full - n * np.outer(offset, offset)
+    return n, means, centred[:k, :k], centred[:k, k]
 
 
-def fit_least_squares(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL) -> dict[str, float]:
-    """Ordinary least-squares coefficients and intercept of ``label`` on ``features``.
+def least_squares(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL) -> tuple[dict[str, float], int]:
+    """Ordinary least-squares coefficients and intercept, and the number of rows fitted.
 
     Raises ``ValueError`` with fewer rows than coefficients or collinear features,
     instead of returning an arbitrary solution.
@@ -106,7 +113,12 @@ def fit_least_squares(train: DataFrame, features: list[str] = FEATURES, label: s
     intercept = means[-1] - float(np.dot(beta, means[:-1]))
     fit = {f: float(b) for f, b in zip(features, beta)}
     fit["intercept"] = float(intercept)
-    return fit
+    return fit, n
+
+
+def fit_least_squares(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL) -> dict[str, float]:
+    """Coefficients of :func:`least_squares`, keyed by feature name and 'intercept'."""
+    return least_squares(train, features, label)[0]
 
 
 def coefficients_frame(spark: SparkSession, fit: dict[str, float]) -> DataFrame:
@@ -142,9 +154,8 @@ def price_regression(
     split = checkpointed(house_train_test_split(house_features_prepared(listings, suburb), seed))
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
-    fit = fit_least_squares(train)
+    fit, n_train = least_squares(train)
     predictions = predict(test.select(*FEATURES, LABEL), fit)
-    n_train = train.count()
     summary = rmse(predictions).select(
         F.lit(n_train).cast("bigint").alias("n_train"),
         "n_test",

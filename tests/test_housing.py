@@ -112,3 +112,13 @@ def test_rmse_of_no_rows_is_null(spark):
     empty = spark.createDataFrame([], "label double, prediction double")
     r = housing.rmse(empty).collect()[0]
     assert r.n_test == 0 and r.rmse is None
+
+
+def test_fit_stays_accurate_far_from_zero(spark):
+    prepared = housing.house_features_prepared(synthetic(spark)).withColumn("year_built", F.col("year_built") + 1e7)
+    fit = housing.fit_least_squares(prepared)
+    pdf = prepared.toPandas()
+    x = np.column_stack([np.ones(len(pdf))] + [pdf[f].to_numpy() for f in housing.FEATURES])
+    beta, *_ = np.linalg.lstsq(x, pdf["label"].to_numpy(), rcond=None)
+    for b, f in zip(beta[1:], housing.FEATURES):
+        assert fit[f] == pytest.approx(b, rel=1e-6, abs=1e-6)
