@@ -49,7 +49,7 @@ def nested_profiles(catalogue: DataFrame) -> DataFrame:
         F.col("product_name").alias("name"),
         languages.alias("known_languages"),
         properties.alias("properties"),
-    )
+    ).to(PROFILE_SCHEMA)
 
 
 def profiles_from_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
