@@ -466,7 +466,8 @@ def sales_cube(enriched: DataFrame) -> DataFrame:
 
     ``grouping_id`` tells subtotal NULLs (1: date rolled up, 2: name rolled up, 3: grand
     total) from NULLs in the data.  Planned as an Expand feeding a partial aggregate, so
-    each input row becomes four pre-aggregated rows before the shuffle.
+    each input row becomes three pre-aggregated rows before the shuffle; the grand total
+    is a global aggregate and exists even for an empty input.
     """
     return _cube(
         enriched,
@@ -478,14 +479,31 @@ def sales_cube(enriched: DataFrame) -> DataFrame:
 
 
 def _cube(rows: DataFrame, item_id_sum, item_qty_sum, unit_price_sum, total_amount_sum) -> DataFrame:
-    cube = rows.cube("product_name", "date_of_sale").agg(
-        F.grouping_id().cast("int").alias("grouping_id"),
+    """Grouping sets (name, date), (name) and (date), plus the grand total.
+
+    The grand total is a global aggregate, which gives exactly one row even for an empty
+    input, where a cube's empty grouping set would give none.
+    """
+    dims = ["product_name", "date_of_sale"]
+    sums = [
         item_id_sum.cast("decimal(38,0)").alias("item_id_sum"),
         item_qty_sum.cast("bigint").alias("item_qty_sum"),
         unit_price_sum.cast("bigint").alias("unit_price_sum"),
         total_amount_sum.cast("bigint").alias("total_amount_sum"),
+    ]
+    parts = rows.groupingSets([dims, dims[:1], dims[1:]], *dims).agg(
+        F.grouping_id().cast("int").alias("grouping_id"), *sums
+    )
+    total = rows.agg(*sums).select(
+        F.lit(None).cast("string").alias("product_name"),
+        F.lit(None).cast("date").alias("date_of_sale"),
+        F.lit(3).alias("grouping_id"),
+        "item_id_sum",
+        "item_qty_sum",
+        "unit_price_sum",
+        "total_amount_sum",
     )
-    return cube.orderBy(F.col("product_name").asc_nulls_first())
+    return parts.unionByName(total).orderBy(F.col("product_name").asc_nulls_first())
 
 
 def sales_cube_from_tables(sales: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -210,3 +210,10 @@ def test_sql_form_of_coverage_matches_dataframe_form(spark, sf001):
                 sales.run_products_unsold_outer_form(spark, sf001), sales.run_products_unsold(spark, sf001)]
     for got, want in zip([per_sale, sold, unsold_outer, unsold], expected):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_cube_of_nothing_still_has_a_grand_total(spark):
+    empty = spark.createDataFrame([], SALE)
+    catalogue = spark.createDataFrame([], CATALOGUE)
+    rows = sales.sales_cube_from_tables(empty, catalogue).collect()
+    assert [(r.grouping_id, r.total_amount_sum) for r in rows] == [(3, None)]
