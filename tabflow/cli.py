@@ -18,6 +18,15 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("tabflow").getOrCreate()
 
 
+def _table(spark: SparkSession, args, name: str):
+    """Input table ``name`` as the command line describes it."""
+    from tabflow.sources.tables import load_table, sales_from_exports
+
+    if name == "sale_records" and getattr(args, "sales_exports", None):
+        return sales_from_exports(spark, args.sales_exports.split(","))
+    return load_table(spark, args.input, name, args.format)
+
+
 def _show(df, limit: int = 20) -> None:
     for row in df.limit(limit).collect():
         print(json.dumps(row.asDict(), default=str))
@@ -27,7 +36,7 @@ def monthly_category_profit(args) -> None:
     from tabflow.plans import retail
 
     spark = _session()
-    report = retail.monthly_category_profit(retail.orders_table(spark, args.input))
+    report = retail.monthly_category_profit(_table(spark, args, "retail_orders"))
     retail.write_monthly_category_profit(report, args.output)
 
 
@@ -35,7 +44,7 @@ def retail_orders_cleaned(args) -> None:
     from tabflow.plans import retail
 
     spark = _session()
-    retail.write_cleaned_orders(retail.orders_table(spark, args.input), args.output)
+    retail.write_cleaned_orders(_table(spark, args, "retail_orders"), args.output)
 
 
 def asset_moving_averages(args) -> None:
@@ -43,8 +52,8 @@ def asset_moving_averages(args) -> None:
 
     spark = _session()
     report = quotes.asset_moving_averages(
-        quotes.equity_table(spark, args.input),
-        quotes.coin_quotes_cleaned(quotes.coin_table(spark, args.input)),
+        _table(spark, args, "equity_quotes"),
+        quotes.coin_quotes_cleaned(_table(spark, args, "coin_quotes")),
         restart=not args.continuous,
         years=(args.first_year, args.last_year),
     )
@@ -55,7 +64,7 @@ def discount_summary(args) -> None:
     from tabflow.plans import sales
 
     spark = _session()
-    result = sales.discount_summary(sales.export_rows(sales.sales_table(spark, args.input), args.export))
+    result = sales.discount_summary(sales.export_rows(_table(spark, args, "sale_records"), args.export))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     _show(result)
@@ -65,24 +74,34 @@ def materialized_item_revenue(args) -> None:
     from tabflow.plans import sales
 
     spark = _session()
-    enriched = sales.sales_with_products(sales.sales_table(spark, args.input), sales.catalogue_table(spark, args.input))
+    enriched = sales.sales_with_products(_table(spark, args, "sale_records"), _table(spark, args, "product_meta"))
     revenue = sales.materialized_item_revenue(enriched, f"{args.output}/enriched")
     revenue.write.mode("overwrite").parquet(f"{args.output}/item_revenue")
 
 
 def sales_exports_union(args) -> None:
     from tabflow.plans import sales
-    from tabflow.session import table_path
 
     spark = _session()
-    sales.write_stacked_exports(spark, table_path(args.input, "sale_records"), args.output)
+    if args.sales_exports:
+        from tabflow.sources.tables import sales_from_exports
+
+        sales_from_exports(spark, args.sales_exports.split(",")).drop("source_file").write.mode(
+            "overwrite"
+        ).parquet(args.output)
+    elif args.format == "parquet":
+        from tabflow.session import table_path
+
+        sales.write_stacked_exports(spark, table_path(args.input, "sale_records"), args.output)
+    else:
+        sales.stack_exports_of(_table(spark, args, "sale_records")).write.mode("overwrite").parquet(args.output)
 
 
 def star_schema(args) -> None:
     from tabflow.plans import warehouse
 
     spark = _session()
-    warehouse.write_star_schema(warehouse.testing_table(spark, args.input), args.output)
+    warehouse.write_star_schema(_table(spark, args, "state_testing"), args.output)
 
 
 def price_regression(args) -> None:
@@ -90,7 +109,7 @@ def price_regression(args) -> None:
 
     spark = _session()
     fit, predictions, summary = housing.price_regression(
-        housing.listings_table(spark, args.input), args.suburb, args.seed
+        _table(spark, args, "house_listings"), args.suburb, args.seed
     )
     print(json.dumps({"coefficients": fit}))
     _show(summary)
@@ -184,7 +203,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     def job(name, fn, output_required=True):
         p = sub.add_parser(name)
-        p.add_argument("--input", required=True, help="folder holding the input tables")
+        p.add_argument("--input", help="folder holding the input tables")
+        p.add_argument("--format", choices=["parquet", "csv"], default="parquet",
+                       help="tables stored as <name>.parquet or as headed <name>.csv")
+        p.add_argument("--sales-exports", help="comma-separated sales export CSV files, instead of sale_records")
         p.add_argument("--output", required=output_required)
         p.set_defaults(fn=fn)
         return p

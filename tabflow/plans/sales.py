@@ -125,6 +125,15 @@ def stack_exports(spark: SparkSession, path: str, exports=(FIRST_EXPORT, SECOND_
     return out
 
 
+def stack_exports_of(sales: DataFrame, exports=(FIRST_EXPORT, SECOND_EXPORT)) -> DataFrame:
+    """The exports of a sales table stacked by position, duplicates kept."""
+    parts = [export_rows(sales, e).select(*SALE_COLUMNS) for e in exports]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p)
+    return out
+
+
 def write_stacked_exports(spark: SparkSession, path: str, out_path: str) -> DataFrame:
     """Stack the exports, write them as Parquet (replacing ``out_path``) and read them back."""
     stack_exports(spark, path).write.mode("overwrite").parquet(out_path)

@@ -49,3 +49,21 @@ def test_stream_jobs_from_the_command_line(spark, tmp_path):
     cli.main(["stream", "tumbling-price-average", "--prices", str(prices), "--output", str(tmp_path / "avg"),
               "--checkpoint", str(tmp_path / "cp2"), "--once"])
     assert sorted(r.avg_price for r in spark.read.parquet(str(tmp_path / "avg")).collect()) == [15.0]
+
+
+def test_jobs_read_csv_exports(spark, tmp_path):
+    # Made-up export files in the layout the sales jobs were first written for.
+    (tmp_path / "sales_1.csv").write_text(
+        "item_id,item_qty,unit_price,total_amount,date_of_sale\n1,2,50,80,2021-05-01\n1,1,50,50,2021-05-02\n")
+    (tmp_path / "sales_2.csv").write_text("item_id,item_qty,unit_price,total_amount,date_of_sale\n2,1,5,5,2021-06-01\n")
+    exports = f"{tmp_path / 'sales_1.csv'},{tmp_path / 'sales_2.csv'}"
+    out = str(tmp_path / "summary")
+    cli.main(["discount-summary", "--sales-exports", exports, "--output", out])
+    r = spark.read.parquet(out).collect()[0]
+    assert (r.total_amount_sum, r.discount_sum, r.pct_total) == (130, 20, 20 / 130)
+    cli.main(["sales-exports-union", "--sales-exports", exports, "--output", str(tmp_path / "stacked")])
+    assert spark.read.parquet(str(tmp_path / "stacked")).count() == 3
+    (tmp_path / "state_testing.csv").write_text(
+        "date,state,total_samples,negative,positive\n2020-03-01,A,3,2,1\n2020-03-01,,4,3,1\n")
+    cli.main(["star-schema", "--input", str(tmp_path), "--format", "csv", "--output", str(tmp_path / "star")])
+    assert spark.read.option("header", True).csv(str(tmp_path / "star" / "factData")).count() == 1
