@@ -35,8 +35,9 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
         )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tabflow-"))
-    return sc.getCheckpointDir().rstrip("/")
+    scratch = tempfile.mkdtemp(prefix="tabflow-")
+    sc.setCheckpointDir(scratch)
+    return scratch
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
