@@ -1,9 +1,10 @@
 """How many rows an event-time watermark discards as too late.
 
-A row is late when its event time is at or before the watermark in force for its
-micro-batch: the latest event time seen in earlier batches minus the allowed delay.
-Stateful operators drop such rows and report them as ``numRowsDroppedByWatermark``;
-this job runs a count per event time behind the watermark and sums those reports.
+Spark drops a row as late when its event time is at or before the watermark that was in
+force for the previous micro-batch (the latest event time seen up to then, minus the
+allowed delay).  Stateful operators report such rows as ``numRowsDroppedByWatermark``;
+this job runs a count per event time behind the watermark and sums those reports.  The
+count therefore depends on how the input is cut into micro-batches.
 """
 
 from __future__ import annotations
