@@ -1,8 +1,14 @@
 """Stream jobs over the stored tables, each read as a stream and run to completion.
 
 Every ``run_*`` function takes a session and the folder holding the tables, follows the
-input table as a file stream, runs the job with ``availableNow`` into a fresh sink and
+input tables as file streams, runs the job with ``availableNow`` into a fresh sink and
 checkpoint under the session's shared checkpoint folder, and returns the landed result.
+
+Streams get no adaptive execution, and a stateful stream fixes its state partition count
+from ``spark.sql.shuffle.partitions`` when it first starts.  These replays therefore
+run in a child session whose shuffle partition count suits the input: about one
+partition per :data:`ROWS_PER_STATE_PARTITION` input rows, never more than the caller's
+setting.  The caller's own session is left unchanged.
 """
 
 from __future__ import annotations
@@ -14,6 +20,19 @@ from tabflow.streaming import jobs
 from tabflow.streaming.runner import run_available
 from tabflow.streaming.sources import table_stream
 
+ROWS_PER_STATE_PARTITION = 1_000_000
+
+
+def sized_session(spark: SparkSession, base: str, tables: list[str]) -> SparkSession:
+    """A child session with one shuffle partition per million rows of ``tables``, capped
+    at the caller's setting.  Row counts of Parquet tables come from their footers."""
+    rows = sum(read_table(spark, base, t).count() for t in tables)
+    wanted = max(1, -(-rows // ROWS_PER_STATE_PARTITION))
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(min(current, wanted)))
+    return child
+
 
 def run_stream(spark: SparkSession, query: DataFrame, name: str, mode: str = "append") -> DataFrame:
     """Run ``query`` over the input available now and read back what it wrote."""
@@ -23,19 +42,20 @@ def run_stream(spark: SparkSession, query: DataFrame, name: str, mode: str = "ap
 
 
 def run_stream_word_count(spark: SparkSession, base: str) -> DataFrame:
-    lines = table_stream(spark, base, "text_lines")
+    s = sized_session(spark, base, ["text_lines"])
+    lines = table_stream(s, base, "text_lines")
     return run_stream(spark, jobs.word_count(lines), "stream_word_count", "complete")
 
 
 def run_stream_word_type_count(spark: SparkSession, base: str) -> DataFrame:
-    lines = table_stream(spark, base, "text_lines")
-    query = jobs.word_type_count(lines, jobs.word_type_lookup_table(spark))
+    s = sized_session(spark, base, ["text_lines"])
+    query = jobs.word_type_count(table_stream(s, base, "text_lines"), jobs.word_type_lookup_table(s))
     return run_stream(spark, query, "stream_word_type_count", "complete")
 
 
 def run_stream_word_type_lookup(spark: SparkSession, base: str) -> DataFrame:
-    lines = table_stream(spark, base, "text_lines")
-    query = jobs.word_types(lines, jobs.word_type_lookup_table(spark))
+    s = sized_session(spark, base, ["text_lines"])
+    query = jobs.word_types(table_stream(s, base, "text_lines"), jobs.word_type_lookup_table(s))
     return run_stream(spark, query, "stream_word_type_lookup")
 
 
@@ -47,48 +67,56 @@ def run_device_limits_load(spark: SparkSession, base: str) -> DataFrame:
     return jobs.device_limits(read_table(spark, base, "device_limits"))
 
 
+def _alerts(spark: SparkSession, base: str, exact: bool = False) -> DataFrame:
+    s = sized_session(spark, base, ["sensor_readings"])
+    return jobs.temperature_alerts(
+        table_stream(s, base, "sensor_readings"), read_table(s, base, "device_limits"), exact=exact
+    )
+
+
 def run_stream_temperature_alerts(spark: SparkSession, base: str) -> DataFrame:
-    readings = table_stream(spark, base, "sensor_readings")
-    query = jobs.temperature_alerts(readings, read_table(spark, base, "device_limits"))
-    return run_stream(spark, query, "stream_temperature_alerts")
+    return run_stream(spark, _alerts(spark, base), "stream_temperature_alerts")
 
 
 def run_stream_temperature_alerts_decimal(spark: SparkSession, base: str) -> DataFrame:
-    readings = table_stream(spark, base, "sensor_readings")
-    query = jobs.temperature_alerts(readings, read_table(spark, base, "device_limits"), exact=True)
-    return run_stream(spark, query, "stream_temperature_alerts_decimal")
+    return run_stream(spark, _alerts(spark, base, exact=True), "stream_temperature_alerts_decimal")
 
 
 def run_stream_alert_counts_by_device(spark: SparkSession, base: str) -> DataFrame:
-    readings = table_stream(spark, base, "sensor_readings")
-    alerts = jobs.temperature_alerts(readings, read_table(spark, base, "device_limits"))
-    return run_stream(spark, jobs.alert_counts_by_device(alerts), "stream_alert_counts_by_device", "complete")
+    query = jobs.alert_counts_by_device(_alerts(spark, base))
+    return run_stream(spark, query, "stream_alert_counts_by_device", "complete")
+
+
+def _prices_and_news(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    s = sized_session(spark, base, ["price_ticks", "news_feed"])
+    return table_stream(s, base, "price_ticks"), table_stream(s, base, "news_feed")
 
 
 def run_stream_price_news_join(spark: SparkSession, base: str) -> DataFrame:
-    query = jobs.price_news_join(table_stream(spark, base, "price_ticks"), table_stream(spark, base, "news_feed"))
+    query = jobs.price_news_join(*_prices_and_news(spark, base))
     return run_stream(spark, query, "stream_price_news_join")
 
 
 def run_stream_news_price_interval_join(spark: SparkSession, base: str) -> DataFrame:
-    query = jobs.news_price_interval_join(
-        table_stream(spark, base, "price_ticks"), table_stream(spark, base, "news_feed")
-    )
+    query = jobs.news_price_interval_join(*_prices_and_news(spark, base))
     return run_stream(spark, query, "stream_news_price_interval_join")
 
 
+def _prices(spark: SparkSession, base: str) -> DataFrame:
+    return table_stream(sized_session(spark, base, ["price_ticks"]), base, "price_ticks")
+
+
 def run_stream_sliding_price_average(spark: SparkSession, base: str) -> DataFrame:
-    query = jobs.windowed_price_average(table_stream(spark, base, "price_ticks"))
-    return run_stream(spark, query, "stream_sliding_price_average")
+    return run_stream(spark, jobs.windowed_price_average(_prices(spark, base)), "stream_sliding_price_average")
 
 
 def run_stream_sliding_price_average_by_ticker(spark: SparkSession, base: str) -> DataFrame:
-    query = jobs.windowed_price_average(table_stream(spark, base, "price_ticks"), by_ticker=True)
+    query = jobs.windowed_price_average(_prices(spark, base), by_ticker=True)
     return run_stream(spark, query, "stream_sliding_price_average_by_ticker")
 
 
 def run_stream_tumbling_price_average(spark: SparkSession, base: str) -> DataFrame:
-    query = jobs.windowed_price_average(table_stream(spark, base, "price_ticks"), slide=None)
+    query = jobs.windowed_price_average(_prices(spark, base), slide=None)
     return run_stream(spark, query, "stream_tumbling_price_average")
 
 
@@ -97,7 +125,8 @@ def run_distinct_tickers_per_window_approx(spark: SparkSession, base: str) -> Da
 
 
 def run_stream_news_count_by_ticker(spark: SparkSession, base: str) -> DataFrame:
-    query = jobs.news_count_by_ticker(table_stream(spark, base, "news_feed"))
+    s = sized_session(spark, base, ["news_feed"])
+    query = jobs.news_count_by_ticker(table_stream(s, base, "news_feed"))
     return run_stream(spark, query, "stream_news_count_by_ticker", "complete")
 
 
