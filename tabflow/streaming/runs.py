@@ -23,11 +23,14 @@ from tabflow.streaming.sources import table_stream
 ROWS_PER_STATE_PARTITION = 1_000_000
 
 
-def sized_session(spark: SparkSession, base: str, tables: list[str]) -> SparkSession:
-    """A child session with one shuffle partition per million rows of ``tables``, capped
-    at the caller's setting.  Row counts of Parquet tables come from their footers."""
+def sized_session(
+    spark: SparkSession, base: str, tables: list[str], rows_per_partition: int = ROWS_PER_STATE_PARTITION
+) -> SparkSession:
+    """A child session with one shuffle partition per ``rows_per_partition`` rows of
+    ``tables``, capped at the caller's setting.  Row counts of Parquet tables come from
+    their footers."""
     rows = sum(read_table(spark, base, t).count() for t in tables)
-    wanted = max(1, -(-rows // ROWS_PER_STATE_PARTITION))
+    wanted = max(1, -(-rows // rows_per_partition))
     current = int(spark.conf.get("spark.sql.shuffle.partitions"))
     child = spark.newSession()
     child.conf.set("spark.sql.shuffle.partitions", str(min(current, wanted)))
@@ -88,7 +91,8 @@ def run_stream_alert_counts_by_device(spark: SparkSession, base: str) -> DataFra
 
 
 def _prices_and_news(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    s = sized_session(spark, base, ["price_ticks", "news_feed"])
+    # A join's output can far exceed its input, so it gets more partitions per input row.
+    s = sized_session(spark, base, ["price_ticks", "news_feed"], ROWS_PER_STATE_PARTITION // 50)
     return table_stream(s, base, "price_ticks"), table_stream(s, base, "news_feed")
 
 
