@@ -57,7 +57,8 @@ def house_train_test_split(prepared: DataFrame, seed: int = DEFAULT_SEED, test_f
 
     A row goes to test when the 64-bit hash of the seed and its values falls in the
     lowest ``test_fraction`` of the hash range: reproducible for a seed, independent of
-    partitioning and order.
+    partitioning and order, and computed per row with no shuffle.  Rows with identical
+    values always land on the same side.
     """
     h = F.pmod(F.xxhash64(F.lit(seed), *PREPARED_COLUMNS), F.lit(_HASH_BUCKETS))
     return prepared.withColumn("is_test", h < F.lit(int(test_fraction * _HASH_BUCKETS)))
