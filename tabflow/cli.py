@@ -97,6 +97,17 @@ def sales_exports_union(args) -> None:
         sales.stack_exports_of(_table(spark, args, "sale_records")).write.mode("overwrite").parquet(args.output)
 
 
+def product_coverage(args) -> None:
+    from tabflow.plans import sales
+
+    spark = _session()
+    catalogue = _table(spark, args, "product_meta")
+    first = sales.export_rows(_table(spark, args, "sale_records"), args.export)
+    forms = sales.product_coverage_sql(spark, catalogue, first)
+    for name, df in zip(["sold_per_sale", "sold", "unsold_outer_form", "unsold"], forms):
+        df.write.mode("overwrite").parquet(f"{args.output}/{name}")
+
+
 def star_schema(args) -> None:
     from tabflow.plans import warehouse
 
@@ -222,6 +233,8 @@ def build_parser() -> argparse.ArgumentParser:
     job("materialized-item-revenue", materialized_item_revenue)
     job("sales-exports-union", sales_exports_union)
     job("star-schema", star_schema)
+    p = job("product-coverage", product_coverage)
+    p.add_argument("--export", default="sales_1.csv")
     p = job("price-regression", price_regression, output_required=False)
     p.add_argument("--suburb", default="Kellmoor")
     p.add_argument("--seed", type=int, default=42)

@@ -491,7 +491,9 @@ def _cube(rows: DataFrame, item_id_sum, item_qty_sum, unit_price_sum, total_amou
     """Grouping sets (name, date), (name) and (date), plus the grand total.
 
     The grand total is a global aggregate, which gives exactly one row even for an empty
-    input, where a cube's empty grouping set would give none.
+    input, where a cube's empty grouping set would give none.  Both branches start from
+    the same pre-aggregated rows, and Spark reuses that shuffle (``ReusedExchange``), so
+    the sales are read once.
     """
     dims = ["product_name", "date_of_sale"]
     sums = [

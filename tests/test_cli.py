@@ -21,6 +21,8 @@ def test_jobs_run_from_the_command_line(spark, sf001, tmp_path):
     cli.main(["materialized-item-revenue", "--input", sf001, "--output", str(tmp_path / "m")])
     assert spark.read.parquet(str(tmp_path / "m" / "item_revenue")).count() > 0
     cli.main(["price-regression", "--input", sf001])
+    cli.main(["product-coverage", "--input", sf001, "--output", str(tmp_path / "coverage")])
+    assert sorted(os.listdir(tmp_path / "coverage")) == ["sold", "sold_per_sale", "unsold", "unsold_outer_form"]
 
 
 def test_alerts_from_the_command_line(spark, tmp_path):
