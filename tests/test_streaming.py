@@ -157,3 +157,17 @@ def test_salting_keeps_join_results(spark, sf001):
         plain, salted = join(prices, news, salts=1), join(prices, news, salts=5)
         assert plain.count() == salted.count()
         assert plain.exceptAll(salted).count() == 0
+
+
+def test_windows_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from pyspark.sql import functions as F
+
+    def starts(session):
+        prices = read_table(session, sf001, "price_ticks")
+        out = jobs.windowed_price_average(prices, slide=None)
+        return sorted(r[0] for r in out.select(F.unix_micros("window_start")).collect())
+
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    assert starts(spark) == starts(other)
+    assert all(s % 600_000_000 == 0 for s in starts(other))
