@@ -171,3 +171,28 @@ def test_windows_do_not_depend_on_the_session_time_zone(spark, sf001):
     other.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     assert starts(spark) == starts(other)
     assert all(s % 600_000_000 == 0 for s in starts(other))
+
+
+def test_interval_join_keeps_state_across_restarts_and_drops_late_prices(spark, tmp_path):
+    news_dir, price_dir = str(tmp_path / "news"), str(tmp_path / "prices")
+    os.makedirs(news_dir)
+    os.makedirs(price_dir)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    query = jobs.news_price_interval_join(csv_stream(spark, price_dir, PRICE_SCHEMA),
+                                          json_stream(spark, news_dir, NEWS_SCHEMA))
+    header = ["ticker", "price", "price_time"]
+    with open(os.path.join(news_dir, "n.json"), "w") as f:
+        f.write('{"ticker": "K", "news": "n1", "date_of_news": "%s"}\n' % ts(10, 0))
+    run_available(query, out, cp)
+    drop_csv(price_dir, "1.csv", header, [("K", "1", ts(10, 30))])
+    run_available(query, out, cp)
+    # The query's watermark is the slower input's, so both feeds move on to 13:00.
+    drop_csv(price_dir, "2.csv", header, [("K", "2", ts(13, 0))])
+    with open(os.path.join(news_dir, "m.json"), "w") as f:
+        f.write('{"ticker": "Z", "news": "n2", "date_of_news": "%s"}\n' % ts(13, 0))
+    run_available(query, out, cp)
+    run_available(query, out, cp)
+    drop_csv(price_dir, "3.csv", header, [("K", "3", ts(10, 45))])
+    result = run_available(query, out, cp)
+    assert sorted(r.price for r in spark.read.parquet(out).collect()) == ["1"]
+    assert result.rows_dropped_by_watermark >= 1
