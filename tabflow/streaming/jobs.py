@@ -140,7 +140,9 @@ def news_price_interval_join(
     """Each news item with the same ticker's prices from its time to ``within`` after it.
 
     Both inputs get a ``delay`` watermark, and the time bound lets Spark drop state the
-    watermark has passed.  Both ends are inclusive; NULL tickers or times never match.
+    watermark has passed.  The query's watermark is the slower input's, so a feed that
+    goes quiet holds state back.  Both ends are inclusive; NULL tickers or times never
+    match.
     ``salts`` spreads a hot ticker (see :func:`_spread_hot_keys`).
     """
     p, n, extra = _spread_hot_keys(
