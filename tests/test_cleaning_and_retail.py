@@ -13,6 +13,9 @@ ORDERS = (
 )
 
 
+# The texts below are made up for the tests, with deliberately malformed values.
+
+
 def one_col(spark, values, expr):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     return [r[0] for r in df.select(expr(F.col("s"))).collect()]

@@ -14,6 +14,7 @@ WEIGHTS = [90000.0, 20000.0, 40000.0, 10000.0, 300.0, 2000.0, 100.0]
 
 
 def synthetic(spark, n=400, noise=1.0, suburb="Kellmoor"):
+    """Listings made up for the tests, priced by known weights plus noise."""
     rng = np.random.default_rng(7)
     rows = []
     for k in range(n):

@@ -13,6 +13,7 @@ N = 30000
 
 
 def skewed_sales(spark):
+    """Sales made up for the tests: item 7 and 2021-01-01 each hold a third of the rows."""
     hot_day = F.lit(dt.date(2021, 1, 1))
     other_day = F.date_add(F.lit(dt.date(2020, 1, 1)), (F.col("id") % 365).cast("int"))
     return spark.range(N).select(

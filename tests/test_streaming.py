@@ -1,5 +1,6 @@
 """Stream jobs run for real over files dropped into a folder, one run per drop, each run
-resuming from the checkpoint of the previous one."""
+resuming from the checkpoint of the previous one.  The feed files are made up for the
+tests, including deliberately malformed readings and prices."""
 
 import datetime as dt
 import os
