@@ -84,15 +84,18 @@ def csv_stream(
     null_value: str | None = CSV_NULL,
     timestamp_format: str = TIMESTAMP_FORMAT,
     max_files_per_trigger: int | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """New headed CSV files in ``folder`` under the declared ``schema``.
 
     Blanks around values are kept, ``null_value`` marks NULL (so an empty text stays
-    empty), and timestamps are read with ``timestamp_format``.
+    empty), and timestamps are read with ``timestamp_format``.  ``multi_line`` allows
+    quoted values with line breaks, at the cost of reading each file in one task.
     """
     reader = (
         spark.readStream.schema(schema)
         .option("header", True)
+        .option("multiLine", multi_line)
         .option("timestampFormat", timestamp_format)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

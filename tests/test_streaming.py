@@ -197,3 +197,13 @@ def test_interval_join_keeps_state_across_restarts_and_drops_late_prices(spark,
     result = run_available(query, out, cp)
     assert sorted(r.price for r in spark.read.parquet(out).collect()) == ["1"]
     assert result.rows_dropped_by_watermark >= 1
+
+
+def test_csv_feed_with_line_breaks_in_values(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    # A made-up price file whose quoted ticker spans two lines.
+    (src / "1.csv").write_text('ticker,price,price_time\n"K\nX",1,2024-03-01T10:00:00.000000Z\n')
+    query = csv_stream(spark, str(src), PRICE_SCHEMA, multi_line=True)
+    run_available(query, str(tmp_path / "out"), str(tmp_path / "cp"))
+    assert [r.ticker for r in spark.read.parquet(str(tmp_path / "out")).collect()] == ["K\nX"]
