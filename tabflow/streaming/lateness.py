@@ -28,7 +28,8 @@ def watermarked_counts(stream: DataFrame, time_col: str, delay: str = "1 minute"
 def late_rows_report(
     spark: SparkSession, streams: dict[str, tuple[DataFrame, str]], out_dir: str, delay: str = "1 minute"
 ) -> DataFrame:
-    """For each named ``(stream, time column)``: rows read and rows dropped as late.
+    """For each named ``(stream, time column)``: rows read, rows dropped as late and the
+    watermark reached at the end.
 
     The streams run side by side, each to completion over the input available now; the
     more micro-batches the input arrives in, the more the watermark advances between them.
@@ -48,5 +49,8 @@ def late_rows_report(
         if q.exception() is not None:
             raise RuntimeError(f"streaming query for {name} failed: {q.exception()}")
         result = RunResult([as_dict(p) for p in q.recentProgress])
-        rows.append((name, result.input_rows, result.rows_dropped_by_watermark))
-    return spark.createDataFrame(rows, "stream string, rows_read bigint, late_rows_dropped bigint")
+        rows.append((name, result.input_rows, result.rows_dropped_by_watermark, result.final_watermark))
+    report = spark.createDataFrame(
+        rows, "stream string, rows_read bigint, late_rows_dropped bigint, final_watermark string"
+    )
+    return report.withColumn("final_watermark", F.to_timestamp("final_watermark"))

@@ -25,6 +25,13 @@ class RunResult:
     def input_rows(self) -> int:
         return sum(p.get("numInputRows", 0) for p in self.progress)
 
+    @property
+    def final_watermark(self) -> str | None:
+        """The last reported event-time watermark (ISO-8601 text), if the query has one."""
+        marks = [p.get("eventTime", {}).get("watermark") for p in self.progress]
+        marks = [m for m in marks if m]
+        return marks[-1] if marks else None
+
     @property
     def rows_dropped_by_watermark(self) -> int:
         return sum(
