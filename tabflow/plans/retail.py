@@ -20,10 +20,11 @@ def orders_table(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "retail_orders")
 
 
-def parse_orders(orders: DataFrame) -> DataFrame:
-    """Add ``order_day`` (date) and ``profit_amount`` (decimal(18,2)) parsed from the text."""
+def parse_orders(orders: DataFrame, strip: str = "$,") -> DataFrame:
+    """Add ``order_day`` (date) and ``profit_amount`` (decimal(18,2)) parsed from the text;
+    every character of ``strip`` is removed from the profit before it is read."""
     return orders.withColumns(
-        {"order_day": parse_date_unpadded("order_date"), "profit_amount": money_amount("profit")}
+        {"order_day": parse_date_unpadded("order_date"), "profit_amount": money_amount("profit", strip)}
     )
 
 
@@ -104,7 +105,7 @@ WHERE order_day IS NOT NULL AND profit_amount IS NOT NULL
 """
 
 
-def monthly_category_profit(orders: DataFrame, keep_returns: str = "No") -> DataFrame:
+def monthly_category_profit(orders: DataFrame, keep_returns: str = "No", strip: str = "$,") -> DataFrame:
     """Quantity sold and profit per (year, month, category, sub_category) for kept lines.
 
     Only lines whose ``returns`` text equals ``keep_returns`` count.  A line whose date
@@ -112,7 +113,7 @@ def monthly_category_profit(orders: DataFrame, keep_returns: str = "No") -> Data
     nothing.  Profit is summed exactly as decimal, rounded half up to two places and
     returned as double.  Rows are sorted by the four keys, NULLs first.
     """
-    kept = parse_orders(orders.where(F.col("returns") == keep_returns))
+    kept = parse_orders(orders.where(F.col("returns") == keep_returns), strip)
     report = kept.groupBy(
         F.year("order_day").cast("int").alias("year"),
         F.month("order_day").cast("int").alias("month"),

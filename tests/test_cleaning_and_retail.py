@@ -126,3 +126,10 @@ def _plan(df) -> str:
     with contextlib.redirect_stdout(out):
         df.explain(mode="formatted")
     return out.getvalue()
+
+
+def test_profit_characters_are_a_parameter(spark):
+    rows = [("1/5/2014", "A", "x", 1, "$1,234.50", "No")]
+    default = retail.monthly_category_profit(_orders(spark, rows)).collect()[0]
+    dollar_only = retail.monthly_category_profit(_orders(spark, rows), strip="$").collect()[0]
+    assert (default.total_profit, dollar_only.total_profit) == (1234.5, None)
