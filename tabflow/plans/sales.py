@@ -117,21 +117,20 @@ def read_export(spark: SparkSession, path: str, export: str) -> DataFrame:
 
 
 def stack_exports(spark: SparkSession, path: str, exports=(FIRST_EXPORT, SECOND_EXPORT)) -> DataFrame:
-    """All exports stacked by position, duplicates kept."""
-    parts = [read_export(spark, path, e) for e in exports]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
+    """All exports of the stored sales table, read with the declared schema, duplicates kept.
+
+    The exports share one table, so a single scan keeps the rows of every listed export:
+    the same rows as stacking one read per export, without reading the table twice.
+    Exports kept as separate files are stacked with
+    :func:`tabflow.sources.tables.sales_from_exports`.
+    """
+    rows = spark.read.schema(SALE_TABLE_SCHEMA).parquet(path)
+    return stack_exports_of(rows, exports)
 
 
 def stack_exports_of(sales: DataFrame, exports=(FIRST_EXPORT, SECOND_EXPORT)) -> DataFrame:
-    """The exports of a sales table stacked by position, duplicates kept."""
-    parts = [export_rows(sales, e).select(*SALE_COLUMNS) for e in exports]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
+    """The rows of the listed exports of a sales table, in the record's columns."""
+    return sales.where(F.col("source_file").isin(list(exports))).select(*SALE_COLUMNS)
 
 
 def write_stacked_exports(spark: SparkSession, path: str, out_path: str) -> DataFrame:
