@@ -206,6 +206,15 @@ def run_house_price_rmse(spark: SparkSession, base: str) -> DataFrame:
     return rmse(predictions)
 
 
+def run_house_price_coefficients_mllib(spark: SparkSession, base: str) -> DataFrame:
+    """The coefficients of the training rows' fit through MLlib, as (term, coefficient)."""
+    split = run_house_train_test_split(spark, base)
+    model = fit_with_mllib(split.where(~F.col("is_test")))
+    fit = {f: float(c) for f, c in zip(FEATURES, model.coefficients)}
+    fit["intercept"] = float(model.intercept)
+    return coefficients_frame(spark, fit)
+
+
 def run_price_regression(spark: SparkSession, base: str) -> DataFrame:
     return price_regression(listings_table(spark, base))[2]
 

@@ -123,3 +123,11 @@ def test_fit_stays_accurate_far_from_zero(spark):
     beta, *_ = np.linalg.lstsq(x, pdf["label"].to_numpy(), rcond=None)
     for b, f in zip(beta[1:], housing.FEATURES):
         assert fit[f] == pytest.approx(b, rel=1e-6, abs=1e-6)
+
+
+def test_mllib_coefficients_query_agrees(spark, sf001):
+    ours = {r.term: r.coefficient for r in housing.run_house_price_coefficients(spark, sf001).collect()}
+    mllib = {r.term: r.coefficient for r in housing.run_house_price_coefficients_mllib(spark, sf001).collect()}
+    assert set(ours) == set(mllib)
+    for term, value in ours.items():
+        assert mllib[term] == pytest.approx(value, rel=1e-5, abs=1e-6)
