@@ -1,8 +1,10 @@
 """Command-line entry points: ``python -m tabflow <job> --input <tables> --output <folder>``.
 
-``--input`` is a folder holding the input tables as ``<name>.parquet``.  The session is
-taken from the environment (``spark-submit`` supplies the master); intermediate tables
-and checkpoints go under ``spark.checkpoint.dir``.
+``--input`` is a folder holding the input tables as ``<name>.parquet`` (or, with
+``--format csv``, as headed ``<name>.csv`` read under the declared schemas); sales jobs
+can take the raw export files with ``--sales-exports``.  ``stream`` runs any stream job
+over feed folders.  The session is taken from the environment (``spark-submit`` supplies
+the master); intermediate tables and checkpoints go under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
