@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabflow.operators.numbering import global_row_number
+
 
 def rank_within(
-    df: DataFrame, partition_by: list[str], order_col: str, name: str = "rank"
+    df: DataFrame,
+    partition_by: list[str],
+    order_col: str,
+    name: str = "rank",
+    max_group_values: int | None = 5_000_000,
+    block_rows: int = 1_000_000,
 ) -> DataFrame:
     """SQL ``rank()`` of ``order_col`` (ascending, NULLs first) within ``partition_by`` groups.
 
@@ -17,22 +24,58 @@ def rank_within(
     running count of smaller values per group gives the rank, which is joined back on
     the group and value with null-safe equality.  A day holding a third of all rows
     thus costs one row per distinct amount in the window step.
+
+    With ``max_group_values`` the number of distinct values per group is first estimated
+    (HyperLogLog++, one light aggregate); a group with more than that gets its running
+    counts in blocks of ``block_rows`` (see :func:`_blocked_ranks`), so no task sorts a
+    whole group.  The estimate only picks the method; both give exact ranks.
     """
     keys = partition_by + [order_col]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    before = (
-        Window.partitionBy(*partition_by)
-        .orderBy(F.col(order_col).asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranks = counts.select(
-        *[F.col(k).alias(f"__r_{k}") for k in keys],
-        (F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1).cast("int").alias(name),
-    )
+    widest = 0
+    if max_group_values is not None:
+        per_group = df.groupBy(*partition_by).agg(F.approx_count_distinct(order_col, 0.05).alias("__d"))
+        widest = per_group.agg(F.max("__d")).collect()[0][0] or 0
+    if max_group_values is not None and widest > max_group_values:
+        ranked = _blocked_ranks(counts, partition_by, order_col, name, block_rows)
+    else:
+        before = (
+            Window.partitionBy(*partition_by)
+            .orderBy(F.col(order_col).asc_nulls_first())
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        ranked = counts.withColumn(name, (F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1).cast("int"))
+    ranks = ranked.select(*[F.col(k).alias(f"__r_{k}") for k in keys], name)
     cond = [df[k].eqNullSafe(ranks[f"__r_{k}"]) for k in keys]
     return df.join(ranks, cond, "inner").drop(*[f"__r_{k}" for k in keys])
 
 
+def _blocked_ranks(counts: DataFrame, partition_by: list[str], order_col: str, name: str, block_rows: int) -> DataFrame:
+    """Ranks from (group, value, __n) counts, without a group-wide window.
+
+    The counts are numbered across the table in (group, value) order and cut into blocks
+    of ``block_rows``.  Within a block, a window per (block, group) gives the count of
+    smaller values seen in that block; a small table with one row per (block, group)
+    carries the totals of the group's earlier blocks.  Rank = 1 + both.
+    """
+    pos, blk = "__tabflow_value_pos", "__tabflow_block"
+    numbered = global_row_number(counts, partition_by + [order_col], pos)
+    numbered = numbered.withColumn(blk, F.floor((F.col(pos) - 1) / block_rows).cast("long"))
+    local = Window.partitionBy(blk, *partition_by).orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
+    numbered = numbered.withColumn("__local", F.coalesce(F.sum("__n").over(local), F.lit(0)))
+    totals = numbered.groupBy(blk, *partition_by).agg(F.sum("__n").alias("__t"))
+    earlier = Window.partitionBy(*partition_by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        *[F.col(k).alias(f"__c_{k}") for k in [blk] + partition_by],
+        F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__carry"),
+    )
+    cond = [numbered[k].eqNullSafe(carry[f"__c_{k}"]) for k in [blk] + partition_by]
+    joined = numbered.join(carry, cond, "inner")
+    return joined.select(
+        *partition_by, order_col, "__n", (F.col("__local") + F.col("__carry") + 1).cast("int").alias(name)
+    )
+
+
 def top_k(
     df: DataFrame, order: list, k: int, position: str = "position"
 ) -> DataFrame:

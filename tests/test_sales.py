@@ -10,6 +10,7 @@ from tabflow.operators.joins import (
     rows_without_match_outer_form,
 )
 from tabflow.operators.numbering import global_row_number
+from tabflow.operators.ranking import rank_within
 from tabflow.plans import sales
 
 SALE = "item_id bigint, item_qty int, unit_price int, total_amount int, date_of_sale date, source_file string"
@@ -63,6 +64,9 @@ def test_rank_ties_gaps_and_nulls(spark):
     )
     got = {r.item_id: r.date_wise_rank for r in sales.daily_sales_rank(s).collect()}
     assert got == {4: 1, 1: 2, 2: 2, 3: 4, 6: 1, 5: 2, 7: 1}
+    blocked = rank_within(s.select(*sales.SALE_COLUMNS), ["date_of_sale"], "total_amount", "r",
+                          max_group_values=0, block_rows=2)
+    assert {r.item_id: r.r for r in blocked.collect()} == got
 
 
 def _row_number(row):
