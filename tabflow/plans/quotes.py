@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.cleaning import parse_date_padded, plain_decimal_text, strip_chars
-from tabflow.operators.windows import moving_average
+from tabflow.operators.windows import blocked_moving_average, largest_series, moving_average
 from tabflow.session import read_table
 
 EQUITY_TIES = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -116,16 +116,14 @@ REPORT_ASSETS = (
 
 
 def _asset_series(
-    rows: DataFrame, prefix: str, value: str, ties: list[str], n: int, restart: bool, years: tuple[int, int]
+    rows: DataFrame, prefix: str, value: str, ties: list[str], n: int, restart: bool, years: tuple[int, int],
+    blocked: bool,
 ) -> DataFrame:
-    lo, hi = years
-    if restart:
-        # Windows restart each January, so rows outside the years never reach a kept row.
-        rows = rows.where(F.col("date").between(f"{lo}-01-01", f"{hi}-12-31"))
-        parts = ["symbol", F.year("date")]
+    parts = ["symbol", F.year("date")] if restart else ["symbol"]
+    if blocked:
+        avg = blocked_moving_average(rows, value, "date", parts, n, "__avg", ties, 1_000_000)
     else:
-        parts = ["symbol"]
-    avg = moving_average(rows, value, "date", parts, n, "__avg", ties)
+        avg = moving_average(rows, value, "date", parts, n, "__avg", ties, max_series_rows=None)
     return avg.select(
         "date",
         F.col("high").alias(f"{prefix}_high"),
@@ -141,15 +139,18 @@ def asset_moving_averages(
     rows: int = 20,
     restart: bool = True,
     years: tuple[int, int] = (2018, 2023),
+    max_series_rows: int | None = 5_000_000,
 ) -> DataFrame:
     """Moving averages of several assets side by side on the dates all of them share.
 
     Each asset's average runs over all its rows (repeats included) before the dates are
     matched, so dates that other assets lack still feed it.  Matching is an inner join
     on the date keeping every combination; only ``years`` remain.  With ``restart`` the
-    window restarts each calendar year, otherwise it runs over the whole history.
+    window restarts each calendar year, otherwise it runs over the whole history.  One
+    count over all assets' series decides whether any series needs the blocked method.
     """
-    series = []
+    lo, hi = years
+    inputs = []
     for prefix, source, symbol, value in assets:
         if source == "equity":
             rows_ = equity.where(F.col("symbol") == symbol)
@@ -157,11 +158,22 @@ def asset_moving_averages(
         else:
             rows_ = coins_clean.where((F.col("symbol") == symbol) & F.col("date").isNotNull())
             ties = COIN_TIES
-        series.append(_asset_series(rows_, prefix, value, ties, rows, restart, years))
+        if restart:
+            # Windows restart each January, so rows outside the years never reach a kept row.
+            rows_ = rows_.where(F.col("date").between(f"{lo}-01-01", f"{hi}-12-31"))
+        inputs.append((rows_, prefix, value, ties))
+    blocked = False
+    if max_series_rows is not None:
+        keys = [r.select("symbol", "date") for r, _, _, _ in inputs]
+        stacked = keys[0]
+        for k in keys[1:]:
+            stacked = stacked.union(k)
+        parts = ["symbol", F.year("date")] if restart else ["symbol"]
+        blocked = largest_series(stacked, parts) > max_series_rows
+    series = [_asset_series(r, p, v, t, rows, restart, years, blocked) for r, p, v, t in inputs]
     joined = series[0]
     for s in series[1:]:
         joined = joined.join(s, "date", "inner")
-    lo, hi = years
     joined = joined.where(F.year("date").between(lo, hi))
     value_cols = [c for c in joined.columns if c != "date"]
     return joined.select(F.year("date").cast("int").alias("Year"), "date", *value_cols)

@@ -96,3 +96,12 @@ def test_profiles_from_catalogue(spark):
     assert rows[2].properties == {"type": None, "brand": "a"}
     assert rows[4].properties == {"type": "t", "brand": None}
     assert got
+
+
+def test_asset_report_blocked_path_matches(spark, sf001):
+    equity = quotes.equity_table(spark, sf001)
+    coins = quotes.coin_quotes_cleaned(quotes.coin_table(spark, sf001))
+    for restart in (True, False):
+        plain = quotes.asset_moving_averages(equity, coins, restart=restart, max_series_rows=None)
+        blocked = quotes.asset_moving_averages(equity, coins, restart=restart, max_series_rows=0)
+        assert plain.exceptAll(blocked).count() == 0 and blocked.exceptAll(plain).count() == 0
