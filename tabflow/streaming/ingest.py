@@ -3,7 +3,9 @@
 The file source records which files each micro-batch read, and the Parquet sink
 commits each batch's files in its own log, so stopping and restarting any number of
 times neither loses nor repeats a row.  Readers of the landed table must read the
-folder with Spark, which honours that log.
+folder with Spark, which honours that log.  Keep a table and its checkpoint together:
+the sink skips batch numbers it has already committed, so pointing a table at a new
+checkpoint would skip the new checkpoint's first batches.
 """
 
 from __future__ import annotations
