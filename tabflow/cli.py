@@ -194,6 +194,8 @@ def stream(args) -> None:
 
     spark = _session()
     query, mode = _stream_query(spark, args)
+    if args.changes and mode == "complete":
+        mode = "update"
     q = runner.start(
         query, args.output, args.checkpoint, mode,
         available_now=args.once, processing_time=None if args.once else args.trigger,
@@ -262,6 +264,8 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--servers", help="Kafka bootstrap servers")
     p.add_argument("--topic", help="Kafka topic")
     p.add_argument("--by-ticker", action="store_true")
+    p.add_argument("--changes", action="store_true",
+                   help="counting jobs: write only the counts each trigger changed, as a changelog")
     p.add_argument("--output", required=True, help="Parquet output folder")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--once", action="store_true", help="process what is there now, then stop")

@@ -41,6 +41,30 @@ class RunResult:
         )
 
 
+def _changelog(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
+def latest_rows(spark, path: str, keys: list[str]) -> DataFrame:
+    """The newest row per key of a changelog written in ``update`` mode.
+
+    Each micro-batch wrote only the rows whose values changed, under ``batch_id=<n>``;
+    the newest version of a key is the one with the highest batch id.  Computed with a
+    grouped ``max_by``, so no key's history meets in one place beyond its own versions.
+    """
+    from pyspark.sql import functions as F
+
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    newest = log.groupBy(*keys).agg(
+        *[F.max_by(F.col(c), F.col("batch_id")).alias(c) for c in values]
+    )
+    return newest.select(*[c for c in log.columns if c != "batch_id"])
+
+
 def _overwrite_parquet(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -62,14 +86,19 @@ def start(
     ``append`` uses the file sink, whose commit log makes each row land exactly once
     even across restarts.  ``complete`` re-writes the whole result table on every
     micro-batch, replacing the folder; re-running a batch after a failure writes the
-    same table again.  ``sink_format="noop"`` computes the result and discards it, for
-    runs that only need the progress metrics.
+    same table again.  ``update`` writes only the rows each micro-batch changed, under
+    ``<sink_path>/batch_id=<n>`` (rewritten whole if the batch is re-run), which scales to
+    result tables too large to rewrite per trigger; :func:`latest_rows` reads the current
+    table back.  ``sink_format="noop"`` computes the result and discards it, for runs
+    that only need the progress metrics.
     """
     writer = query.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     if sink_format == "noop":
         writer = writer.format("noop")
     elif mode == "append":
         writer = writer.format(sink_format).option("path", sink_path)
+    elif mode == "update":
+        writer = writer.foreachBatch(_changelog(sink_path))
     else:
         writer = writer.foreachBatch(_overwrite_parquet(sink_path))
     if available_now:

@@ -43,6 +43,11 @@ def test_stream_jobs_from_the_command_line(spark, tmp_path):
               "--checkpoint", str(tmp_path / "cp1"), "--once"])
     got = {r.type: r["count"] for r in spark.read.parquet(str(tmp_path / "types")).collect()}
     assert got == {"group_a": 1, "group_b": 1, None: 2}
+    cli.main(["stream", "word-count", "--text", str(text), "--output", str(tmp_path / "changes"),
+              "--checkpoint", str(tmp_path / "cp3"), "--once", "--changes"])
+    from tabflow.streaming.runner import latest_rows
+    assert {r.word: r["count"] for r in latest_rows(spark, str(tmp_path / "changes"), ["word"]).collect()} == {
+        "ta": 1, "le": 1, "x": 2}
     prices = tmp_path / "prices"
     prices.mkdir()
     (prices / "1.csv").write_text(

@@ -207,3 +207,19 @@ def test_csv_feed_with_line_breaks_in_values(spark, tmp_path):
     query = csv_stream(spark, str(src), PRICE_SCHEMA, multi_line=True)
     run_available(query, str(tmp_path / "out"), str(tmp_path / "cp"))
     assert [r.ticker for r in spark.read.parquet(str(tmp_path / "out")).collect()] == ["K\nX"]
+
+
+def test_update_mode_changelog_gives_the_same_counts(spark, tmp_path):
+    from tabflow.streaming.runner import latest_rows
+
+    src = str(tmp_path / "in")
+    os.makedirs(src)
+    query = jobs.word_count(text_stream(spark, src))
+    for i, text in enumerate(["a  b\n\na\n", "b c\n", "a\n"]):
+        with open(os.path.join(src, f"{i}.txt"), "w") as f:
+            f.write(text)
+        run_available(query, str(tmp_path / "full"), str(tmp_path / "cp_full"), "complete")
+        run_available(query, str(tmp_path / "log"), str(tmp_path / "cp_log"), "update")
+    full = {r.word: r["count"] for r in spark.read.parquet(str(tmp_path / "full")).collect()}
+    changed = {r.word: r["count"] for r in latest_rows(spark, str(tmp_path / "log"), ["word"]).collect()}
+    assert full == changed == {"a": 3, "": 2, "b": 2, "c": 1}
