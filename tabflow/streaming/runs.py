@@ -91,7 +91,8 @@ def run_stream_alert_counts_by_device(spark: SparkSession, base: str) -> DataFra
 
 
 def _prices_and_news(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    # A join's output can far exceed its input, so it gets more partitions per input row.
+    # Join state work per row is heavy, and the unbounded join's output far exceeds its
+    # input, so joins get more partitions per input row than aggregations.
     s = sized_session(spark, base, ["price_ticks", "news_feed"], ROWS_PER_STATE_PARTITION // 50)
     return table_stream(s, base, "price_ticks"), table_stream(s, base, "news_feed")
 
