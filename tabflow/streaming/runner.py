@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -48,15 +49,13 @@ def _changelog(path: str):
     return write
 
 
-def latest_rows(spark, path: str, keys: list[str]) -> DataFrame:
+def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest row per key of a changelog written in ``update`` mode.
 
     Each micro-batch wrote only the rows whose values changed, under ``batch_id=<n>``;
     the newest version of a key is the one with the highest batch id.  Computed with a
     grouped ``max_by``, so no key's history meets in one place beyond its own versions.
     """
-    from pyspark.sql import functions as F
-
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(
