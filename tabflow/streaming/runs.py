@@ -21,6 +21,8 @@ from tabflow.streaming.runner import run_available
 from tabflow.streaming.sources import table_stream
 
 ROWS_PER_STATE_PARTITION = 1_000_000
+# Session settings a child session takes over from its caller, even if set at run time.
+INHERITED_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")
 
 
 def sized_session(
@@ -33,6 +35,8 @@ def sized_session(
     wanted = max(1, -(-rows // rows_per_partition))
     current = int(spark.conf.get("spark.sql.shuffle.partitions"))
     child = spark.newSession()
+    for key in INHERITED_SETTINGS:
+        child.conf.set(key, spark.conf.get(key))
     child.conf.set("spark.sql.shuffle.partitions", str(min(current, wanted)))
     return child
 

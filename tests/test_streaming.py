@@ -223,3 +223,13 @@ def test_update_mode_changelog_gives_the_same_counts(spark, tmp_path):
     full = {r.word: r["count"] for r in spark.read.parquet(str(tmp_path / "full")).collect()}
     changed = {r.word: r["count"] for r in latest_rows(spark, str(tmp_path / "log"), ["word"]).collect()}
     assert full == changed == {"a": 3, "": 2, "b": 2, "c": 1}
+
+
+def test_sized_session_keeps_the_callers_settings(spark, sf001):
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    child = runs.sized_session(other, sf001, ["news_feed"])
+    assert child.conf.get("spark.sql.session.timeZone") == "Asia/Kolkata"
+    assert child.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert other.conf.get("spark.sql.shuffle.partitions") == "3"
