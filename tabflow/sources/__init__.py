@@ -1 +1,4 @@
-"""Batch and stream readers and writers with declared schemas."""
+"""Batch file readers and writers, and the declared schemas of the input tables.
+
+Stream readers live in :mod:`tabflow.streaming.sources`.
+"""
