@@ -74,3 +74,16 @@ def test_jobs_read_csv_exports(spark, tmp_path):
         "date,state,total_samples,negative,positive\n2020-03-01,A,3,2,1\n2020-03-01,,4,3,1\n")
     cli.main(["star-schema", "--input", str(tmp_path), "--format", "csv", "--output", str(tmp_path / "star")])
     assert spark.read.option("header", True).csv(str(tmp_path / "star" / "factData")).count() == 1
+
+
+def test_ingest_from_the_command_line(spark, tmp_path, capsys):
+    feed = tmp_path / "news"
+    feed.mkdir()
+    # A made-up news file.
+    (feed / "1.json").write_text('{"ticker": "K", "news": "n1", "date_of_news": "2024-03-01T10:00:00.000000Z"}\n'
+                                 '{"ticker": null, "news": null, "date_of_news": null}\n')
+    args = ["ingest", "news", "--source", str(feed), "--output", str(tmp_path / "table"),
+            "--checkpoint", str(tmp_path / "cp")]
+    cli.main(args)
+    cli.main(args)
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 2
