@@ -10,7 +10,7 @@ reduce the other side to distinct keys first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -601,14 +601,18 @@ GROUP BY s.item_id
 # ---------------------------------------------------------------- approximate aggregates
 
 
-def item_amount_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of the amount paid per product type.
+def item_amount_quantiles(enriched: DataFrame, accuracy: int = 10000, method: str = "sketch") -> DataFrame:
+    """Median and 90th percentile of the amount paid per product type.
 
-    ``percentile_approx`` merges partial sketches per task, so a huge type never gathers
-    its rows in one place; with ``accuracy`` 10000 the rank error is at most 0.01% of the
-    group's size.
+    ``method="sketch"``: ``percentile_approx`` merges partial sketches per task, so a huge
+    type never gathers its rows in one place; with ``accuracy`` 10000 the rank error is at
+    most 0.01% of the group's size.  ``method="exact"``: the amounts of each type are
+    counted per distinct value, and running counts over the sorted distinct values pick
+    the value at rank floor(q × lines); only distinct amounts meet in the window step.
     """
     paid = enriched.where(F.col("total_amount").isNotNull())
+    if method == "exact":
+        return _exact_quantiles(paid, "product_type", "total_amount", {"median_amount": 0.5, "p90_amount": 0.9})
     q = F.percentile_approx("total_amount", [0.5, 0.9], accuracy)
     return (
         paid.groupBy("product_type")
@@ -622,6 +626,19 @@ def item_amount_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
+def _exact_quantiles(rows: DataFrame, group: str, value: str, wanted: dict[str, float]) -> DataFrame:
+    """Per group: row count and, for each name → q, the value at 0-based rank floor(q × n)."""
+    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
+    upto = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(group)
+    ranked = counts.withColumn("__cum", F.sum("__n").over(upto)).withColumn("__total", F.sum("__n").over(whole))
+    picks = []
+    for name, q in wanted.items():
+        rank = F.least(F.floor(F.col("__total") * F.lit(q)), F.col("__total") - 1)
+        picks.append(F.min(F.when(F.col("__cum") > rank, F.col(value))).alias(name))
+    return ranked.groupBy(group).agg(F.max("__total").alias("lines"), *picks)
+
+
 def run_item_amount_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return item_amount_quantiles(run_sales_with_products(spark, base))
 

@@ -221,3 +221,18 @@ def test_cube_of_nothing_still_has_a_grand_total(spark):
     catalogue = spark.createDataFrame([], CATALOGUE)
     rows = sales.sales_cube_from_tables(empty, catalogue).collect()
     assert [(r.grouping_id, r.total_amount_sum) for r in rows] == [(3, None)]
+
+
+def test_exact_quantiles_pick_the_exact_ranks(spark, sf001):
+    enriched = sales.run_sales_with_products(spark, sf001)
+    got = {r.product_type: r for r in sales.item_amount_quantiles(enriched, method="exact").collect()}
+    groups = {}
+    for r in enriched.where("total_amount IS NOT NULL").select("product_type", "total_amount").collect():
+        groups.setdefault(r.product_type, []).append(r.total_amount)
+    assert set(got) == set(groups)
+    for kind, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[kind].lines == n
+        assert got[kind].median_amount == values[int(0.5 * n)]
+        assert got[kind].p90_amount == values[min(int(0.9 * n), n - 1)]
