@@ -5,7 +5,8 @@ source_file naming the export) and ``product_meta`` (item_id, product_name,
 product_type).  Catalogue joins are plain equi-joins: Spark broadcasts the catalogue
 when its measured size is under the broadcast threshold and otherwise runs a sort-merge
 join whose hot partitions adaptive execution splits.  Joins that only test for a match
-reduce the other side to distinct keys first.
+reduce the other side to distinct keys first, and reports that only need sums per item
+(revenue per type or month, the cube) aggregate the sales before joining the catalogue.
 """
 
 from __future__ import annotations
