@@ -100,7 +100,7 @@ def _count_links(row) -> Iterator[tuple[int, int, int]]:
     """
     order = np.argsort(row.sides, kind="stable")
     nodes, weights = np.array(row.nodes)[order], np.array(row.weights)[order]
-    sets = [np.frombuffer(row.sets[i], np.uint64) for i in order]
+    sets = [np.frombuffer(row.sets[i], np.uint32) for i in order]
     across = row.sides[order[0]] != row.sides[order[-1]]
     first = int((np.array(row.sides) == 0).sum()) if across else len(sets)
     linked = compare(sets, first)
@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
 
     @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object)
+        return pd.Series([np.unique(shingle_set(t) >> np.uint64(32)).astype(np.uint32).tobytes() for t in texts], dtype=object)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     placed = checkpointed(placed.join(shared, "bucket"))
 
     own = placed.groupBy("node").agg(F.collect_list("bucket").alias("buckets")).join(nodes, "node")
-    # One text per node that shares a bucket.
+    # One text per node that shares a bucket.  Half of each hash tells the shingles of a bucket apart.
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(own.select("text_key"), "text_key", "left_semi")
     sets = texts.groupBy("text_key").agg(F.first("text").alias("text")).select("text_key", shingles("text").alias("set"))
     members = placed.join(own.join(sets, "text_key"), "node")
