@@ -93,39 +93,51 @@ def compare(sets: list[np.ndarray], first: int) -> np.ndarray:
     return common >= THRESHOLD * (sizes[:first, None] + sizes[None, :] - common) - 1e-3
 
 
-def _count_links(row) -> Iterator[tuple[int, int, int]]:
-    """(node, links, smallest linked node) for a bucket or a pair of its blocks.
+def _new_pairs(row) -> tuple[np.ndarray, int, np.ndarray]:
+    """The order of a bucket's members, how many lead, and which of those to compare with which member.
 
-    A pair that meets in several buckets is counted in the first of them.
+    Leading are the members of one block, or all if the bucket's row has a single block.
+    Pairs that also meet in an earlier bucket are left to that one, and sets of too
+    different size cannot be similar.
     """
     order = np.argsort(row.sides, kind="stable")
-    nodes, weights = np.array(row.nodes)[order], np.array(row.weights)[order]
-    sets = [np.frombuffer(row.sets[i], np.uint32) for i in order]
     across = row.sides[order[0]] != row.sides[order[-1]]
-    first = int((np.array(row.sides) == 0).sum()) if across else len(sets)
-    linked = compare(sets, first)
-    linked[:, :first] &= not across
-    linked[np.arange(first), np.arange(first)] = False
-    if not linked.any():
-        return
-    earlier = [np.array(row.buckets[i]) for i in order]
-    owner = np.repeat(np.arange(len(sets)), [len(b) for b in earlier])
-    bucket = np.concatenate(earlier)
-    owner, bucket = owner[bucket < row.bucket], bucket[bucket < row.bucket]
-    names, column = np.unique(bucket, return_inverse=True)
-    table = np.zeros((len(sets), len(names)), np.float32)
+    first = int((np.array(row.sides) == 0).sum()) if across else len(order)
+    buckets = [np.array(row.buckets[i]) for i in order]
+    owner = np.repeat(np.arange(len(order)), [len(b) for b in buckets])
+    names = np.concatenate(buckets)
+    owner, names = owner[names < row.bucket], names[names < row.bucket]
+    names, column = np.unique(names, return_inverse=True)
+    table = np.zeros((len(order), len(names)), np.float32)
     table[owner, column] = 1
-    fresh = linked & (table[:first] @ table.T == 0)
-    totals = np.zeros(len(sets), np.int64)
-    totals[:first] += fresh @ weights
+    pairs = table[:first] @ table.T == 0
+    sizes = np.array(row.sizes)[order]
+    pairs &= np.minimum(sizes[:first, None], sizes) >= THRESHOLD * np.maximum(sizes[:first, None], sizes)
     if across:
-        totals += weights[:first] @ fresh
+        pairs[:, :first] = False
+    else:
+        np.fill_diagonal(pairs, False)
+    return order, first, pairs
+
+
+def _to_compare(row) -> Iterator[tuple[int, int]]:
+    """(node, side) of the members that have someone to be compared with."""
+    order, first, pairs = _new_pairs(row)
+    needed = pairs.any(axis=0)
+    needed[:first] |= pairs.any(axis=1)
+    for i in order[needed]:
+        yield row.nodes[i], row.sides[i]
+
+
+def _count_links(row) -> Iterator[tuple[int, int, int]]:
+    """(node, links, smallest linked node) for the members of a bucket that have links."""
+    order, first, pairs = _new_pairs(row)
+    nodes, weights = np.array(row.nodes)[order], np.array(row.weights)[order]
+    linked = np.zeros((len(order), len(order)), bool)
+    linked[:first] = pairs & compare([np.frombuffer(row.sets[i], np.uint32) for i in order], first)
+    linked |= linked.T
     for i in np.flatnonzero(linked.any(axis=1)):
-        yield nodes[i], totals[i], nodes[linked[i]].min()
-        totals[i] = 0
-    for j in np.flatnonzero(linked.any(axis=0)):
-        yield nodes[j], totals[j], nodes[:first][linked[:, j]].min()
-        totals[j] = 0
+        yield nodes[i], weights[linked[i]].sum(), nodes[linked[i]].min()
 
 
 def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
@@ -139,16 +151,22 @@ def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     spark = docs.sparkSession
     runs = runs_needed(recall)
 
-    @F.pandas_udf("node long, buckets array<long>")
+    @F.pandas_udf("node long, size int, buckets array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingle_set(t) for t in texts]
-            yield pd.DataFrame({"node": [_signature(s) for s in sets], "buckets": [path_buckets(s, runs).view(np.int64) for s in sets]})
+            told = {"node": [_signature(s) for s in sets], "size": [len(s) for s in sets]}
+            yield pd.DataFrame(told | {"buckets": [path_buckets(s, runs).view(np.int64) for s in sets]})
 
     @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([np.unique(shingle_set(t) >> np.uint64(32)).astype(np.uint32).tobytes() for t in texts], dtype=object)
 
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(row.bucket, row.low, row.high, *x) for row in batch.itertuples(index=False) for x in _to_compare(row)]
+            yield pd.DataFrame(found, columns=["bucket", "low", "high", "node", "side"])
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [x for row in batch.itertuples(index=False) for x in _count_links(row)]
@@ -157,7 +175,7 @@ def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     path = run_dir(spark, "shingles")
     docs.select(F.xxhash64("text").alias("text_key"), sketch("text").alias("s")).select("text_key", "s.*").write.parquet(path)
     stored = spark.read.parquet(path)
-    nodes = stored.groupBy("node").agg(F.count("*").alias("weight"), F.min("text_key").alias("text_key"))
+    nodes = stored.groupBy("node").agg(F.count("*").alias("weight"), F.min("size").alias("size"), F.min("text_key").alias("text_key"))
 
     # Buckets with more than one node; of those with the same nodes, one.
     placed = stored.select("node", F.explode("buckets").alias("bucket")).distinct()
@@ -165,22 +183,26 @@ def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     shared = shared.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
     placed = checkpointed(placed.join(shared, "bucket"))
 
-    own = placed.groupBy("node").agg(F.collect_list("bucket").alias("buckets")).join(nodes, "node")
-    # One text per node that shares a bucket.  Half of each hash tells the shingles of a bucket apart.
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(own.select("text_key"), "text_key", "left_semi")
-    sets = texts.groupBy("text_key").agg(F.first("text").alias("text")).select("text_key", shingles("text").alias("set"))
-    members = placed.join(own.join(sets, "text_key"), "node")
+    own = checkpointed(placed.groupBy("node").agg(F.collect_list("bucket").alias("buckets")).join(nodes, "node"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = members.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks).cast("int")})
+    members = placed.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks).cast("int")})
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    side = (F.col("block") > F.col("other")).cast("int")
-    grouped = members.groupBy("bucket", low, high).agg(
-        *[F.collect_list(F.col(c)).alias(f"{c}s") for c in ("node", "weight", "set")],
-        F.collect_list("buckets").alias("buckets"),
-        F.collect_list(side).alias("sides"),
-    )
-    links = checkpointed(grouped.filter(F.size("nodes") > 1).drop("low", "high").mapInPandas(count, "node long, links long, other long"))
+    members = members.select("bucket", low, high, "node", (F.col("block") > F.col("other")).cast("int").alias("side"))
+
+    def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+        lists = [F.collect_list(F.col(c)).alias(f"{c}s") for c in ("node", "side", "weight", "size", *columns)]
+        return rows.groupBy("bucket", "low", "high").agg(*lists, F.collect_list("buckets").alias("buckets")).filter(F.size("nodes") > 1)
+
+    # Only members with a partner that no earlier bucket gives them take their shingles along.
+    members = gathered(members.join(own, "node")).mapInPandas(choose, "bucket long, low int, high int, node long, side int")
+    members = checkpointed(members)
+    needed = own.join(members.select("node").distinct(), "node", "left_semi").select("node", "text_key")
+    # One text per such node.  Half of each hash tells the shingles of a bucket apart.
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(needed, "text_key")
+    sets = texts.groupBy("node").agg(F.first("text").alias("text")).select("node", shingles("text").alias("set"))
+    links = gathered(members.join(own, "node").join(sets, "node"), "set").mapInPandas(count, "node long, links long, other long")
+    links = checkpointed(links)
 
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
