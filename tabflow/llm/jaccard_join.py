@@ -26,6 +26,9 @@ from tabflow.session import checkpointed, read_table, run_dir
 SHINGLE = 5
 THRESHOLD = 0.8
 DEPTH = 2
+#: Places of a sketch, and the estimated similarity below which a pair is not worth an exact look.
+PLACES = 64
+HOPEFUL = 0.45
 #: Sets of one bucket that are compared in one task; larger buckets are compared block by block.
 BLOCK = 256
 #: Entries of the set-by-shingle matrix that a comparison holds at once.
@@ -75,6 +78,14 @@ def _signature(shingles: np.ndarray) -> int:
     return int(np.add.reduce(mix(shingles ^ np.uint64(0x5851F42D4C957F2D))).view(np.int64)) if len(shingles) else 0
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Bits of the smallest shingle that falls on each of 64 places, 0 where there is none."""
+    smallest = np.zeros(PLACES, np.uint8)
+    places, first = np.unique(shingles % np.uint64(PLACES), return_index=True)
+    smallest[places.astype(np.int64)] = (shingles[first] >> np.uint64(8)) % np.uint64(255) + np.uint64(1)
+    return smallest.tobytes()
+
+
 def compare(sets: list[np.ndarray], first: int) -> np.ndarray:
     """Which of the ``first`` leading sets are linked to which of all ``sets``."""
     sizes = np.array([len(s) for s in sets])
@@ -97,8 +108,8 @@ def _new_pairs(row) -> tuple[np.ndarray, int, np.ndarray]:
     """The order of a bucket's members, how many lead, and which of those to compare with which member.
 
     Leading are the members of one block, or all if the bucket's row has a single block.
-    Pairs that also meet in an earlier bucket are left to that one, and sets of too
-    different size cannot be similar.
+    Pairs that also meet in an earlier bucket are left to that one.  Sets of too different
+    size cannot be similar, and their sketches rule out most of the others.
     """
     order = np.argsort(row.sides, kind="stable")
     across = row.sides[order[0]] != row.sides[order[-1]]
@@ -113,6 +124,10 @@ def _new_pairs(row) -> tuple[np.ndarray, int, np.ndarray]:
     pairs = table[:first] @ table.T == 0
     sizes = np.array(row.sizes)[order]
     pairs &= np.minimum(sizes[:first, None], sizes) >= THRESHOLD * np.maximum(sizes[:first, None], sizes)
+    sketches = np.stack([np.frombuffer(row.sketchs[i], np.uint8) for i in order])
+    for i in np.flatnonzero(pairs.any(axis=1)):
+        alike = ((sketches == sketches[i]) & (sketches > 0)).sum(axis=1)
+        pairs[i] &= alike >= HOPEFUL * ((sketches > 0) | (sketches[i] > 0)).sum(axis=1)
     if across:
         pairs[:, :first] = False
     else:
@@ -151,11 +166,11 @@ def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     spark = docs.sparkSession
     runs = runs_needed(recall)
 
-    @F.pandas_udf("node long, size int, buckets array<long>")
+    @F.pandas_udf("node long, size int, sketch binary, buckets array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingle_set(t) for t in texts]
-            told = {"node": [_signature(s) for s in sets], "size": [len(s) for s in sets]}
+            told = {"node": [_signature(s) for s in sets], "size": [len(s) for s in sets], "sketch": [_sketch(s) for s in sets]}
             yield pd.DataFrame(told | {"buckets": [path_buckets(s, runs).view(np.int64) for s in sets]})
 
     @F.pandas_udf("binary")
@@ -175,7 +190,7 @@ def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     path = run_dir(spark, "shingles")
     docs.select(F.xxhash64("text").alias("text_key"), sketch("text").alias("s")).select("text_key", "s.*").write.parquet(path)
     stored = spark.read.parquet(path)
-    nodes = stored.groupBy("node").agg(F.count("*").alias("weight"), F.min("size").alias("size"), F.min("text_key").alias("text_key"))
+    nodes = stored.groupBy("node").agg(F.count("*").alias("weight"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.min("text_key").alias("text_key"))
 
     # Buckets with more than one node; of those with the same nodes, one.
     placed = stored.select("node", F.explode("buckets").alias("bucket")).distinct()
@@ -191,7 +206,7 @@ def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     members = members.select("bucket", low, high, "node", (F.col("block") > F.col("other")).cast("int").alias("side"))
 
     def gathered(rows: DataFrame, *columns: str) -> DataFrame:
-        lists = [F.collect_list(F.col(c)).alias(f"{c}s") for c in ("node", "side", "weight", "size", *columns)]
+        lists = [F.collect_list(F.col(c)).alias(f"{c}s") for c in ("node", "side", "weight", "size", "sketch", *columns)]
         return rows.groupBy("bucket", "low", "high").agg(*lists, F.collect_list("buckets").alias("buckets")).filter(F.size("nodes") > 1)
 
     # Only members with a partner that no earlier bucket gives them take their shingles along.
