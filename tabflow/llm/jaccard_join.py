@@ -25,7 +25,7 @@ from tabflow.session import checkpointed, read_table, run_dir
 
 SHINGLE = 5
 THRESHOLD = 0.8
-DEPTH = 2
+DEPTH = 3
 #: Places of a sketch, and the estimated similarity below which a pair is not worth an exact look.
 PLACES = 64
 HOPEFUL = 0.45
