@@ -102,7 +102,8 @@ def limits(measured: DataFrame, spreads: float = 3.0, least_docs: int = 200, acc
     bounds = []
     for name, least in MEASURES.items():
         sketch = F.when(F.col("n") >= least_docs, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        known = F.kll_sketch_get_n_double(sketch) > 0
+        low, high = (F.when(known, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.75))
         spread = spreads * F.greatest(high - low, F.lit(least))
         bounds.append(F.struct((low - spread).alias("low"), (high + spread).alias("high")).alias(f"{name}_limits"))
     return both.select(F.col("lang").alias("limits_lang"), F.col("source").alias("limits_source"), *bounds)

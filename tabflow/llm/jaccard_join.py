@@ -107,12 +107,12 @@ def compare(sets: list[np.ndarray], first: int) -> np.ndarray:
 def _new_pairs(row) -> tuple[np.ndarray, int, np.ndarray]:
     """The order of a bucket's members, how many lead, and which of those to compare with which member.
 
-    Leading are the members of one block, or all if the bucket's row has a single block.
+    Leading are the members of the lower block, or all where a block meets itself.
     Pairs that also meet in an earlier bucket are left to that one.  Sets of too different
     size cannot be similar, and their sketches rule out most of the others.
     """
     order = np.argsort(row.sides, kind="stable")
-    across = row.sides[order[0]] != row.sides[order[-1]]
+    across = row.low != row.high
     first = int((np.array(row.sides) == 0).sum()) if across else len(order)
     buckets = [np.array(row.buckets[i]) for i in order]
     owner = np.repeat(np.arange(len(order)), [len(b) for b in buckets])

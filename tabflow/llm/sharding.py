@@ -63,8 +63,9 @@ class _Boundary:
     def probes(self) -> list[int]:
         low, high = self.low[0], self.high[0]
         step = max((high - low) // (PROBES + 1), 1)
-        if step > 1 << ROW_BITS:  # between groups while there is room
-            return [(low + k * step) >> ROW_BITS << ROW_BITS for k in range(1, PROBES + 1)]
+        if high - low > 1 << ROW_BITS:  # between groups as long as there are several
+            found = {(low + k * max(step, 1 << ROW_BITS)) >> ROW_BITS << ROW_BITS for k in range(1, PROBES + 2)}
+            return [p for p in found if low < p < high]
         return list(range(low + step, high, step))
 
     def nearest(self) -> int:
