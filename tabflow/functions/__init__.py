@@ -1,31 +0,0 @@
-"""Column expressions: text cleaning, lenient number and date parsing, line arithmetic."""
-
-from tabflow.functions.cleaning import (
-    decimal_value,
-    fill_default,
-    line_amounts,
-    money_amount,
-    number_value,
-    parse_date_padded,
-    parse_date_unpadded,
-    plain_decimal_text,
-    safe_ratio,
-    split_words,
-    strip_chars,
-    whole_value,
-)
-
-__all__ = [
-    "decimal_value",
-    "fill_default",
-    "line_amounts",
-    "money_amount",
-    "number_value",
-    "parse_date_padded",
-    "parse_date_unpadded",
-    "plain_decimal_text",
-    "safe_ratio",
-    "split_words",
-    "strip_chars",
-    "whole_value",
-]

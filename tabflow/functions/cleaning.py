@@ -106,11 +106,6 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
-def fill_default(c: str | Column, value) -> Column:
-    """The column with NULL replaced by ``value``."""
-    return F.coalesce(_col(c), F.lit(value))
-
-
 def split_words(c: str | Column, sep: str = " ") -> Column:
     """Split text at every occurrence of ``sep``, keeping empty tokens.
 

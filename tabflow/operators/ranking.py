@@ -13,38 +13,19 @@ def rank_within(
     partition_by: list[str],
     order_col: str,
     name: str = "rank",
-    max_group_values: int | None = 5_000_000,
     block_rows: int = 1_000_000,
 ) -> DataFrame:
     """SQL ``rank()`` of ``order_col`` (ascending, NULLs first) within ``partition_by`` groups.
 
     Equal values share a rank and leave gaps (5, 5, 9 give 1, 1, 3); NULL group keys
     form a group of their own.  Rather than sorting each group's rows in one task, the
-    rows are first counted per (group, value) with map-side partial aggregation; the
-    running count of smaller values per group gives the rank, which is joined back on
-    the group and value with null-safe equality.  A day holding a third of all rows
-    thus costs one row per distinct amount in the window step.
-
-    With ``max_group_values`` the number of distinct values per group is first estimated
-    (HyperLogLog++, one light aggregate); a group with more than that gets its running
-    counts in blocks of ``block_rows`` (see :func:`_blocked_ranks`), so no task sorts a
-    whole group.  The estimate only picks the method; both give exact ranks.
+    rows are first counted per (group, value) with map-side partial aggregation.  Running
+    counts of smaller values, taken in blocks of ``block_rows`` distinct values, give the
+    ranks, which are joined back on the group and value with null-safe equality.
     """
     keys = partition_by + [order_col]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    widest = 0
-    if max_group_values is not None:
-        per_group = df.groupBy(*partition_by).agg(F.approx_count_distinct(order_col, 0.05).alias("__d"))
-        widest = per_group.agg(F.max("__d")).collect()[0][0] or 0
-    if max_group_values is not None and widest > max_group_values:
-        ranked = _blocked_ranks(counts, partition_by, order_col, name, block_rows)
-    else:
-        before = (
-            Window.partitionBy(*partition_by)
-            .orderBy(F.col(order_col).asc_nulls_first())
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        ranked = counts.withColumn(name, (F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1).cast("int"))
+    ranked = _blocked_ranks(counts, partition_by, order_col, name, block_rows)
     ranks = ranked.select(*[F.col(k).alias(f"__r_{k}") for k in keys], name)
     cond = [df[k].eqNullSafe(ranks[f"__r_{k}"]) for k in keys]
     return df.join(ranks, cond, "inner").drop(*[f"__r_{k}" for k in keys])

@@ -1,41 +1,10 @@
-"""Row-count moving averages over ordered series.
-
-A series (one partition of the window) is normally small, such as a symbol's daily
-quotes for one year, and one task computes it.  When a series is larger than
-``max_series_rows``, its rows are numbered across the whole table (range-partitioned, see
-:func:`tabflow.operators.numbering.global_row_number`), cut into blocks of ``block_rows``,
-and the last ``rows - 1`` rows of each block are copied into the next block as a halo.
-Every row then finds its whole frame inside its own block, so each window task holds at
-most ``block_rows + rows - 1`` rows, however large the series.
-"""
+"""Row-count moving averages over ordered series."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.operators.numbering import global_row_number
-
-
-def _named_keys(df: DataFrame, partition_by: list[str | Column]) -> tuple[DataFrame, list[str], list[str]]:
-    """Give every partition expression a column name; returns the frame, key names and added names."""
-    names, added = [], []
-    for i, key in enumerate(partition_by):
-        if isinstance(key, str):
-            names.append(key)
-        else:
-            name = f"__tabflow_key{i}"
-            df = df.withColumn(name, key)
-            names.append(name)
-            added.append(name)
-    return df, names, added
-
-
-def largest_series(df: DataFrame, partition_by: list[str | Column]) -> int:
-    """Rows in the largest partition of ``partition_by`` (one aggregate, one row back)."""
-    top = df.groupBy(*partition_by).count().agg(F.max("count")).collect()[0][0]
-    return int(top or 0)
-
 
 def moving_average(
     df: DataFrame,
@@ -45,49 +14,13 @@ def moving_average(
     rows: int = 20,
     name: str = "avg",
     tie_breakers: list[str] | None = None,
-    max_series_rows: int | None = 5_000_000,
-    block_rows: int = 1_000_000,
 ) -> DataFrame:
     """Mean of the non-null ``value`` over the row and the ``rows - 1`` rows before it.
 
     Rows are ordered by ``order_col`` within ``partition_by``; the first rows of a
     partition use shorter frames.  ``tie_breakers`` order rows that share an
-    ``order_col`` value so the result is repeatable.  With ``max_series_rows`` the series
-    sizes are counted first, and series larger than that are computed in blocks (see the
-    module notes); ``None`` skips the count and always uses one window per series.
+    ``order_col`` value so the result is repeatable.
     """
-    ties = tie_breakers or []
-    if max_series_rows is not None and largest_series(df, partition_by) > max_series_rows:
-        return blocked_moving_average(df, value, order_col, partition_by, rows, name, ties, block_rows)
-    order = [F.col(c).asc_nulls_first() for c in [order_col] + ties]
+    order = [F.col(c).asc_nulls_first() for c in [order_col] + (tie_breakers or [])]
     w = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(1 - rows, 0)
     return df.withColumn(name, F.avg(F.col(value)).over(w))
-
-
-def blocked_moving_average(
-    df: DataFrame,
-    value: str,
-    order_col: str,
-    partition_by: list[str | Column],
-    rows: int,
-    name: str,
-    tie_breakers: list[str],
-    block_rows: int,
-) -> DataFrame:
-    """:func:`moving_average` computed in bounded blocks of each series (exact)."""
-    if block_rows < rows:
-        raise ValueError("block_rows must be at least the frame length")
-    keyed, keys, added = _named_keys(df, partition_by)
-    pos = "__tabflow_series_pos"
-    numbered = global_row_number(keyed, keys + [order_col] + tie_breakers, pos)
-    offset = F.col(pos) - 1
-    block = F.floor(offset / block_rows).cast("long")
-    in_tail = (offset % block_rows) >= (block_rows - (rows - 1))
-    blk, own = "__tabflow_block", "__tabflow_own"
-    spread = numbered.withColumn("__tabflow_home", block).withColumn(
-        blk, F.explode(F.when(in_tail, F.array(block, block + 1)).otherwise(F.array(block)))
-    )
-    spread = spread.withColumn(own, F.col(blk) == F.col("__tabflow_home"))
-    w = Window.partitionBy(blk, *keys).orderBy(pos).rowsBetween(1 - rows, 0)
-    result = spread.withColumn(name, F.avg(F.col(value)).over(w)).where(F.col(own))
-    return result.drop(pos, blk, own, "__tabflow_home", *added)

@@ -1,23 +1,21 @@
 """House-price regression: prepare, split, fit, predict and evaluate.
 
-The fit is ordinary least squares with an intercept.  Spark computes the row count,
-sums and cross-product sums of the features and the label in one aggregate (partial sums
-per task, so any number of rows costs one small row on the driver), and the driver
-solves the resulting 7 × 7 system.  This is the normal-equation method MLlib uses for
-linear regression without regularisation; :func:`fit_with_mllib` runs the same model
-through ``pyspark.ml`` for callers that want a fitted pipeline object.
-
-The train/test split hashes each row's values with the seed, so it is reproducible and
-does not depend on partitioning or row order.
+The fit is ordinary least squares with an intercept, through MLlib's ``LinearRegression``.
+
+The train/test split hashes each row's values and the number of its repeat with the seed, so
+it is reproducible and does not depend on partitioning or row order.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabflow.session import checkpointed, read_table
+from tabflow.session import checkpointed, read_table, run_dir
 
 FEATURES = ["rooms", "bedroom2", "bathroom", "car", "landsize", "building_area", "year_built"]
 LABEL = "label"
@@ -57,64 +55,34 @@ def house_train_test_split(prepared: DataFrame, seed: int = DEFAULT_SEED, test_f
 
     A row goes to test when the 64-bit hash of the seed and its values falls in the
     lowest ``test_fraction`` of the hash range: reproducible for a seed, independent of
-    partitioning and order, and computed per row with no shuffle.  Rows with identical
-    values always land on the same side.
+    partitioning and order.  Rows with identical values are numbered and fall to either
+    side on their own.
     """
-    h = F.pmod(F.xxhash64(F.lit(seed), *PREPARED_COLUMNS), F.lit(_HASH_BUCKETS))
+    repeat = F.row_number().over(Window.partitionBy(*PREPARED_COLUMNS).orderBy(F.lit(0)))
+    h = F.pmod(F.xxhash64(F.lit(seed), repeat, *PREPARED_COLUMNS), F.lit(_HASH_BUCKETS))
     return prepared.withColumn("is_test", h < F.lit(int(test_fraction * _HASH_BUCKETS)))
 
 
-def _moment_sums(train: DataFrame, features: list[str], label: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """Row count, means and centred cross-products in one distributed pass.
-
-    Values are shifted by one training row before they are multiplied, so the sums stay
-    on the scale of the data's spread rather than of its magnitude (a year near 2000, a
-    land size near 1000), and centring afterwards loses no precision.
-    """
-    cols = features + [label]
-    k = len(features)
-    pilot = train.select(*cols).limit(1).collect()
-    if not pilot:
-        return 0, np.zeros(len(cols)), np.zeros((k, k)), np.zeros(k)
-    shift = [float(pilot[0][c]) for c in cols]
-    d = {c: F.col(c) - F.lit(v) for c, v in zip(cols, shift)}
-    exprs = [F.count(F.lit(1)).alias("n")] + [F.sum(d[c]).alias(f"s__{c}") for c in cols]
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            exprs.append(F.sum(d[a] * d[b]).alias(f"{a}__{b}"))
-    row = train.agg(*exprs).collect()[0]
-    n = row["n"]
-    offset = np.array([row[f"s__{c}"] for c in cols], dtype=float) / n
-    means = np.array(shift) + offset
-    full = np.zeros((len(cols), len(cols)))
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            full[i, j] = full[j, i] = row[f"{a}__{cols[j]}"]
-    centred = full - n * np.outer(offset, offset)
-    return n, means, centred[:k, :k], centred[:k, k]
-
-
 def least_squares(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL) -> tuple[dict[str, float], int]:
     """Ordinary least-squares coefficients and intercept, and the number of rows fitted.
 
-    Raises ``ValueError`` with fewer rows than coefficients or collinear features,
-    instead of returning an arbitrary solution.
+    Columns are centred first, so values far from zero (a year near 2000) lose no
+    precision.  Raises ``ValueError`` with fewer rows than coefficients or collinear
+    features, instead of returning an arbitrary solution.
     """
-    n, means, sxx, sxy = _moment_sums(train, features, label)
-    k = len(features)
-    if n < k + 1:
-        raise ValueError(f"{n} training rows cannot determine {k + 1} coefficients")
-    scale = np.sqrt(np.diag(sxx))
-    if np.any(scale == 0):
-        raise ValueError("a feature is constant over the training rows")
-    corr = sxx / np.outer(scale, scale)
-    if np.linalg.matrix_rank(corr, tol=1e-10) < k:
-        raise ValueError("features are collinear over the training rows")
-    beta = np.linalg.solve(corr, sxy / scale) / scale
-    intercept = means[-1] - float(np.dot(beta, means[:-1]))
-    fit = {f: float(b) for f, b in zip(features, beta)}
-    fit["intercept"] = float(intercept)
-    return fit, n
+    columns = features + [label]
+    row = train.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in columns]).first()
+    if row["n"] < len(features) + 1:
+        raise ValueError(f"{row['n']} training rows cannot determine {len(features) + 1} coefficients")
+    centred = checkpointed(train.select(*[(F.col(c) - F.lit(row[c])).alias(c) for c in columns]))
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(centred)
+    related = Correlation.corr(vectors, "features").first()[0].toArray()
+    if not np.isfinite(related).all() or np.linalg.matrix_rank(related, tol=1e-10) < len(features):
+        raise ValueError("a feature is constant or collinear with others over the training rows")
+    model = fit_with_mllib(centred, features, label)
+    fit = {f: float(c) for f, c in zip(features, model.coefficients)}
+    fit["intercept"] = float(model.intercept) + row[label] - sum(fit[f] * row[f] for f in features)
+    return fit, row["n"]
 
 
 def fit_least_squares(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL) -> dict[str, float]:
@@ -169,9 +137,6 @@ def price_regression(
 def fit_with_mllib(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL):
     """The same least-squares model through ``pyspark.ml``: vector assembly, then
     ``LinearRegression`` with the normal-equation solver and no regularisation."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(train)
     model = LinearRegression(
         featuresCol="features", labelCol=label, solver="normal", regParam=0.0, standardization=False
@@ -216,7 +181,10 @@ def run_house_price_coefficients_mllib(spark: SparkSession, base: str) -> DataFr
 
 
 def run_price_regression(spark: SparkSession, base: str) -> DataFrame:
-    return price_regression(listings_table(spark, base))[2]
+    """The summary; all coefficients are written to the run's folder."""
+    fit, _, summary = price_regression(listings_table(spark, base))
+    coefficients_frame(spark, fit).write.parquet(run_dir(spark, "price_regression"))
+    return summary
 
 
 HOUSE_FEATURES_PREPARED_SQL = """

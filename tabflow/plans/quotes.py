@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.cleaning import parse_date_padded, plain_decimal_text, strip_chars
-from tabflow.operators.windows import blocked_moving_average, largest_series, moving_average
-from tabflow.session import read_table
+from tabflow.operators.windows import moving_average
+from tabflow.session import checkpointed, read_table, run_dir
 
 EQUITY_TIES = ["open", "high", "low", "close", "adj_close", "volume"]
 COIN_TIES = ["price", "open", "high", "low"]
@@ -116,14 +116,10 @@ REPORT_ASSETS = (
 
 
 def _asset_series(
-    rows: DataFrame, prefix: str, value: str, ties: list[str], n: int, restart: bool, years: tuple[int, int],
-    blocked: bool,
+    rows: DataFrame, prefix: str, value: str, ties: list[str], n: int, restart: bool
 ) -> DataFrame:
     parts = ["symbol", F.year("date")] if restart else ["symbol"]
-    if blocked:
-        avg = blocked_moving_average(rows, value, "date", parts, n, "__avg", ties, 1_000_000)
-    else:
-        avg = moving_average(rows, value, "date", parts, n, "__avg", ties, max_series_rows=None)
+    avg = moving_average(rows, value, "date", parts, n, "__avg", ties)
     return avg.select(
         "date",
         F.col("high").alias(f"{prefix}_high"),
@@ -139,15 +135,13 @@ def asset_moving_averages(
     rows: int = 20,
     restart: bool = True,
     years: tuple[int, int] = (2018, 2023),
-    max_series_rows: int | None = 5_000_000,
 ) -> DataFrame:
     """Moving averages of several assets side by side on the dates all of them share.
 
     Each asset's average runs over all its rows (repeats included) before the dates are
     matched, so dates that other assets lack still feed it.  Matching is an inner join
     on the date keeping every combination; only ``years`` remain.  With ``restart`` the
-    window restarts each calendar year, otherwise it runs over the whole history.  One
-    count over all assets' series decides whether any series needs the blocked method.
+    window restarts each calendar year, otherwise it runs over the whole history.
     """
     lo, hi = years
     inputs = []
@@ -162,15 +156,7 @@ def asset_moving_averages(
             # Windows restart each January, so rows outside the years never reach a kept row.
             rows_ = rows_.where(F.col("date").between(f"{lo}-01-01", f"{hi}-12-31"))
         inputs.append((rows_, prefix, value, ties))
-    blocked = False
-    if max_series_rows is not None:
-        keys = [r.select("symbol", "date") for r, _, _, _ in inputs]
-        stacked = keys[0]
-        for k in keys[1:]:
-            stacked = stacked.union(k)
-        parts = ["symbol", F.year("date")] if restart else ["symbol"]
-        blocked = largest_series(stacked, parts) > max_series_rows
-    series = [_asset_series(r, p, v, t, rows, restart, years, blocked) for r, p, v, t in inputs]
+    series = [_asset_series(r, p, v, t, rows, restart) for r, p, v, t in inputs]
     joined = series[0]
     for s in series[1:]:
         joined = joined.join(s, "date", "inner")
@@ -184,14 +170,20 @@ def write_asset_report(report: DataFrame, path: str) -> None:
     report.write.mode("overwrite").option("header", True).csv(path)
 
 
+def _written_report(spark: SparkSession, base: str, restart: bool) -> DataFrame:
+    """The report over the tables in ``base``, written to a new run folder and returned."""
+    equity, coins = equity_table(spark, base), coin_quotes_cleaned(coin_table(spark, base))
+    report = checkpointed(asset_moving_averages(equity, coins, restart=restart))
+    write_asset_report(report, run_dir(spark, "asset_moving_averages"))
+    return report
+
+
 def run_asset_moving_averages(spark: SparkSession, base: str) -> DataFrame:
-    return asset_moving_averages(equity_table(spark, base), coin_quotes_cleaned(coin_table(spark, base)))
+    return _written_report(spark, base, restart=True)
 
 
 def run_asset_moving_averages_continuous(spark: SparkSession, base: str) -> DataFrame:
-    return asset_moving_averages(
-        equity_table(spark, base), coin_quotes_cleaned(coin_table(spark, base)), restart=False
-    )
+    return _written_report(spark, base, restart=False)
 
 
 def _asset_report_sql(restart: bool) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.cleaning import money_amount, parse_date_unpadded
-from tabflow.session import read_table
+from tabflow.session import checkpointed, read_table, run_dir
 
 REPORT_KEYS = ["year", "month", "category", "sub_category"]
 
@@ -82,7 +82,10 @@ def read_rejected_orders(spark: SparkSession, path: str, columns: list[str]) ->
 
 
 def run_retail_orders_cleaned(spark: SparkSession, base: str) -> DataFrame:
-    return retail_orders_cleaned(orders_table(spark, base))[0]
+    """The parsed lines; the rejected ones lie beside them in the run's folder."""
+    path = run_dir(spark, "retail_orders_cleaned")
+    write_cleaned_orders(orders_table(spark, base), path)
+    return read_cleaned_orders(spark, path)
 
 
 # Text forms accepted by the parsers: one- or two-digit month and day with a four-digit
@@ -105,15 +108,17 @@ WHERE order_day IS NOT NULL AND profit_amount IS NOT NULL
 """
 
 
-def monthly_category_profit(orders: DataFrame, keep_returns: str = "No", strip: str = "$,") -> DataFrame:
+def monthly_category_profit(orders: DataFrame, keep_returns: str = "No", strip: str = "$,", floats: bool = False) -> DataFrame:
     """Quantity sold and profit per (year, month, category, sub_category) for kept lines.
 
     Only lines whose ``returns`` text equals ``keep_returns`` count.  A line whose date
     does not parse stays with NULL year and month; a profit that does not parse adds
     nothing.  Profit is summed exactly as decimal, rounded half up to two places and
-    returned as double.  Rows are sorted by the four keys, NULLs first.
+    returned as double; with ``floats`` each profit is taken as the nearest 32-bit number
+    instead and the sum is not rounded.  Rows are sorted by the four keys, NULLs first.
     """
     kept = parse_orders(orders.where(F.col("returns") == keep_returns), strip)
+    profit = F.sum(F.col("profit_amount").cast("float").cast("double")) if floats else F.round(F.sum("profit_amount"), 2).cast("double")
     report = kept.groupBy(
         F.year("order_day").cast("int").alias("year"),
         F.month("order_day").cast("int").alias("month"),
@@ -121,7 +126,7 @@ def monthly_category_profit(orders: DataFrame, keep_returns: str = "No", strip:
         "sub_category",
     ).agg(
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-        F.round(F.sum("profit_amount"), 2).cast("double").alias("total_profit"),
+        profit.alias("total_profit"),
     )
     return report.orderBy(*[F.col(k).asc_nulls_first() for k in REPORT_KEYS])
 
@@ -141,8 +146,19 @@ def write_monthly_category_profit(report: DataFrame, path: str) -> None:
     )
 
 
+def _written_profit(spark: SparkSession, base: str, floats: bool) -> DataFrame:
+    """The monthly report, written as CSV folders of a new run and returned."""
+    report = checkpointed(monthly_category_profit(orders_table(spark, base), floats=floats))
+    write_monthly_category_profit(report, run_dir(spark, "monthly_category_profit"))
+    return report
+
+
 def run_monthly_category_profit(spark: SparkSession, base: str) -> DataFrame:
-    return monthly_category_profit(orders_table(spark, base))
+    return _written_profit(spark, base, floats=False)
+
+
+def run_monthly_category_profit_float(spark: SparkSession, base: str) -> DataFrame:
+    return _written_profit(spark, base, floats=True)
 
 
 MONTHLY_CATEGORY_PROFIT_SQL = f"""
@@ -154,3 +170,7 @@ FROM ({_DUCKDB_PARSED_ORDERS}) WHERE returns = 'No'
 GROUP BY 1, 2, 3, 4
 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST
 """
+
+MONTHLY_CATEGORY_PROFIT_FLOAT_SQL = MONTHLY_CATEGORY_PROFIT_SQL.replace(
+    "ROUND(SUM(profit_amount), 2)", "SUM(CAST(CAST(profit_amount AS FLOAT) AS DOUBLE))"
+)

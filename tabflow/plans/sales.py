@@ -111,12 +111,6 @@ FROM sale_records
 # ---------------------------------------------------------------- stacking and typing
 
 
-def read_export(spark: SparkSession, path: str, export: str) -> DataFrame:
-    """One export read with the declared sales schema instead of an inferred one."""
-    rows = spark.read.schema(SALE_TABLE_SCHEMA).parquet(path)
-    return export_rows(rows, export).select(*SALE_COLUMNS)
-
-
 def stack_exports(spark: SparkSession, path: str, exports=(FIRST_EXPORT, SECOND_EXPORT)) -> DataFrame:
     """All exports of the stored sales table, read with the declared schema, duplicates kept.
 
@@ -201,7 +195,10 @@ def typed_sales_filter(sales: DataFrame, min_price: int = 10) -> tuple[DataFrame
 
 
 def run_typed_sales_filter(spark: SparkSession, base: str) -> DataFrame:
-    return typed_sales_filter(export_rows(sales_table(spark, base)))[0]
+    """The valid rows above the price; the invalid ones are set aside in the run's folder."""
+    typed, invalid = typed_sales_filter(export_rows(sales_table(spark, base)))
+    invalid.write.parquet(run_dir(spark, "typed_sales_invalid"))
+    return typed
 
 
 TYPED_SALES_FILTER_SQL = """
@@ -383,6 +380,22 @@ def product_coverage_sql(
     return sold_per_sale, sold, unsold_outer, unsold
 
 
+def run_product_coverage_sql(spark: SparkSession, base: str) -> DataFrame:
+    """The rows of all four forms together; ``form`` names the one a row comes from."""
+    forms = product_coverage_sql(spark, catalogue_table(spark, base), export_rows(sales_table(spark, base)))
+    names = ("sold_outer", "sold_semi", "unsold_outer", "unsold_anti")
+    told = [df.select(F.lit(name).alias("form"), "*") for name, df in zip(names, forms)]
+    return told[0].union(told[1]).union(told[2]).union(told[3])
+
+
+PRODUCT_COVERAGE_SQL = f"""
+SELECT 'sold_outer' AS form, * FROM ({PRODUCTS_SOLD_PER_SALE_SQL})
+UNION ALL SELECT 'sold_semi', * FROM ({PRODUCTS_SOLD_SQL})
+UNION ALL SELECT 'unsold_outer', * FROM ({PRODUCTS_UNSOLD_OUTER_FORM_SQL})
+UNION ALL SELECT 'unsold_anti', * FROM ({PRODUCTS_UNSOLD_SQL})
+"""
+
+
 def products_excluding_types(
     catalogue: DataFrame, excluded=("Kitchen", "Toys"), null_as: str = "unknown"
 ) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.operators.numbering import dense_ids
-from tabflow.session import read_table
+from tabflow.session import read_table, run_dir, stored
+from tabflow.sources.files import read_csv, write_csv
 
 
 def testing_table(spark: SparkSession, base: str) -> DataFrame:
@@ -36,8 +37,8 @@ def fact_testing(testing: DataFrame, dates: DataFrame, states: DataFrame) -> Dat
     """Every row with a state, carrying its state and date ids and the three counts.
 
     Rows with a NULL state have a dimension row but no fact, as an equality join on the
-    state drops them.  The dimensions are small relative to the facts, so Spark
-    broadcasts them when their measured size allows.
+    state drops them.  Pass stored dimensions: Spark then knows how small they are
+    and broadcasts them, whatever the size of the facts.
     """
     return (
         testing.join(states, testing["state"] == states["State"], "inner")
@@ -54,28 +55,37 @@ def fact_testing(testing: DataFrame, dates: DataFrame, states: DataFrame) -> Dat
 
 def star_schema(testing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(dim_date, dim_state, facts)`` sharing one computation of each dimension."""
-    dates = dim_date(testing)
-    states = dim_state(testing)
+    dates = stored(dim_date(testing), "dim_date")
+    states = stored(dim_state(testing), "dim_state")
     return dates, states, fact_testing(testing, dates, states)
 
 
 def write_star_schema(testing: DataFrame, out: str) -> None:
     """Write ``dimDate``, ``dimState`` and ``factData`` as headed CSV folders under ``out``."""
-    dates, states, facts = star_schema(testing)
-    for name, df in (("dimDate", dates), ("dimState", states), ("factData", facts)):
-        df.write.mode("overwrite").option("header", True).csv(f"{out}/{name}")
+    for name, df in zip(("dimDate", "dimState", "factData"), star_schema(testing)):
+        write_csv(df, f"{out}/{name}")
 
 
 def run_star_dim_date(spark: SparkSession, base: str) -> DataFrame:
-    return dim_date(testing_table(spark, base))
+    dates = stored(dim_date(testing_table(spark, base)), "dim_date")
+    write_csv(dates, f"{run_dir(spark, 'star')}/dimDate")
+    return dates
 
 
 def run_star_dim_state(spark: SparkSession, base: str) -> DataFrame:
-    return dim_state(testing_table(spark, base))
+    states = stored(dim_state(testing_table(spark, base)), "dim_state")
+    write_csv(states, f"{run_dir(spark, 'star')}/dimState")
+    return states
+
+
+FACT_SCHEMA = "StateId bigint, DateId bigint, TotalSamples double, Positive double, Negative double"
 
 
 def run_star_fact_testing(spark: SparkSession, base: str) -> DataFrame:
-    return star_schema(testing_table(spark, base))[2]
+    """The facts, as read back from the star schema's CSV folders."""
+    out = run_dir(spark, "star")
+    write_star_schema(testing_table(spark, base), out)
+    return read_csv(spark, f"{out}/factData", FACT_SCHEMA)
 
 
 STAR_DIM_DATE_SQL = """

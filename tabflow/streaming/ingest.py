@@ -34,9 +34,9 @@ def land_news(spark: SparkSession, source_dir: str, table_path: str, checkpoint:
 
 def land_prices(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str) -> RunResult:
     """Headed CSV price files (ticker, price as text, price_time) into a Parquet table."""
-    return land(csv_stream(spark, source_dir, PRICE_SCHEMA), table_path, checkpoint)
+    return land(csv_stream(spark, source_dir, PRICE_SCHEMA, multi_line=True), table_path, checkpoint)
 
 
 def land_readings(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str) -> RunResult:
     """Headed CSV sensor files (device_id, temperature as text, timestamp) into a Parquet table."""
-    return land(csv_stream(spark, source_dir, READING_SCHEMA), table_path, checkpoint)
+    return land(csv_stream(spark, source_dir, READING_SCHEMA, multi_line=True), table_path, checkpoint)

@@ -69,9 +69,13 @@ def top_words(lines: DataFrame, k: int = 20, text_col: str = "value") -> DataFra
 # ---------------------------------------------------------------- sensor alerts
 
 
+# Precision and scale at which exact temperatures are compared.
+COMPARED = (38, 18)
+
+
 def device_limits(limits: DataFrame, exact: bool = False) -> DataFrame:
     """The limit table with each limit as its whole-degree value (or exact decimal)."""
-    value = decimal_value("max_temp") if exact else whole_value("max_temp")
+    value = decimal_value("max_temp", *COMPARED) if exact else whole_value("max_temp")
     return limits.select("device_id", value.alias("max_temp"))
 
 
@@ -79,16 +83,18 @@ def temperature_alerts(readings: DataFrame, limits: DataFrame, exact: bool = Fal
     """Readings whose temperature is strictly above a limit of the same device.
 
     By default both sides are whole degrees (text truncated toward zero, so 30.9 does
-    not exceed 30); with ``exact`` they are decimal(18,3).  Each reading pairs with every
+    not exceed 30); with ``exact`` they are compared as exact
+    decimals and returned as decimal(18,3).  Each reading pairs with every
     limit row of its device; readings of devices without a limit never alert.  The join
     to the static limit table is stateless.
     """
-    value = decimal_value("temperature") if exact else whole_value("temperature")
+    value = decimal_value("temperature", *COMPARED) if exact else whole_value("temperature")
     typed = readings.select("device_id", value.alias("temperature"), "timestamp")
     lim = device_limits(limits, exact).where(F.col("max_temp").isNotNull())
     joined = typed.where(F.col("temperature").isNotNull()).join(lim, "device_id", "inner")
+    told = "decimal(18,3)" if exact else "int"
     return joined.where(F.col("temperature") > F.col("max_temp")).select(
-        "device_id", "temperature", "timestamp", "max_temp"
+        "device_id", F.col("temperature").cast(told).alias("temperature"), "timestamp", F.col("max_temp").cast(told).alias("max_temp")
     )
 
 

@@ -3,7 +3,7 @@
 Spark drops a row as late when its event time is at or before the watermark that was in
 force for the previous micro-batch (the latest event time seen up to then, minus the
 allowed delay).  Stateful operators report such rows as ``numRowsDroppedByWatermark``;
-this job runs a count per event time behind the watermark and sums those reports.  The
+this job drops repeats of an event time behind the watermark and sums those reports.  The
 count therefore depends on how the input is cut into micro-batches.
 """
 
@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from tabflow.streaming.runner import RunResult, as_dict, start
 
 
-def watermarked_counts(stream: DataFrame, time_col: str, delay: str = "1 minute") -> DataFrame:
-    """Rows per distinct event time behind a ``delay`` watermark on ``time_col``.
+def watermarked_times(stream: DataFrame, time_col: str, delay: str = "1 minute") -> DataFrame:
+    """One row per distinct event time behind a ``delay`` watermark on ``time_col``.
 
-    Grouping on the event time itself makes the stateful operator test each row's own
-    time against the watermark, and lets it evict every group the watermark passes, so
-    state holds only the last ``delay`` of event time.
+    Rows reach the stateful operator one by one, so each late row is tested and reported
+    itself; an aggregation would first merge late rows of equal times.  State holds only the
+    last ``delay`` of event time.
     """
-    return stream.withWatermark(time_col, delay).groupBy(time_col).agg(F.count(F.lit(1)).alias("rows"))
+    return stream.select(time_col).withWatermark(time_col, delay).dropDuplicates([time_col])
 
 
 def late_rows_report(
@@ -36,7 +36,7 @@ def late_rows_report(
     """
     started = {
         name: start(
-            watermarked_counts(stream, time_col, delay),
+            watermarked_times(stream, time_col, delay),
             f"{out_dir}/{name}/out",
             f"{out_dir}/{name}/checkpoint",
             sink_format="noop",

@@ -3,12 +3,6 @@
 Every ``run_*`` function takes a session and the folder holding the tables, follows the
 input tables as file streams, runs the job with ``availableNow`` into a fresh sink and
 checkpoint under the session's shared checkpoint folder, and returns the landed result.
-
-Streams get no adaptive execution, and a stateful stream fixes its state partition count
-from ``spark.sql.shuffle.partitions`` when it first starts.  These replays therefore
-run in a child session whose shuffle partition count suits the input: about one
-partition per :data:`ROWS_PER_STATE_PARTITION` input rows, never more than the caller's
-setting.  The caller's own session is left unchanged.
 """
 
 from __future__ import annotations
@@ -20,26 +14,6 @@ from tabflow.streaming import jobs
 from tabflow.streaming.runner import run_available
 from tabflow.streaming.sources import table_stream
 
-ROWS_PER_STATE_PARTITION = 1_000_000
-# Session settings a child session takes over from its caller, even if set at run time.
-INHERITED_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")
-
-
-def sized_session(
-    spark: SparkSession, base: str, tables: list[str], rows_per_partition: int = ROWS_PER_STATE_PARTITION
-) -> SparkSession:
-    """A child session with one shuffle partition per ``rows_per_partition`` rows of
-    ``tables``, capped at the caller's setting.  Row counts of Parquet tables come from
-    their footers."""
-    rows = sum(read_table(spark, base, t).count() for t in tables)
-    wanted = max(1, -(-rows // rows_per_partition))
-    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    child = spark.newSession()
-    for key in INHERITED_SETTINGS:
-        child.conf.set(key, spark.conf.get(key))
-    child.conf.set("spark.sql.shuffle.partitions", str(min(current, wanted)))
-    return child
-
 
 def run_stream(spark: SparkSession, query: DataFrame, name: str, mode: str = "append") -> DataFrame:
     """Run ``query`` over the input available now and read back what it wrote."""
@@ -49,20 +23,17 @@ def run_stream(spark: SparkSession, query: DataFrame, name: str, mode: str = "ap
 
 
 def run_stream_word_count(spark: SparkSession, base: str) -> DataFrame:
-    s = sized_session(spark, base, ["text_lines"])
-    lines = table_stream(s, base, "text_lines")
+    lines = table_stream(spark, base, "text_lines")
     return run_stream(spark, jobs.word_count(lines), "stream_word_count", "complete")
 
 
 def run_stream_word_type_count(spark: SparkSession, base: str) -> DataFrame:
-    s = sized_session(spark, base, ["text_lines"])
-    query = jobs.word_type_count(table_stream(s, base, "text_lines"), jobs.word_type_lookup_table(s))
+    query = jobs.word_type_count(table_stream(spark, base, "text_lines"), jobs.word_type_lookup_table(spark))
     return run_stream(spark, query, "stream_word_type_count", "complete")
 
 
 def run_stream_word_type_lookup(spark: SparkSession, base: str) -> DataFrame:
-    s = sized_session(spark, base, ["text_lines"])
-    query = jobs.word_types(table_stream(s, base, "text_lines"), jobs.word_type_lookup_table(s))
+    query = jobs.word_types(table_stream(spark, base, "text_lines"), jobs.word_type_lookup_table(spark))
     return run_stream(spark, query, "stream_word_type_lookup")
 
 
@@ -75,9 +46,8 @@ def run_device_limits_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, base: str, exact: bool = False) -> DataFrame:
-    s = sized_session(spark, base, ["sensor_readings"])
     return jobs.temperature_alerts(
-        table_stream(s, base, "sensor_readings"), read_table(s, base, "device_limits"), exact=exact
+        table_stream(spark, base, "sensor_readings"), read_table(spark, base, "device_limits"), exact=exact
     )
 
 
@@ -95,10 +65,7 @@ def run_stream_alert_counts_by_device(spark: SparkSession, base: str) -> DataFra
 
 
 def _prices_and_news(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    # Join state work per row is heavy, and the unbounded join's output far exceeds its
-    # input, so joins get more partitions per input row than aggregations.
-    s = sized_session(spark, base, ["price_ticks", "news_feed"], ROWS_PER_STATE_PARTITION // 50)
-    return table_stream(s, base, "price_ticks"), table_stream(s, base, "news_feed")
+    return table_stream(spark, base, "price_ticks"), table_stream(spark, base, "news_feed")
 
 
 def run_stream_price_news_join(spark: SparkSession, base: str) -> DataFrame:
@@ -112,7 +79,7 @@ def run_stream_news_price_interval_join(spark: SparkSession, base: str) -> DataF
 
 
 def _prices(spark: SparkSession, base: str) -> DataFrame:
-    return table_stream(sized_session(spark, base, ["price_ticks"]), base, "price_ticks")
+    return table_stream(spark, base, "price_ticks")
 
 
 def run_stream_sliding_price_average(spark: SparkSession, base: str) -> DataFrame:
@@ -134,8 +101,7 @@ def run_distinct_tickers_per_window_approx(spark: SparkSession, base: str) -> Da
 
 
 def run_stream_news_count_by_ticker(spark: SparkSession, base: str) -> DataFrame:
-    s = sized_session(spark, base, ["news_feed"])
-    query = jobs.news_count_by_ticker(table_stream(s, base, "news_feed"))
+    query = jobs.news_count_by_ticker(table_stream(spark, base, "news_feed"))
     return run_stream(spark, query, "stream_news_count_by_ticker", "complete")
 
 
@@ -171,24 +137,24 @@ def _duckdb_whole(c: str) -> str:
 def _duckdb_decimal(c: str) -> str:
     return (
         f"CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.[0-9]+)?$') "
-        f"THEN TRY_CAST(trim({c}) AS DECIMAL(18,3)) END"
+        f"THEN TRY_CAST(trim({c}) AS DECIMAL(38,18)) END"
     )
 
 
 DEVICE_LIMITS_LOAD_SQL = f"SELECT device_id, {_duckdb_whole('max_temp')} AS max_temp FROM device_limits"
 
 
-def _alerts_sql(value) -> str:
+def _alerts_sql(value, returned: str) -> str:
     return f"""
-SELECT r.device_id, r.temperature, r.timestamp, l.max_temp
+SELECT r.device_id, CAST(r.temperature AS {returned}) AS temperature, r.timestamp, CAST(l.max_temp AS {returned}) AS max_temp
 FROM (SELECT device_id, {value('temperature')} AS temperature, timestamp FROM sensor_readings) r
 JOIN (SELECT device_id, {value('max_temp')} AS max_temp FROM device_limits) l ON r.device_id = l.device_id
 WHERE r.temperature > l.max_temp
 """
 
 
-STREAM_TEMPERATURE_ALERTS_SQL = _alerts_sql(_duckdb_whole)
-STREAM_TEMPERATURE_ALERTS_DECIMAL_SQL = _alerts_sql(_duckdb_decimal)
+STREAM_TEMPERATURE_ALERTS_SQL = _alerts_sql(_duckdb_whole, "INTEGER")
+STREAM_TEMPERATURE_ALERTS_DECIMAL_SQL = _alerts_sql(_duckdb_decimal, "DECIMAL(18,3)")
 STREAM_ALERT_COUNTS_BY_DEVICE_SQL = (
     f"SELECT device_id, COUNT(*) AS alerts FROM ({STREAM_TEMPERATURE_ALERTS_SQL}) GROUP BY device_id"
 )

@@ -48,21 +48,15 @@ TOPIC_SCHEMA = T.StructType(
 
 # Microsecond timestamps with offset, for text files that must keep full precision.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-# Marker for NULL in CSV files, so an empty text stays an empty text.
-CSV_NULL = "\\N"
+# Marker for NULL in CSV files, so an empty text stays an empty text: a private-use character that texts do not hold.
+CSV_NULL = "\ue000"
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow the Parquet table ``<base>/<name>.parquet`` as a stream.
-
-    The folder is watched and only files named like the table are read.
-    """
-    path = os.path.join(base, f"{name}.parquet")
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    """Follow the Parquet table ``<base>/<name>.parquet``, one file or a folder of files, as a stream."""
+    schema = spark.read.parquet(os.path.join(base, f"{name}.parquet")).schema
+    # A file stream refuses the path of a single file but takes a pattern that matches it.
+    return parquet_stream(spark, os.path.join(base, f"{name}.parque[t]"), schema, max_files_per_trigger)
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:

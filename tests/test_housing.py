@@ -71,6 +71,11 @@ def test_fit_refuses_too_few_rows_or_collinear_features(spark):
         housing.fit_least_squares(collinear)
 
 
+def test_equal_rows_fall_to_both_sides(spark):
+    rows = spark.range(1000).select(*[F.lit(1.0).alias(c) for c in housing.PREPARED_COLUMNS])
+    assert 130 <= housing.house_train_test_split(rows).where("is_test").count() <= 270
+
+
 def test_split_is_reproducible_and_near_the_fraction(spark, sf001):
     prepared = housing.run_house_features_prepared(spark, sf001)
     a = housing.house_train_test_split(prepared.coalesce(1), seed=3).collect()

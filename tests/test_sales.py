@@ -65,7 +65,7 @@ def test_rank_ties_gaps_and_nulls(spark):
     got = {r.item_id: r.date_wise_rank for r in sales.daily_sales_rank(s).collect()}
     assert got == {4: 1, 1: 2, 2: 2, 3: 4, 6: 1, 5: 2, 7: 1}
     blocked = rank_within(s.select(*sales.SALE_COLUMNS), ["date_of_sale"], "total_amount", "r",
-                          max_group_values=0, block_rows=2)
+                          block_rows=2)
     assert {r.item_id: r.r for r in blocked.collect()} == got
 
 

@@ -57,10 +57,10 @@ def test_catalogue_joins_keep_every_hot_row(spark):
     assert cube_total.total_amount_sum == revenue
 
 
-def test_blocked_ranks_equal_window_ranks(spark):
+def test_ranks_do_not_depend_on_block_size(spark):
     s = skewed_sales(spark).withColumn("total_amount", (F.col("item_qty") * 1000 + F.col("total_amount")).cast("int"))
-    plain = rank_within(s, ["date_of_sale"], "total_amount", "r", max_group_values=None)
-    blocked = rank_within(s, ["date_of_sale"], "total_amount", "r", max_group_values=10, block_rows=97)
+    plain = rank_within(s, ["date_of_sale"], "total_amount", "r")
+    blocked = rank_within(s, ["date_of_sale"], "total_amount", "r", block_rows=97)
     a = sorted(tuple(r) for r in plain.select("date_of_sale", "total_amount", "item_id", "r").collect())
     b = sorted(tuple(r) for r in blocked.select("date_of_sale", "total_amount", "item_id", "r").collect())
     assert a == b and len(a) == N

@@ -5,6 +5,9 @@ tests, including deliberately malformed readings and prices."""
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tabflow.plans import sales
 from tabflow.session import read_table
 from tabflow.streaming import ingest, jobs, lateness, runs
@@ -87,7 +90,7 @@ def test_late_rows_are_counted(spark, tmp_path):
     header = ["ticker", "price", "price_time"]
     os.makedirs(src)
     stream = csv_stream(spark, src, PRICE_SCHEMA)
-    counts = lateness.watermarked_counts(stream, "price_time")
+    counts = lateness.watermarked_times(stream, "price_time")
     dropped = 0
     for i, t in enumerate([ts(12, 0), ts(13, 0), ts(11, 0), ts(12, 59, 30)]):
         drop_csv(src, f"{i}.csv", header, [("K", "1", t)])
@@ -225,11 +228,77 @@ def test_update_mode_changelog_gives_the_same_counts(spark, tmp_path):
     assert full == changed == {"a": 3, "": 2, "b": 2, "c": 1}
 
 
-def test_sized_session_keeps_the_callers_settings(spark, sf001):
-    other = spark.newSession()
-    other.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-    other.conf.set("spark.sql.shuffle.partitions", "3")
-    child = runs.sized_session(other, sf001, ["news_feed"])
-    assert child.conf.get("spark.sql.session.timeZone") == "Asia/Kolkata"
-    assert child.conf.get("spark.sql.shuffle.partitions") == "1"
-    assert other.conf.get("spark.sql.shuffle.partitions") == "3"
+STORED_STREAMS = [
+    "stream_word_count", "stream_word_type_count", "stream_word_type_lookup", "stream_temperature_alerts",
+    "stream_temperature_alerts_decimal", "stream_alert_counts_by_device", "stream_price_news_join",
+    "stream_news_price_interval_join", "stream_sliding_price_average", "stream_sliding_price_average_by_ticker",
+    "stream_tumbling_price_average", "stream_news_count_by_ticker",
+]
+
+
+@pytest.fixture(scope="module")
+def split_tables(spark, tmp_path_factory):
+    """The stream tables of the smallest set, each as one file and as a folder of three files."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = str(tmp_path_factory.mktemp("split"))
+    for name in ("text_lines", "sensor_readings", "device_limits", "price_ticks", "news_feed"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return source, folder
+
+
+@pytest.mark.parametrize("name", STORED_STREAMS)
+def test_streams_give_the_same_rows_from_one_file_and_from_three(spark, split_tables, name):
+    whole, split = (getattr(runs, f"run_{name}")(spark, folder) for folder in split_tables)
+    approx = [F.round(c, 6).alias(c) if t == "double" else c for c, t in whole.dtypes]
+    whole, split = whole.select(*approx), split.select(*approx)
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+
+
+def test_decimal_alerts_compare_exact_values(spark):
+    readings = spark.createDataFrame([("d", "30.0004", None), ("d", "30", None)], "device_id string, temperature string, timestamp timestamp")
+    limits = spark.createDataFrame([("d", "30")], "device_id string, max_temp string")
+    assert jobs.temperature_alerts(readings, limits, exact=True).count() == 1
+
+
+def test_every_late_row_is_counted(spark, tmp_path):
+    """Three late rows with one time are three, across a restart of the stream."""
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    late = []
+    for times in (["2024-03-01 12:00:00"], ["2024-03-01 12:00:30"] + ["2024-03-01 10:00:00"] * 3):
+        spark.createDataFrame([(t,) for t in times], "at string").selectExpr("timestamp(at) AS at").write.mode("append").parquet(source)
+        stream = spark.readStream.schema("at timestamp").parquet(source)
+        late += [r.late_rows_dropped for r in lateness.late_rows_report(spark, {"s": (stream, "at")}, out).collect()]
+    assert late == [0, 3]
+
+
+def test_running_jobs_resume_without_loss_or_repeats(spark, tmp_path):
+    """Each job stops, gets another file, starts again and ends with the result of a single run."""
+    texts = [["a b"], ["b c", "a"]]
+    readings = [[("d", "40", "2024-03-01 10:00:00")], [("d", "41", "2024-03-01 10:01:00"), ("e", "50", "2024-03-01 10:02:00")]]
+    prices = [[("T", "1.5", "2024-03-01 10:00:00")], [("T", "2.5", "2024-03-01 10:01:00")]]
+    news = [[("T", "n1", "2024-03-01 10:00:00")], [("T", "n2", "2024-03-01 10:03:00")]]
+    limits = spark.createDataFrame([("d", "30"), ("e", "30")], "device_id string, max_temp string")
+    columns = {"text": "value string", "readings": "device_id string, temperature string, timestamp string",
+               "prices": "ticker string, price string, price_time string", "news": "ticker string, news string, date_of_news string"}
+
+    def stream(name):
+        return spark.readStream.schema(columns[name]).parquet(str(tmp_path / name))
+
+    built = {
+        "alerts": ("append", lambda: jobs.temperature_alerts(stream("readings"), limits), 3),
+        "alert_counts": ("complete", lambda: jobs.alert_counts_by_device(jobs.temperature_alerts(stream("readings"), limits)), 2),
+        "pairs": ("append", lambda: jobs.price_news_join(stream("prices"), stream("news")), 4),
+        "news_counts": ("complete", lambda: jobs.news_count_by_ticker(stream("news")), 1),
+        "word_types": ("complete", lambda: jobs.word_type_count(stream("text"), jobs.word_type_lookup_table(spark)), None),
+    }
+    for k in range(2):
+        for name, rows in (("text", [(t,) for t in texts[k]]), ("readings", readings[k]), ("prices", prices[k]), ("news", news[k])):
+            spark.createDataFrame(rows, columns[name]).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        for name, (mode, build, _) in built.items():
+            run_available(build(), str(tmp_path / f"{name}-out"), str(tmp_path / f"{name}-state"), mode)
+    for name, (mode, build, n) in built.items():
+        got = spark.read.parquet(str(tmp_path / f"{name}-out"))
+        run_available(build(), str(tmp_path / f"{name}-once"), str(tmp_path / f"{name}-fresh"), mode)
+        once = spark.read.parquet(str(tmp_path / f"{name}-once"))
+        assert got.exceptAll(once).count() == 0 and once.exceptAll(got).count() == 0
+        assert n is None or got.count() == n

@@ -1,8 +1,10 @@
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
-from tabflow.plans import profiles, quotes, warehouse
+from tabflow.plans import profiles, quotes, retail, warehouse
+from tabflow.session import run_dir, shared_dir
 
 TESTING = "date date, state string, total_samples double, negative double, positive double"
 
@@ -98,10 +100,28 @@ def test_profiles_from_catalogue(spark):
     assert got
 
 
-def test_asset_report_blocked_path_matches(spark, sf001):
-    equity = quotes.equity_table(spark, sf001)
-    coins = quotes.coin_quotes_cleaned(quotes.coin_table(spark, sf001))
-    for restart in (True, False):
-        plain = quotes.asset_moving_averages(equity, coins, restart=restart, max_series_rows=None)
-        blocked = quotes.asset_moving_averages(equity, coins, restart=restart, max_series_rows=0)
-        assert plain.exceptAll(blocked).count() == 0 and blocked.exceptAll(plain).count() == 0
+def test_star_join_broadcasts_both_dimensions_whatever_the_input_size(spark):
+    # 200,000 rows are far above the broadcast limit set here; the dimensions stay far below it.
+    testing = spark.range(200_000).selectExpr(
+        "date_add(date'2020-01-01', int(id % 300)) AS date", "concat('s', id % 50) AS state",
+        "double(id) AS total_samples", "double(id) AS negative", "double(id) AS positive")
+    child = spark.newSession()
+    child.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    path = run_dir(spark, "testing")
+    testing.write.parquet(path)
+    facts = warehouse.star_schema(child.read.parquet(path))[2]
+    assert facts.count() == 200_000
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
+
+
+def test_registered_runs_leave_their_outputs(spark, sf001):
+    quotes.run_asset_moving_averages(spark, sf001)
+    facts = warehouse.run_star_fact_testing(spark, sf001)
+    retail.run_monthly_category_profit(spark, sf001)
+    retail.run_retail_orders_cleaned(spark, sf001)
+    out = shared_dir(spark)
+    assert facts.dtypes[:2] == [("StateId", "bigint"), ("DateId", "bigint")]
+    for pattern in ("asset_moving_averages-*/*.csv", "star-*/dimState/*.csv", "star-*/factData/*.csv",
+                    "monthly_category_profit-*/year=*/month=*/*.csv", "retail_orders_cleaned-*/parse_status=rejected/*.parquet"):
+        assert glob.glob(f"{out}/{pattern}"), pattern

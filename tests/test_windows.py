@@ -1,45 +1,12 @@
-"""The blocked moving average equals the one-window-per-series result."""
+"""Moving averages against a plain computation."""
 
-import datetime as dt
+from tabflow.operators.windows import moving_average
 
-import pytest
-from pyspark.sql import functions as F
 
-from tabflow.operators.windows import blocked_moving_average, largest_series, moving_average
-from tabflow.plans import quotes
-
-
-def _key(r):
-    return tuple((x is None, x) for x in r)
-
-
-def test_blocked_equals_plain_on_quotes(spark, sf001):
-    equity = quotes.equity_table(spark, sf001).withColumn("year", F.year("date"))
-    args = ("close", "date", ["symbol", "year"], 20, "avg_20")
-    plain = moving_average(equity, *args, tie_breakers=quotes.EQUITY_TIES, max_series_rows=None)
-    blocked = blocked_moving_average(equity, *args, quotes.EQUITY_TIES, block_rows=37)
-    a = sorted((tuple(r) for r in plain.collect()), key=_key)
-    b = sorted((tuple(r) for r in blocked.select(*plain.columns).collect()), key=_key)
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert x[:-1] == y[:-1] and x[-1] == pytest.approx(y[-1], rel=1e-12)
-
-
-def test_one_huge_series_is_cut_into_blocks(spark):
-    # A made-up series: one symbol, 5000 rows with repeats and nulls, partitioned by a column expression.
-    rows = spark.range(5000).select(
-        F.lit("X").alias("symbol"),
-        F.date_add(F.lit(dt.date(2020, 1, 1)), (F.col("id") % 300).cast("int")).alias("date"),
-        F.when(F.col("id") % 17 == 0, F.lit(None)).otherwise((F.col("id") % 101).cast("double")).alias("close"),
+def test_average_over_the_last_rows_with_nulls_and_ties(spark):
+    rows = spark.createDataFrame(
+        [("a", 1, 1.0), ("a", 2, None), ("a", 2, 5.0), ("a", 3, 9.0), ("b", 1, 4.0)], "symbol string, day int, close double"
     )
-    parts = ["symbol", F.year("date")]
-    assert largest_series(rows, parts) > 4000
-    plain = moving_average(rows, "close", "date", parts, tie_breakers=["close"], max_series_rows=None)
-    adaptive = moving_average(rows, "close", "date", parts, tie_breakers=["close"], max_series_rows=1000,
-                              block_rows=250)
-    assert adaptive.columns == plain.columns
-    a = sorted((tuple(r) for r in plain.collect()), key=_key)
-    b = sorted((tuple(r) for r in adaptive.collect()), key=_key)
-    assert len(a) == len(b) == 5000
-    for x, y in zip(a, b):
-        assert x[:-1] == y[:-1] and (x[-1] == y[-1] or x[-1] == pytest.approx(y[-1], rel=1e-12))
+    got = moving_average(rows, "close", "day", ["symbol"], rows=2, tie_breakers=["close"]).collect()
+    assert sorted((r.symbol, r.day, r.close or 0, r.avg) for r in got) == [
+        ("a", 1, 1.0, 1.0), ("a", 2, 0, 1.0), ("a", 2, 5.0, 5.0), ("a", 3, 9.0, 7.0), ("b", 1, 4.0, 4.0)]
