@@ -14,7 +14,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from tabflow.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Tokens that a task remembers; when there are more, it starts to remember anew.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_000_000
 
 
 def split_text(text: str) -> list[str]:
@@ -76,12 +76,14 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
     """Token ids of ``text`` under the tokenizer file at ``path`` (read on the driver); null counts as empty."""
     shared = spark.sparkContext.broadcast(load_tokenizer(path))
 
-    @F.pandas_udf("array<int>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = ChunkEncoder(Tokenizer.from_str(shared.value))
         for texts in batches:
-            yield pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
+            ids = [encoder.encode(t.as_py() or "") for t in texts]
+            stops = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(stops), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
     return run(text)
 
@@ -90,11 +92,11 @@ def decode(spark: SparkSession, ids: Column, path: str) -> Column:
     """The text that the tokenizer makes of ``ids``, special tokens included."""
     shared = spark.sparkContext.broadcast(load_tokenizer(path))
 
-    @F.pandas_udf("string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(shared.value)
         for rows in batches:
-            yield pd.Series([tokenizer.decode(r.tolist(), skip_special_tokens=False) for r in rows], dtype=object)
+            yield pa.array((tokenizer.decode(r.as_py(), skip_special_tokens=False) for r in rows), pa.string())
 
     return run(ids)
 
