@@ -96,7 +96,7 @@ def decode(spark: SparkSession, ids: Column, path: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(shared.value)
         for rows in batches:
-            yield pa.array((tokenizer.decode(r.as_py(), skip_special_tokens=False) for r in rows), pa.string())
+            yield pa.array((tokenizer.decode(r.values.to_numpy().tolist(), skip_special_tokens=False) for r in rows), pa.string())
 
     return run(ids)
 
