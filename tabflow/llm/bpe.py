@@ -3,7 +3,8 @@
 A rolling hash cuts texts into chunks, so passages that documents share give equal
 chunks, and each task encodes such a chunk once.  A word may run across a cut.  The stretch
 around a cut is therefore widened to white space on both sides, where encodings of the
-parts agree with that of the whole text, and is encoded on its own.
+parts agree with that of the whole text, and is encoded on its own.  Words of a new chunk
+that earlier chunks held keep their tokens too.
 
 Reuse stays within a task: sending chunks between machines costs more than encoding them.
 """
@@ -11,6 +12,7 @@ Reuse stays within a task: sending chunks between machines costs more than encod
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +27,10 @@ from tabflow.llm.words import code_points
 from tabflow.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-#: Tokens that a task remembers; when there are more, it starts to remember anew.
-REMEMBERED = 1_000_000
+#: Bytes that a task remembers; when there are more, it starts to remember anew.
+REMEMBERED = 128 << 20
+#: Bytes of an entry besides its word and tokens, roughly.
+ENTRY = 200
 
 
 def split_text(text: str) -> list[str]:
@@ -44,24 +48,30 @@ def split_text(text: str) -> list[str]:
 
 
 class ChunkEncoder:
-    """Encodes texts and remembers the tokens of chunks by digest."""
+    """Encodes texts and remembers the tokens of chunks by digest, and those of the words in them."""
 
     def __init__(self, tokenizer: Tokenizer, remembered: int = REMEMBERED) -> None:
         self.tokenizer, self.remembered = tokenizer, remembered
-        self.known: dict[bytes, np.ndarray] = {}
-        self.tokens = self.encoded = 0
+        self.chunks: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.held = self.encoded = 0
 
     def encode(self, text: str) -> np.ndarray:
         pieces = split_text(text)
         keys = [xxhash.xxh3_128_digest(p.encode()) for p in pieces]
-        if self.tokens > self.remembered:
-            self.known, self.tokens = {}, 0
-        new = {k: p for k, p in zip(keys, pieces) if k not in self.known}
-        for key, found in zip(new, self.tokenizer.encode_batch_fast(list(new.values()), add_special_tokens=False)):
-            self.known[key] = np.array(found.ids, np.int32)
-            self.tokens += len(found.ids) + 16
+        if self.held > self.remembered:
+            self.chunks, self.words, self.held = {}, {}, 0
+        # No token reaches across a blank, and blanks have none themselves.
+        new = {k: p.replace("\n", " ").split(" ") for k, p in zip(keys, pieces) if k not in self.chunks}
+        fresh = list({w for words in new.values() for w in words if w not in self.words})
+        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+            self.words[word] = array("i", found.ids).tobytes()
+            self.held += ENTRY + 4 * len(word) + len(self.words[word])
+        for key, words in new.items():
+            self.chunks[key] = b"".join(map(self.words.__getitem__, words))
+            self.held += ENTRY + len(self.chunks[key])
         self.encoded += len(new)
-        return np.concatenate([np.zeros(0, np.int32), *[self.known[k] for k in keys]])
+        return np.frombuffer(b"".join(map(self.chunks.__getitem__, keys)), np.int32)
 
 
 def load_tokenizer(path: str) -> str:
