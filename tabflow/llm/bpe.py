@@ -12,6 +12,7 @@ Reuse stays within a task: sending chunks between machines costs more than encod
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -28,17 +29,21 @@ from tabflow.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes that a task remembers; when there are more, it starts to remember anew.
-REMEMBERED = 128 << 20
+REMEMBERED = 64 << 20
 #: Bytes of an entry besides its word and tokens, roughly.
 ENTRY = 200
+#: Which code points are white space; those behind the last entry are not.
+WHITE = np.array([chr(c).isspace() for c in range(0x3002)])
+#: Where a word begins, with the white space before it.
+WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 
 
 def split_text(text: str) -> list[str]:
     """``text`` in pieces that are encoded one by one: chunks, and the words across their cuts."""
     codes = code_points(text)
-    blank = (codes == 32) | (codes == 10)
     # A piece may begin where white space begins: no token reaches across from the word before.
-    begins = np.flatnonzero(blank & ~np.concatenate([[True], blank[:-1]])) if len(codes) else codes
+    begins = np.flatnonzero((codes[1:] == 32) | (codes[1:] == 10)) + 1
+    begins = begins[~WHITE[np.minimum(codes[begins - 1], len(WHITE) - 1)]]
     cuts = np.array(cut_points(codes, 6, 9, 128, 4096)[:-1], np.int64)
     begins = np.concatenate([[0], begins, [len(codes)]])
     before = begins[np.searchsorted(begins, cuts, "right") - 1]
@@ -61,8 +66,7 @@ class ChunkEncoder:
         keys = [xxhash.xxh3_128_digest(p.encode()) for p in pieces]
         if self.held > self.remembered:
             self.chunks, self.words, self.held = {}, {}, 0
-        # No token reaches across a blank, and blanks have none themselves.
-        new = {k: p.replace("\n", " ").split(" ") for k, p in zip(keys, pieces) if k not in self.chunks}
+        new = {k: WORD_START.split(p) for k, p in zip(keys, pieces) if k not in self.chunks}
         fresh = list({w for words in new.values() for w in words if w not in self.words})
         for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
             self.words[word] = array("i", found.ids).tobytes()
@@ -91,9 +95,11 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = ChunkEncoder(Tokenizer.from_str(shared.value))
         for texts in batches:
-            ids = [encoder.encode(t.as_py() or "") for t in texts]
-            stops = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(stops), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+            ids, stops = bytearray(), [0]
+            for text in texts:
+                ids += encoder.encode(text.as_py() or "").tobytes()
+                stops.append(len(ids) // 4)
+            yield pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return run(text)
 

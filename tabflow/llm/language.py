@@ -21,7 +21,7 @@ from tabflow.session import read_table
 BUCKETS = 1 << 14
 ORDERS = 3
 #: Characters handled at once; longer texts go through in pieces.
-PIECE = 1 << 19
+PIECE = 1 << 17
 UNKNOWN = "und"
 
 

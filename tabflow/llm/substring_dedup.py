@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,8 @@ def chunk_digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for text in batch:
             cuts = cut_points(code_points(text), 2, 7, 16, 128) if text else []
             found = [xxhash.xxh3_64_intdigest(text[a:b].encode()) for a, b in zip([0, *cuts], cuts)]
-            digests.append([x - (1 << 64) if x >> 63 else x for x in found])
-            stops.append(cuts)
+            digests.append(np.array(found, np.uint64).view(np.int64))
+            stops.append(np.array(cuts, np.int32))
         yield pd.DataFrame({"digests": digests, "stops": stops})
 
 
