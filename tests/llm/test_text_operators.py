@@ -106,7 +106,7 @@ def test_quality_scores_odd_texts_and_labels(spark):
 def test_chunked_encoding_equals_the_whole_text(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     shared = prose(1, 400)
-    texts = [t or "" for t in ODD] + [f"{prose(2, 90)}\n\n{shared}", f"X, {shared}  <|endoftext|> é don't", "́a ́b" * 300]
+    texts = [t or "" for t in ODD] + [f"{prose(2, 90)}\n\n{shared}", f"X, {shared}  <|endoftext|> é don't", "́a ́b" * 300, "x\t\n y\u3000 z! \x1c?\r\n" * 300]
     encoder = bpe.ChunkEncoder(tokenizer)
     for text in texts:
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
