@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabflow.llm import adaptive_rules, bpe, chat_windows, jaccard_join, language, mixing, nearest, quality, sharding, substring_dedup
+from tabflow.llm.components import connected_components
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -70,6 +71,15 @@ def test_near_duplicates_in_blocks_lose_no_pair(spark, monkeypatch):
     assert {r.n_links for r in out} == {len(texts) - 1}
 
 
+def test_components_of_stars_and_chains(spark):
+    star = [(5, k) for k in (1, 3, 8, 9)]
+    order = np.random.default_rng(2).permutation(np.arange(100, 140)).tolist()
+    links = spark.createDataFrame(star + list(zip(order, order[1:])) + [(50, 50), (60, 61), (61, 60)], "a long, b long")
+    roots = sorted(tuple(r) for r in connected_components(links).select("node", "root").collect())
+    assert roots == [(k, 1) for k in (1, 3, 5, 8, 9)] + [(60, 60), (61, 60)] + [(k, 100) for k in range(100, 140)]
+    assert connected_components(links.limit(0)).count() == 0
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     letters = {"xx": "abcdefg", "yy": "hijklmn"}
     rng = np.random.default_rng(3)
