@@ -144,15 +144,31 @@ def _to_compare(row) -> Iterator[tuple[int, int]]:
         yield row.nodes[i], row.sides[i]
 
 
+def _smallest_reached(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each member the smallest node among itself and all that its links lead to, over any number of steps."""
+    smallest, left = nodes.copy(), np.ones(len(nodes), bool)
+    for i in np.argsort(nodes):
+        found = left & (np.arange(len(nodes)) == i)
+        while found.any():
+            smallest[found] = nodes[i]
+            left &= ~found
+            found = left & linked[found].any(axis=0)
+    return smallest
+
+
 def _count_links(row) -> Iterator[tuple[int, int, int]]:
-    """(node, links, smallest linked node) for the members of a bucket that have links."""
+    """(node, links, smallest node of its connected part) for the members of a bucket that have links.
+
+    One row a member keeps every part connected, however many links it has.
+    """
     order, first, pairs = _new_pairs(row)
     nodes, weights = np.array(row.nodes)[order], np.array(row.weights)[order]
     linked = np.zeros((len(order), len(order)), bool)
     linked[:first] = pairs & compare([np.frombuffer(row.sets[i], np.uint32) for i in order], first)
     linked |= linked.T
+    smallest = _smallest_reached(nodes, linked)
     for i in np.flatnonzero(linked.any(axis=1)):
-        yield nodes[i], weights[linked[i]].sum(), nodes[linked[i]].min()
+        yield nodes[i], weights[linked[i]].sum(), smallest[i]
 
 
 def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:

@@ -71,6 +71,15 @@ def test_near_duplicates_in_blocks_lose_no_pair(spark, monkeypatch):
     assert {r.n_links for r in out} == {len(texts) - 1}
 
 
+def test_a_chain_of_edited_copies_is_one_class(spark):
+    # Each text shares 0.83 of its windows with the next one, and too few with those further on.
+    words = prose(1, 1200).split()
+    texts = [" ".join(words[k : k + 200]) for k in range(0, 1000, 18)]
+    out = {r.doc_id: r for r in jaccard_join.near_duplicates(rows(spark, texts)).collect()}
+    assert [out[i].n_links for i in range(len(texts))] == [1] + [2] * (len(texts) - 2) + [1]
+    assert len({r.class_node for r in out.values()}) == 1
+
+
 def test_components_of_stars_and_chains(spark):
     star = [(5, k) for k in (1, 3, 8, 9)]
     order = np.random.default_rng(2).permutation(np.arange(100, 140)).tolist()
