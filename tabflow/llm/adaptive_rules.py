@@ -24,7 +24,7 @@ MAX_REPEAT_PERCENT = 20
 MEAN_WORDS = 50
 
 #: Measure -> the least spread it is taken to have, so that near-constant groups keep ordinary documents.
-MEASURES = {"symbol_share": 0.02, "dup_line_share": 0.15, "word_length": 0.5}
+MEASURES = {"symbol_share": 0.02, "dup_line_share": 0.1, "word_length": 0.5}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -51,7 +51,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and ``base_failed``.
+    """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines``, ``n_repeat_words`` and ``base_failed``.
 
     A null or empty text has no words, so it fails the base rule.  Columns of these names
     that ``docs`` already has are replaced.
@@ -64,11 +64,12 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+            F.size(lines).cast("long").alias("n_lines"),
             _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
         ),
     )
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
     held = docs.withColumn("_measures", measures)
     held = held.withColumns({name: F.col("_measures")[name] for name in names}).drop("_measures")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -78,7 +79,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 def _shares() -> dict[str, Column]:
     return {
         "symbol_share": F.col("n_symbols") / F.col("word_chars"),
-        "dup_line_share": F.col("n_dup_lines") / F.col("n_words"),
+        "dup_line_share": F.col("n_dup_lines") / F.col("n_lines"),
         "word_length": F.when(F.col("n_words") >= MEAN_WORDS, F.col("word_chars") / F.col("n_words")),
     }
 

@@ -197,6 +197,14 @@ def test_chat_windows_read_back_to_their_turns(spark):
     assert told[2].n_turns == 3 and told[2].turns_sha256 == hashlib.sha256(b"a\nb\\n\nx\nuser\n\nuser\n\n").hexdigest()
 
 
+def test_rules_reject_short_lines_that_repeat_between_others(spark):
+    texts = [prose(i, 40) for i in range(60)] + ["\n".join(f"{prose(100 + i, 6)}\nRead more" for i in range(20))]
+    measured = adaptive_rules.measure(rows(spark, texts))
+    out = {r.doc_id: r for r in adaptive_rules.judge(measured, adaptive_rules.limits(measured)).collect()}
+    assert out[60].n_lines == 40 and out[60].n_dup_lines == 19
+    assert not out[60].base_failed and not out[60].kept and all(out[i].kept for i in range(60))
+
+
 def test_rules_measure_and_adapt(spark, empty):
     texts = [prose(i, 40) for i in range(60)] + [prose(1, 60).replace(" ", " # "), "one two three four five six " * 5, *ODD]
     measured = adaptive_rules.measure(rows(spark, texts))
