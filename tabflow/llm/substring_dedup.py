@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.chunks import cut_points
-from tabflow.llm.words import code_points
+from tabflow.llm.words import code_points, word_hashes
 from tabflow.session import read_table, run_dir
 
-#: Repeated characters in a row that are removed; fifty words less the chunks cut by their ends come to more.
+#: Repeated characters or words in a row that are removed.  Either is fifty words less the chunks cut by their
+#: ends: words where they are short, characters where they are long or not parted by blanks.
 LEAST_RUN = 160
+LEAST_WORDS = 24
 
 
 def chunk_digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -37,9 +39,9 @@ def chunk_digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 def cut_out(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
     """Texts without the runs of repeated chunks, and how many characters went."""
-    for texts, starts, stops, least in batches:
+    for texts, starts, stops, least, least_words in batches:
         kept, removed = [], []
-        for text, begins, ends, shortest in zip(texts, starts, stops, least):
+        for text, begins, ends, shortest, fewest in zip(texts, starts, stops, least, least_words):
             if begins is None or text is None:
                 kept.append(text)
                 removed.append(0)
@@ -50,14 +52,14 @@ def cut_out(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
                     runs[-1][1] = b
                 else:
                     runs.append([a, b])
-            runs = [r for r in runs if r[1] - r[0] >= shortest]
+            runs = [r for r in runs if r[1] - r[0] >= shortest or len(word_hashes(code_points(text[r[0] : r[1]]))) >= fewest]
             edges = [0, *[x for r in runs for x in r], len(text)]
             kept.append("".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             removed.append(len(text) - len(kept[-1]))
         yield pd.DataFrame({"text": kept, "removed_chars": removed})
 
 
-def remove_repeats(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
+def remove_repeats(docs: DataFrame, least_run: int = LEAST_RUN, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_chars``.
 
     Every passage keeps one occurrence.  Rows equal in ``doc_id`` and text are one document
@@ -80,7 +82,7 @@ def remove_repeats(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
     spans = again.groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
     cut = F.pandas_udf(cut_out, "text string, removed_chars long")
-    joined = keyed.join(spans, "_key", "left").withColumn("_cut", cut("text", "spans.start", "spans.stop", F.lit(least_run)))
+    joined = keyed.join(spans, "_key", "left").withColumn("_cut", cut("text", "spans.start", "spans.stop", F.lit(least_run), F.lit(least_words)))
     return joined.select(*[F.col("_cut.text").alias(c) if c == "text" else F.col(c) for c in columns], "_cut.removed_chars")
 
 

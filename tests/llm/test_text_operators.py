@@ -44,6 +44,13 @@ def test_repeated_passages_keep_one_occurrence(spark):
     assert out[6].text is None and out[7].text == ""
 
 
+def test_repeated_passages_of_short_words_go_too(spark):
+    short = lambda seed, n: " ".join(w[:3] for w in prose(seed, n).split())
+    texts = [f"{short(1000 + i, 30)} {short(i // 2, 52)} {short(2000 + i, 30)}" for i in range(80)]
+    out = substring_dedup.remove_repeats(rows(spark, texts)).filter("removed_chars > 0")
+    assert out.count() >= 36
+
+
 def test_repeats_of_an_empty_table(spark, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
