@@ -144,6 +144,44 @@ def fit_with_mllib(train: DataFrame, features: list[str] = FEATURES, label: str
     return model
 
 
+# ---------------------------------------------------------------- estimates from a stored model
+
+
+def store_fit(spark: SparkSession, fit: dict[str, float], path: str) -> None:
+    """Add ``fit`` to the models at ``path``; the newest one replaces those before it for every reader."""
+    version = F.unix_micros(F.current_timestamp()).alias("version")
+    coefficients_frame(spark, fit).select("*", version).coalesce(1).write.mode("append").parquet(path)
+
+
+def load_fit(spark: SparkSession, path: str) -> dict[str, float]:
+    """The newest model stored at ``path``."""
+    newest = spark.read.parquet(path).groupBy("term").agg(F.max_by("coefficient", "version").alias("coefficient"))
+    return {r["term"]: r["coefficient"] for r in newest.collect()}
+
+
+def typed_listings(listings: DataFrame) -> DataFrame:
+    """``suburb``, ``address``, the label and the features as numbers; NaN and texts that are no number are null."""
+    names = dict(zip(FEATURES, FEATURES)) | {"price": LABEL}
+    numbers = {new: F.col(old).try_cast("double") for old, new in names.items()}
+    return listings.select("suburb", "address", *[F.when(~F.isnan(v), v).alias(k) for k, v in numbers.items()])
+
+
+def house_price_estimates(spark: SparkSession, listings: DataFrame, path: str) -> DataFrame:
+    """Fit on all priced listings, store the model at ``path``, and estimate with the stored one.
+
+    One row per listing without a price.  The estimate is null if a feature is missing.
+    Fewer than eight training rows or collinear features raise ``ValueError``.
+    """
+    rows = typed_listings(listings)
+    store_fit(spark, fit_least_squares(rows.na.drop(subset=[*FEATURES, LABEL])), path)
+    estimated = predict(rows.where(F.col(LABEL).isNull()), load_fit(spark, path))
+    return estimated.select("suburb", "address", F.col("prediction").alias("estimated_price"))
+
+
+def run_house_price_estimates(spark: SparkSession, base: str) -> DataFrame:
+    return house_price_estimates(spark, listings_table(spark, base), run_dir(spark, "house_price_model"))
+
+
 def run_house_features_prepared(spark: SparkSession, base: str) -> DataFrame:
     return house_features_prepared(listings_table(spark, base))
 

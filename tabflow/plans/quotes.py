@@ -11,7 +11,7 @@ bounded by the calendar rather than by the table: the tables grow by symbols.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.cleaning import parse_date_padded, plain_decimal_text, strip_chars
@@ -105,6 +105,58 @@ SELECT symbol, date, CAST(year(date) AS INTEGER) AS year, price,
 FROM ({_DUCKDB_COINS}) WHERE date IS NOT NULL
 """
 
+# ---------------------------------------------------------------- signals
+
+
+def daily_values(equity: DataFrame, coins_clean: DataFrame) -> DataFrame:
+    """One value per market, symbol and date: the equity's close or the coin's price, the largest if there are several."""
+    values = equity.select(F.lit("equity").alias("market"), "symbol", "date", F.col("close").alias("value")).unionByName(
+        coins_clean.select(F.lit("coin").alias("market"), "symbol", "date", F.col("price").alias("value"))
+    )
+    known = values.where(F.col("date").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
+    return known.groupBy("market", "symbol", "date").agg(F.max("value").alias("value"))
+
+
+def moving_average_signals(values: DataFrame, rows: int = 20, tolerance: float = 1e-9) -> DataFrame:
+    """The days on which a value crosses its moving average, with ``signal`` 'up' or 'down'.
+
+    Averages restart each calendar year.  A day is compared with the last day of that year
+    that was clearly above or below its average, so days equal to the average in between
+    neither hide a crossing nor make one.
+    """
+    series = ["market", "symbol", F.year("date")]
+    averaged = moving_average(values, "value", "date", series, rows, "avg_20")
+    gap = F.col("value") - F.col("avg_20")
+    side = F.when(F.abs(gap) <= tolerance * F.abs("avg_20"), None).when(gap > 0, "up").otherwise("down")
+    earlier = Window.partitionBy(*series).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    sided = averaged.withColumn("signal", side)
+    known = sided.withColumn("last_side", F.last("signal", ignorenulls=True).over(earlier))
+    return known.where(F.col("signal") != F.col("last_side")).drop("last_side")
+
+
+def run_moving_average_signals(spark: SparkSession, base: str) -> DataFrame:
+    return moving_average_signals(daily_values(equity_table(spark, base), coin_quotes_cleaned(coin_table(spark, base))))
+
+
+_DUCKDB_VALUES = f"""
+SELECT market, symbol, date, MAX(value) AS value FROM (
+  SELECT 'equity' AS market, symbol, date, close AS value FROM equity_quotes
+  UNION ALL SELECT 'coin', symbol, date, price FROM ({_DUCKDB_COINS}))
+WHERE date IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+GROUP BY ALL
+"""
+
+MOVING_AVERAGE_SIGNALS_SQL = f"""
+WITH averaged AS (
+  SELECT *, AVG(value) OVER (PARTITION BY market, symbol, year(date) ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS avg_20
+  FROM ({_DUCKDB_VALUES})),
+sided AS (
+  SELECT *, CASE WHEN abs(value - avg_20) <= 1e-9 * abs(avg_20) THEN NULL WHEN value > avg_20 THEN 'up' ELSE 'down' END AS signal
+  FROM averaged),
+known AS (SELECT *, LAG(signal) OVER (PARTITION BY market, symbol, year(date) ORDER BY date) AS last_side FROM sided WHERE signal IS NOT NULL)
+SELECT market, symbol, date, value, avg_20, signal FROM known WHERE signal <> last_side
+"""
+
 # ---------------------------------------------------------------- three-asset report
 
 # The report's assets: output prefix, source ("equity" or "coin"), symbol, value column.

@@ -7,11 +7,12 @@ does not parse becomes NULL and, in the cleaned table, is set aside as a reject.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.cleaning import money_amount, parse_date_unpadded
 from tabflow.session import checkpointed, read_table, run_dir
+from tabflow.sources.files import EXACT_TEXT, write_csv
 
 REPORT_KEYS = ["year", "month", "category", "sub_category"]
 
@@ -137,13 +138,29 @@ def write_monthly_category_profit(report: DataFrame, path: str) -> None:
     Every run replaces the whole output folder, including partitions the new report no
     longer has (static overwrite, set on this write only).
     """
-    (
-        report.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("header", False)
-        .partitionBy("year", "month")
-        .csv(path)
+    write_csv(report, path, header=False, partition_by=["year", "month"], **EXACT_TEXT)
+
+
+def read_monthly_category_profit(spark: SparkSession, path: str) -> DataFrame:
+    """The report as :func:`write_monthly_category_profit` stored it."""
+    stored = "category string, sub_category string, total_quantity_sold bigint, total_profit double, year int, month int"
+    return spark.read.schema(stored).options(multiLine=True, **EXACT_TEXT).csv(path)
+
+
+def yearly_category_profit(monthly: DataFrame) -> DataFrame:
+    """Quantity and profit per year and category, with the change on the calendar year before.
+
+    ``profit_change`` is null if the category has no row for the year before.  Each window
+    holds one category's years.
+    """
+    dated = monthly.where(F.col("year").isNotNull())
+    yearly = dated.groupBy("year", "category").agg(
+        F.sum("total_quantity_sold").alias("quantity"),
+        F.sum(F.col("total_profit").cast("decimal(28,2)")).cast("decimal(28,2)").alias("profit"),
     )
+    year_before = Window.partitionBy("category").orderBy("year").rangeBetween(-1, -1)
+    change = F.col("profit") - F.first("profit").over(year_before)
+    return yearly.withColumn("profit_change", change.cast("decimal(28,2)"))
 
 
 def _written_profit(spark: SparkSession, base: str, floats: bool) -> DataFrame:
@@ -153,6 +170,13 @@ def _written_profit(spark: SparkSession, base: str, floats: bool) -> DataFrame:
     return report
 
 
+def run_yearly_category_profit(spark: SparkSession, base: str) -> DataFrame:
+    """The yearly report from a monthly report stored for this run."""
+    path = run_dir(spark, "monthly_category_profit")
+    write_monthly_category_profit(monthly_category_profit(orders_table(spark, base)), path)
+    return yearly_category_profit(read_monthly_category_profit(spark, path))
+
+
 def run_monthly_category_profit(spark: SparkSession, base: str) -> DataFrame:
     return _written_profit(spark, base, floats=False)
 
@@ -174,3 +198,12 @@ ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST
 MONTHLY_CATEGORY_PROFIT_FLOAT_SQL = MONTHLY_CATEGORY_PROFIT_SQL.replace(
     "ROUND(SUM(profit_amount), 2)", "SUM(CAST(CAST(profit_amount AS FLOAT) AS DOUBLE))"
 )
+
+YEARLY_CATEGORY_PROFIT_SQL = f"""
+WITH yearly AS (
+  SELECT year, category, CAST(SUM(total_quantity_sold) AS BIGINT) AS quantity,
+         CAST(SUM(CAST(total_profit AS DECIMAL(28,2))) AS DECIMAL(28,2)) AS profit
+  FROM ({MONTHLY_CATEGORY_PROFIT_SQL}) WHERE year IS NOT NULL GROUP BY ALL)
+SELECT y.*, CAST(y.profit - b.profit AS DECIMAL(28,2)) AS profit_change
+FROM yearly y LEFT JOIN yearly b ON b.year = y.year - 1 AND b.category IS NOT DISTINCT FROM y.category
+"""

@@ -24,7 +24,7 @@ from tabflow.operators.joins import (
 )
 from tabflow.operators.numbering import global_row_number
 from tabflow.operators.ranking import rank_within, top_k
-from tabflow.session import read_table, run_dir, table_path
+from tabflow.session import checkpointed, read_table, run_dir, table_path
 
 FIRST_EXPORT = "sales_1.csv"
 SECOND_EXPORT = "sales_2.csv"
@@ -480,6 +480,54 @@ SELECT * FROM (
 ) WHERE position <= 10
 """
 
+# ---------------------------------------------------------------- overlapping exports
+
+
+def reconciled_sales(sales: DataFrame) -> DataFrame:
+    """Each distinct sale line with ``times``: how often the export that holds it most often has it.
+
+    The exports overlap, so a line that both hold is one sale, while a line that one export
+    repeats was sold that many times.  Exporting a whole file again changes nothing.
+    """
+    per_export = sales.groupBy(*SALE_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("times"))
+    return per_export.groupBy(*SALE_COLUMNS).agg(F.max("times").alias("times"))
+
+
+def settled_types(catalogue: DataFrame) -> DataFrame:
+    """One ``product_type`` per item: lower case, without surrounding blanks, the first in code-point order."""
+    told = F.lower(F.trim("product_type"))
+    return catalogue.groupBy("item_id").agg(F.min(F.when(told != "", told)).alias("product_type"))
+
+
+def reconciled_revenue_by_type(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Sale lines and amount paid per product type over both exports, lines exported twice counted once.
+
+    Items without a type or missing from the catalogue count under null.  Lines are summed
+    per item before the catalogue join, so a busy item is one row there.
+    """
+    per_item = reconciled_sales(sales).groupBy("item_id").agg(
+        F.sum("times").alias("lines"), F.sum(F.col("total_amount").cast("bigint") * F.col("times")).alias("revenue")
+    )
+    typed = per_item.join(settled_types(catalogue), "item_id", "left")
+    return typed.groupBy("product_type").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+
+
+def run_reconciled_revenue_by_type(spark: SparkSession, base: str) -> DataFrame:
+    return reconciled_revenue_by_type(sales_table(spark, base), catalogue_table(spark, base))
+
+
+RECONCILED_REVENUE_BY_TYPE_SQL = """
+WITH per_export AS (
+  SELECT item_id, item_qty, unit_price, total_amount, date_of_sale, COUNT(*) AS times FROM sale_records
+  GROUP BY item_id, item_qty, unit_price, total_amount, date_of_sale, source_file),
+lines AS (SELECT * EXCLUDE (times), MAX(times) AS times FROM per_export GROUP BY ALL),
+types AS (
+  SELECT item_id, MIN(NULLIF(lower(trim(product_type, ' ')), '')) AS product_type FROM product_meta GROUP BY 1)
+SELECT t.product_type, CAST(SUM(times) AS BIGINT) AS lines, CAST(SUM(total_amount * times) AS BIGINT) AS revenue
+FROM lines l LEFT JOIN types t ON l.item_id = t.item_id
+GROUP BY 1
+"""
+
 # ---------------------------------------------------------------- cube
 
 
@@ -532,8 +580,8 @@ def _cube(rows: DataFrame, item_id_sum, item_qty_sum, unit_price_sum, total_amou
 
 def sales_cube_from_tables(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     """:func:`sales_cube` of the enriched sales, with sales summed per (item, day) before
-    the catalogue join, so the join and the cube's Expand see distinct item-days rather
-    than sale lines.  Sums of sums equal the sums, NULL handling included."""
+    the catalogue join and per (name, day) after it, so the join sees item-days and the
+    cube's Expand name-days rather than sale lines.  Sums of sums equal the sums, NULL handling included."""
     per_item_day = sales.groupBy("item_id", "date_of_sale").agg(
         F.sum(F.col("item_id").cast("decimal(38,0)")).alias("s_id"),
         F.sum("item_qty").alias("s_qty"),
@@ -541,7 +589,10 @@ def sales_cube_from_tables(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("s_amount"),
     )
     named = per_item_day.join(catalogue.select("item_id", "product_name"), "item_id", "inner")
-    return _cube(named, F.sum("s_id"), F.sum("s_qty"), F.sum("s_price"), F.sum("s_amount"))
+    sums = [F.sum(c).alias(c) for c in ("s_id", "s_qty", "s_price", "s_amount")]
+    # Both parts of the cube start from these sums, so the join runs once.
+    daily = checkpointed(named.groupBy("product_name", "date_of_sale").agg(*sums))
+    return _cube(daily, F.sum("s_id"), F.sum("s_qty"), F.sum("s_price"), F.sum("s_amount"))
 
 
 def run_sales_cube(spark: SparkSession, base: str) -> DataFrame:

@@ -12,9 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.functions.cleaning import safe_ratio
 from tabflow.operators.numbering import dense_ids
 from tabflow.session import read_table, run_dir, stored
-from tabflow.sources.files import read_csv, write_csv
+from tabflow.sources.files import EXACT_TEXT, read_csv, write_csv
+
+
+# Folder and columns of each stored table of the star schema.
+STAR_SCHEMAS = {
+    "dimDate": "Date date, DateId bigint",
+    "dimState": "State string, StateId bigint",
+    "factData": "StateId bigint, DateId bigint, TotalSamples double, Positive double, Negative double",
+}
 
 
 def testing_table(spark: SparkSession, base: str) -> DataFrame:
@@ -62,30 +71,57 @@ def star_schema(testing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def write_star_schema(testing: DataFrame, out: str) -> None:
     """Write ``dimDate``, ``dimState`` and ``factData`` as headed CSV folders under ``out``."""
-    for name, df in zip(("dimDate", "dimState", "factData"), star_schema(testing)):
-        write_csv(df, f"{out}/{name}")
+    for name, df in zip(STAR_SCHEMAS, star_schema(testing)):
+        write_csv(df, f"{out}/{name}", **EXACT_TEXT)
+
+
+def read_star_schema(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(dim_date, dim_state, facts)`` as :func:`write_star_schema` stored them."""
+    dates, states, facts = (
+        read_csv(spark, f"{out}/{name}", schema, multiLine=name == "dimState", **EXACT_TEXT) for name, schema in STAR_SCHEMAS.items()
+    )
+    return dates, states, facts
+
+
+def state_testing_report(dates: DataFrame, states: DataFrame, facts: DataFrame) -> DataFrame:
+    """Samples tested, positive samples and their share per state and calendar month.
+
+    The counts are running totals, so a month's figure is its largest one.  Facts are
+    reduced per state and date before they meet the dimensions.
+    """
+    counted = [F.max(F.when(~F.isnan(c), F.col(c))).alias(c) for c in ("TotalSamples", "Positive")]
+    daily = facts.groupBy("StateId", "DateId").agg(*counted)
+    named = daily.join(dates, "DateId").join(states.where(F.col("State").isNotNull()), "StateId")
+    monthly = named.groupBy(F.col("State").alias("state"), F.year("Date").alias("year"), F.month("Date").alias("month")).agg(
+        F.max("TotalSamples").alias("total_samples"), F.max("Positive").alias("positive")
+    )
+    return monthly.withColumn("positive_share", safe_ratio("positive", "total_samples"))
 
 
 def run_star_dim_date(spark: SparkSession, base: str) -> DataFrame:
     dates = stored(dim_date(testing_table(spark, base)), "dim_date")
-    write_csv(dates, f"{run_dir(spark, 'star')}/dimDate")
+    write_csv(dates, f"{run_dir(spark, 'star')}/dimDate", **EXACT_TEXT)
     return dates
 
 
 def run_star_dim_state(spark: SparkSession, base: str) -> DataFrame:
     states = stored(dim_state(testing_table(spark, base)), "dim_state")
-    write_csv(states, f"{run_dir(spark, 'star')}/dimState")
+    write_csv(states, f"{run_dir(spark, 'star')}/dimState", **EXACT_TEXT)
     return states
 
 
-FACT_SCHEMA = "StateId bigint, DateId bigint, TotalSamples double, Positive double, Negative double"
-
-
 def run_star_fact_testing(spark: SparkSession, base: str) -> DataFrame:
     """The facts, as read back from the star schema's CSV folders."""
     out = run_dir(spark, "star")
     write_star_schema(testing_table(spark, base), out)
-    return read_csv(spark, f"{out}/factData", FACT_SCHEMA)
+    return read_star_schema(spark, out)[2]
+
+
+def run_state_testing_report(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly report from a star schema stored for this run."""
+    out = run_dir(spark, "star")
+    write_star_schema(testing_table(spark, base), out)
+    return state_testing_report(*read_star_schema(spark, out))
 
 
 STAR_DIM_DATE_SQL = """
@@ -105,3 +141,12 @@ FROM state_testing t
 JOIN ({STAR_DIM_STATE_SQL}) s ON t.state = s."State"
 JOIN ({STAR_DIM_DATE_SQL}) d ON t.date = d."Date"
 """
+
+STATE_TESTING_REPORT_SQL = """
+WITH monthly AS (
+  SELECT state, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+         MAX(CASE WHEN NOT isnan(total_samples) THEN total_samples END) AS total_samples,
+         MAX(CASE WHEN NOT isnan(positive) THEN positive END) AS positive
+  FROM state_testing WHERE state IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN total_samples <> 0 THEN positive / total_samples END AS positive_share FROM monthly
+"""

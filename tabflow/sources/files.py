@@ -9,6 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Options under which CSV gives back the texts it was written from: blanks, quotes and backslashes stay, and null
+#: (a private-use character that texts do not hold) and the empty text stay apart.
+EXACT_TEXT = {
+    "nullValue": "\ue000",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, **options) -> DataFrame:
     """Headed CSV; types inferred when no ``schema`` is given (one extra pass)."""
@@ -39,9 +48,9 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, partition_by: list[str] | None = None) -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, partition_by: list[str] | None = None, **options) -> None:
     """Write CSV, replacing what ``path`` held; with ``partition_by``, as key=value folders."""
-    writer = df.write.mode("overwrite").option("header", header)
+    writer = df.write.mode("overwrite").option("header", header).options(**options)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.csv(path)

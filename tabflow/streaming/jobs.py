@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.cleaning import decimal_value, number_value, split_words, whole_value
+from tabflow.session import checkpointed
 
 # The static word-type lookup: words of type 'group_a', then words of type 'group_b'.
 WORD_TYPES = [
@@ -43,6 +44,17 @@ def word_count(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return tokens(lines, text_col).groupBy("word").count()
 
 
+def word_pair_count(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """Running count of each pair of words that follow each other in a line.
+
+    Words are the non-empty pieces between spaces; a line with fewer than two has no pair.
+    """
+    words = F.filter(split_words(text_col), lambda w: w != "").alias("words")
+    following = F.transform(F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda w, i: F.struct(F.get("words", i).alias("first_word"), w.alias("second_word")))
+    pairs = lines.select(words).select(F.explode(following).alias("pair"))
+    return pairs.groupBy("pair.first_word", "pair.second_word").count()
+
+
 def word_types(lines: DataFrame, lookup: DataFrame, text_col: str = "value") -> DataFrame:
     """Each token with the type of every lookup row of the same word; NULL type when none.
 
@@ -79,20 +91,22 @@ def device_limits(limits: DataFrame, exact: bool = False) -> DataFrame:
     return limits.select("device_id", value.alias("max_temp"))
 
 
-def temperature_alerts(readings: DataFrame, limits: DataFrame, exact: bool = False) -> DataFrame:
+def temperature_alerts(readings: DataFrame, limits: DataFrame, exact: bool = False, busy: DataFrame | None = None) -> DataFrame:
     """Readings whose temperature is strictly above a limit of the same device.
 
     By default both sides are whole degrees (text truncated toward zero, so 30.9 does
     not exceed 30); with ``exact`` they are compared as exact
     decimals and returned as decimal(18,3).  Each reading pairs with every
     limit row of its device; readings of devices without a limit never alert.  The join
-    to the static limit table is stateless.
+    to the static limit table is stateless.  ``busy`` names devices to split over several
+    tasks (see :func:`busy_keys`), for limit tables too large to broadcast.
     """
     value = decimal_value("temperature", *COMPARED) if exact else whole_value("temperature")
     typed = readings.select("device_id", value.alias("temperature"), "timestamp")
     lim = device_limits(limits, exact).where(F.col("max_temp").isNotNull())
-    joined = typed.where(F.col("temperature").isNotNull()).join(lim, "device_id", "inner")
-    told = "decimal(18,3)" if exact else "int"
+    typed, lim, extra = _spread_hot_keys(typed.where(F.col("temperature").isNotNull()), lim, "device_id", 1, busy)
+    joined = typed.join(lim, ["device_id"] + extra, "inner")
+    told = "decimal(18,3)" if exact else "bigint"
     return joined.where(F.col("temperature") > F.col("max_temp")).select(
         "device_id", F.col("temperature").cast(told).alias("temperature"), "timestamp", F.col("max_temp").cast(told).alias("max_temp")
     )
@@ -111,48 +125,71 @@ def price_value(c: str = "price") -> Column:
     return number_value(c)
 
 
-def _spread_hot_keys(prices: DataFrame, news: DataFrame, salts: int) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Salt a ticker join so one hot ticker's state and work spread over ``salts`` partitions.
+def busy_keys(rows: DataFrame, key: str, parts: int = 64) -> DataFrame:
+    """The keys that hold more than ``1 / parts`` of ``rows``, with ``splits``: their share in such parts, rounded up.
 
-    Each price row takes one salt from a hash of its values; each news row is repeated
-    once per salt.  A (price, news) pair of the same ticker then meets under exactly one
-    salt, so the output is unchanged, while the price side of a hot ticker (the large
-    side) is split ``salts`` ways.  Adaptive skew handling does not apply to stream joins.
+    There are fewer than ``parts`` of them, however large the table is.
     """
-    if salts <= 1:
-        return prices, news, []
-    salt = "__tabflow_salt"
-    p = prices.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in prices.columns]), F.lit(salts)))
-    n = news.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    return p, n, [salt]
-
-
-def price_news_join(prices: DataFrame, news: DataFrame, salts: int = 8) -> DataFrame:
+    counts = checkpointed(rows.where(F.col(key).isNotNull()).groupBy(key).count())
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    splits = F.ceil(F.col("count") * parts / total).cast("long").alias("splits")
+    return counts.select(key, splits).where("splits > 1")
+
+
+def _spread_hot_keys(
+    many: DataFrame, few: DataFrame, key: str, salts: int, busy: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Salt a join on ``key`` so that one hot key's state and work spread over several partitions.
+
+    Each row of ``many`` takes one salt from a hash of its values; each row of ``few`` is
+    repeated once per salt.  A pair with the same key then meets under exactly one salt, so
+    the output is unchanged.  With ``busy`` only the keys in it are split, each by its own
+    number of splits; otherwise every key is split ``salts`` ways.  Adaptive skew handling
+    does not apply to streams.
+    """
+    if salts <= 1 and busy is None:
+        return many, few, []
+    salt, splits = "__tabflow_salt", F.lit(salts).cast("long")
+    columns = many.columns
+    if busy is not None:
+        held = F.broadcast(busy.select(key, F.col("splits").alias("__tabflow_splits")))
+        many, few = many.join(held, key, "left"), few.join(held, key, "left")
+        splits = F.coalesce("__tabflow_splits", F.lit(1).cast("long"))
+    many = many.withColumn(salt, F.pmod(F.xxhash64(*columns), splits)).drop("__tabflow_splits")
+    few = few.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), splits - 1))).drop("__tabflow_splits")
+    return many, few, [salt]
+
+
+def price_news_join(prices: DataFrame, news: DataFrame, salts: int = 8, busy: DataFrame | None = None) -> DataFrame:
     """Every price paired with every news item of exactly the same ticker, no time bound.
 
     Both sides are kept in state for ever, so this suits bounded replays; use
-    :func:`news_price_interval_join` for a feed that runs indefinitely.  ``salts``
-    spreads a hot ticker (see :func:`_spread_hot_keys`).
+    :func:`news_price_interval_join` for a feed that runs indefinitely.  Hot tickers are
+    spread: all tickers ``salts`` ways, or those in ``busy`` (see :func:`busy_keys`) by their share.
     """
-    p, n, extra = _spread_hot_keys(prices, news, salts)
+    p, n, extra = _spread_hot_keys(prices, news, "ticker", salts, busy)
     return p.join(n, ["ticker"] + extra, "inner").select(
         "ticker", "price", "price_time", "news", "date_of_news"
     )
 
 
 def news_price_interval_join(
-    prices: DataFrame, news: DataFrame, within: str = "1 hour", delay: str = "1 minute", salts: int = 8
+    prices: DataFrame,
+    news: DataFrame,
+    within: str = "1 hour",
+    delay: str = "1 minute",
+    salts: int = 8,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Each news item with the same ticker's prices from its time to ``within`` after it.
 
     Both inputs get a ``delay`` watermark, and the time bound lets Spark drop state the
     watermark has passed.  The query's watermark is the slower input's, so a feed that
     goes quiet holds state back.  Both ends are inclusive; NULL tickers or times never
-    match.
-    ``salts`` spreads a hot ticker (see :func:`_spread_hot_keys`).
+    match.  ``salts`` and ``busy`` spread hot tickers as in :func:`price_news_join`.
     """
     p, n, extra = _spread_hot_keys(
-        prices.withWatermark("price_time", delay), news.withWatermark("date_of_news", delay), salts
+        prices.withWatermark("price_time", delay), news.withWatermark("date_of_news", delay), "ticker", salts, busy
     )
     p, n = p.alias("p"), n.alias("n")
     cond = (

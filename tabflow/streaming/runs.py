@@ -7,6 +7,8 @@ checkpoint under the session's shared checkpoint folder, and returns the landed
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.session import read_table, run_dir
@@ -46,8 +48,9 @@ def run_device_limits_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, base: str, exact: bool = False) -> DataFrame:
+    busy = jobs.busy_keys(read_table(spark, base, "sensor_readings"), "device_id")
     return jobs.temperature_alerts(
-        table_stream(spark, base, "sensor_readings"), read_table(spark, base, "device_limits"), exact=exact
+        table_stream(spark, base, "sensor_readings"), read_table(spark, base, "device_limits"), exact=exact, busy=busy
     )
 
 
@@ -64,17 +67,19 @@ def run_stream_alert_counts_by_device(spark: SparkSession, base: str) -> DataFra
     return run_stream(spark, query, "stream_alert_counts_by_device", "complete")
 
 
-def _prices_and_news(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    return table_stream(spark, base, "price_ticks"), table_stream(spark, base, "news_feed")
+def _joined(spark: SparkSession, base: str, join: Callable[..., DataFrame]) -> DataFrame:
+    """``join`` of the price and news streams, with the tickers split that are busy in the stored prices."""
+    busy = jobs.busy_keys(read_table(spark, base, "price_ticks"), "ticker")
+    return join(table_stream(spark, base, "price_ticks"), table_stream(spark, base, "news_feed"), busy=busy)
 
 
 def run_stream_price_news_join(spark: SparkSession, base: str) -> DataFrame:
-    query = jobs.price_news_join(*_prices_and_news(spark, base))
+    query = _joined(spark, base, jobs.price_news_join)
     return run_stream(spark, query, "stream_price_news_join")
 
 
 def run_stream_news_price_interval_join(spark: SparkSession, base: str) -> DataFrame:
-    query = jobs.news_price_interval_join(*_prices_and_news(spark, base))
+    query = _joined(spark, base, jobs.news_price_interval_join)
     return run_stream(spark, query, "stream_news_price_interval_join")
 
 
@@ -153,7 +158,7 @@ WHERE r.temperature > l.max_temp
 """
 
 
-STREAM_TEMPERATURE_ALERTS_SQL = _alerts_sql(_duckdb_whole, "INTEGER")
+STREAM_TEMPERATURE_ALERTS_SQL = _alerts_sql(_duckdb_whole, "BIGINT")
 STREAM_TEMPERATURE_ALERTS_DECIMAL_SQL = _alerts_sql(_duckdb_decimal, "DECIMAL(18,3)")
 STREAM_ALERT_COUNTS_BY_DEVICE_SQL = (
     f"SELECT device_id, COUNT(*) AS alerts FROM ({STREAM_TEMPERATURE_ALERTS_SQL}) GROUP BY device_id"

@@ -1,9 +1,9 @@
 """Every job with expected-result SQL, as (name, run function, SQL) for the comparison tests."""
 
-from tabflow.plans import housing, profiles, quotes, retail, sales, warehouse
+from tabflow.plans import feeds, housing, profiles, quotes, retail, sales, warehouse
 from tabflow.streaming import runs
 
-BATCH_MODULES = [sales, retail, warehouse, quotes, profiles, housing]
+BATCH_MODULES = [sales, retail, warehouse, quotes, profiles, housing, feeds]
 
 
 def with_sql(modules):

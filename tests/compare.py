@@ -24,14 +24,23 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+#: DuckDB type -> Spark type, for types that must agree exactly.
+SAME_TYPES = {"INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date", "BOOLEAN": "boolean"}
+
+
+def connection(base: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with every table of the folder as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
+    return con
+
+
+def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = connection(base).execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
@@ -87,4 +96,7 @@ def assert_matches_sql(df, sql: str, base: str, rel: float = 1e-9) -> None:
     cols, expected = duckdb_rows(base, sql)
     got_cols, actual = spark_rows(df)
     assert [c.lower() for c in got_cols] == [c.lower() for c in cols], f"{got_cols} != {cols}"
+    types = connection(base).execute(f"DESCRIBE {sql}").fetchall()
+    for (name, told, *_), (_, got) in zip(types, df.dtypes):
+        assert got == SAME_TYPES.get(told, got), f"{name} is {got}, not {told}"
     assert_same_rows(actual, expected, rel)

@@ -136,3 +136,20 @@ def test_mllib_coefficients_query_agrees(spark, sf001):
     assert set(ours) == set(mllib)
     for term, value in ours.items():
         assert mllib[term] == pytest.approx(value, rel=1e-5, abs=1e-6)
+
+
+def test_estimates_come_from_the_newest_stored_model(spark, tmp_path):
+    """Listings made up for the test; those without a price get what the fit on the others gives."""
+    path = str(tmp_path / "model")
+    listings = synthetic(spark, noise=0.0).withColumn("address", F.col("landsize").cast("string"))
+    open_ones = listings.limit(3).withColumn("price", F.lit(None).cast("double"))
+    odd = open_ones.limit(1).withColumn("car", F.lit(float("nan"))).withColumn("price", F.lit(float("nan")))
+    housing.store_fit(spark, dict.fromkeys([*housing.FEATURES, "intercept"], 1.0), path)
+    out = housing.house_price_estimates(spark, listings.unionByName(open_ones).unionByName(odd), path)
+    told = {r.address: r.price for r in listings.collect()}
+    got = out.collect()
+    assert len(got) == 4 and sum(r.estimated_price is None for r in got) == 1
+    assert all(r.estimated_price == pytest.approx(told[r.address], rel=1e-6) for r in got if r.estimated_price is not None)
+    assert housing.load_fit(spark, path)["rooms"] == pytest.approx(WEIGHTS[0], rel=1e-6)
+    with pytest.raises(ValueError):
+        housing.house_price_estimates(spark, listings.limit(5), path)

@@ -236,3 +236,18 @@ def test_exact_quantiles_pick_the_exact_ranks(spark, sf001):
         assert got[kind].lines == n
         assert got[kind].median_amount == values[int(0.5 * n)]
         assert got[kind].p90_amount == values[min(int(0.9 * n), n - 1)]
+
+
+def test_exporting_a_file_twice_changes_no_revenue(spark, sf001):
+    sales_rows, catalogue = sales.sales_table(spark, sf001), sales.catalogue_table(spark, sf001)
+    again = sales_rows.where(F.col("source_file") == "sales_1.csv").withColumn("source_file", F.lit("copy.csv"))
+    plain, twice = (
+        sorted(map(tuple, sales.reconciled_revenue_by_type(s, c).collect()), key=str)
+        for s, c in ((sales_rows, catalogue), (sales_rows.union(again), catalogue.union(catalogue)))
+    )
+    assert plain == twice
+
+
+def test_the_cube_joins_the_catalogue_once(spark, sf001):
+    text = sales.run_sales_cube(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in text

@@ -302,3 +302,26 @@ def test_running_jobs_resume_without_loss_or_repeats(spark, tmp_path):
         once = spark.read.parquet(str(tmp_path / f"{name}-once"))
         assert got.exceptAll(once).count() == 0 and once.exceptAll(got).count() == 0
         assert n is None or got.count() == n
+
+
+def test_word_pairs_of_followed_text_files(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    query = jobs.word_pair_count(text_stream(spark, str(src)))
+    for k, text in enumerate(["a b  a b\n\none\n", "a b\n b A\tc \n"]):
+        (src / f"{k}.txt").write_text(text)
+        run_available(query, out, cp, "complete")
+        run_available(query, out, cp, "complete")
+    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    assert got == {("a", "b", 3), ("b", "a", 1), ("b", "A\tc", 1)}
+
+
+def test_only_busy_keys_are_split(spark, sf001):
+    prices, news = read_table(spark, sf001, "price_ticks"), read_table(spark, sf001, "news_feed")
+    busy = jobs.busy_keys(prices, "ticker", 20)
+    splits = {r.ticker: r.splits for r in busy.collect()}
+    assert splits.get("KVX", 0) >= 2 and len(splits) < 20
+    for join in (jobs.price_news_join, jobs.news_price_interval_join):
+        plain, split = join(prices, news, salts=1), join(prices, news, busy=busy)
+        assert plain.count() == split.count() and plain.exceptAll(split).count() == 0

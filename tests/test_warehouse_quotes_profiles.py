@@ -125,3 +125,30 @@ def test_registered_runs_leave_their_outputs(spark, sf001):
     for pattern in ("asset_moving_averages-*/*.csv", "star-*/dimState/*.csv", "star-*/factData/*.csv",
                     "monthly_category_profit-*/year=*/month=*/*.csv", "retail_orders_cleaned-*/parse_status=rejected/*.parquet"):
         assert glob.glob(f"{out}/{pattern}"), pattern
+
+
+def test_signals_skip_days_equal_to_the_average(spark):
+    # Made-up closes: equal to the average on the first two days, above it, below it, above again, and a new year.
+    closes = [5.0, 5.0, 8.0, 1.0, 1.0, 9.0]
+    days = [dt.date(2022, 12, 20 + k) for k in range(6)] + [dt.date(2023, 1, 2), dt.date(2023, 1, 3)]
+    rows = [("equity", "A", d, v) for d, v in zip(days, [*closes, 1.0, 9.0])]
+    out = quotes.moving_average_signals(spark.createDataFrame(rows, "market string, symbol string, date date, value double"))
+    assert [(r.date.day, r.signal) for r in out.orderBy("date").collect()] == [(23, "down"), (25, "up")]
+
+
+def test_stored_reports_keep_odd_texts_apart(spark, tmp_path):
+    # Made-up categories and states with blanks, quotes, backslashes and line breaks.
+    odd = [None, "", " a", "a", 'say "b"', "c\\", "d\ne", "f,g"]
+    monthly = spark.createDataFrame([(2020 + y, 1, c, "s", 2, 1.25 + y) for c in odd for y in (0, 1, 3)] + [(None, None, "a", "s", 1, 1.0)],
+                                    "year int, month int, category string, sub_category string, total_quantity_sold bigint, total_profit double")
+    retail.write_monthly_category_profit(monthly, str(tmp_path / "monthly"))
+    out = retail.yearly_category_profit(retail.read_monthly_category_profit(spark, str(tmp_path / "monthly"))).collect()
+    assert {r.category for r in out} == set(odd) and len(out) == 3 * len(odd)
+    assert {(r.year, r.profit_change and float(r.profit_change)) for r in out} == {(2020, None), (2021, 1.0), (2023, None)}
+
+    testing = spark.createDataFrame([(dt.date(2021, 3, d), s, 10.0 * d, 1.0, float(d)) for s in odd for d in (1, 2)],
+                                    "date date, state string, total_samples double, negative double, positive double")
+    warehouse.write_star_schema(testing, str(tmp_path / "star"))
+    report = warehouse.state_testing_report(*warehouse.read_star_schema(spark, str(tmp_path / "star"))).collect()
+    assert {r.state for r in report} == set(odd) - {None}
+    assert {(r.total_samples, r.positive, r.positive_share) for r in report} == {(20.0, 2.0, 0.1)}
