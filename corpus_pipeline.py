@@ -1,4 +1,9 @@
-"""From raw documents to token ids: the stages of a training corpus, each stored before the next one reads it."""
+"""From raw documents to token ids: the stages of a training corpus, each stored before the next one reads it.
+
+Columns that a stage does not know stay as they are.  Null and empty texts go in the first
+stage, as they are in no language.  Repeated rows are near duplicates of each other, so one
+of them stays; of equal ids the whole row decides which.  An empty table gives an empty one.
+"""
 
 from __future__ import annotations
 
@@ -25,17 +30,20 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that others hold; those of which nothing is left go."""
-    cleaned = substring_dedup.remove_repeats(docs)
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("_others")
+    cleaned = substring_dedup.remove_repeats(docs.select("doc_id", "text", others))
     kept = cleaned.filter(F.col("text").rlike(mixing.WORD))
-    changed = F.when(F.col("removed_chars") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).drop("removed_chars")
+    length = F.when(F.col("removed_chars") > 0, F.length("text")).otherwise(F.col("_others.n_chars"))
+    changed = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": length.cast(docs.schema["n_chars"].dataType)}
+    return kept.select(*[changed.get(c, F.col("_others")[c]).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sources at their target weights: a document appears as often as the mix takes it."""
-    mixed, _, _ = mixing.mix_by_source(docs)
+    counted = docs.select("doc_id", "source", mixing.count_words("text").alias("size"), F.struct(*docs.columns).alias("_document"))
+    mixed, _, _ = mixing.mix_by_source(counted)
     repeated = mixed.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    return repeated.select("_document.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """BPE encoding and decoding with reuse of repeated chunks.
 
 A rolling hash cuts texts into chunks, so passages that documents share give equal
-chunks, and each task encodes such a chunk once.  A word may run across a cut.  The stretch
-around a cut is therefore widened to white space on both sides, where encodings of the
-parts agree with that of the whole text, and is encoded on its own.  Words of a new chunk
-that earlier chunks held keep their tokens too.
+chunks, and each task encodes such a chunk once.  Cuts are moved to the next place where
+white space begins.  There the tokens of both chunks should be those of the whole text;
+the words on both sides are encoded together to see whether they are.  If not, the two
+chunks are encoded again as one, and so on until all joins agree.
 
-Reuse stays within a task: sending chunks between machines costs more than encoding them.
+The words of a new chunk that earlier chunks held keep their tokens.  Reuse stays within a
+task: sending chunks between machines costs more than encoding them.
 """
 
 from __future__ import annotations
@@ -28,54 +29,133 @@ from tabflow.llm.words import code_points
 from tabflow.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-#: Bytes that a task remembers; when there are more, it starts to remember anew.
-REMEMBERED = 64 << 20
+#: Bytes that a task remembers; when there are more, it forgets what it has not met again since the last time.
+REMEMBERED = 24 << 20
 #: Bytes of an entry besides its word and tokens, roughly.
 ENTRY = 200
 #: Which code points are white space; those behind the last entry are not.
 WHITE = np.array([chr(c).isspace() for c in range(0x3002)])
 #: Where a word begins, with the white space before it.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
+#: Parts new words that are encoded as one text: a control character with white space before it, so a word of its own.
+MARK = " \x01"
+#: Characters of such a text, and of the documents that are encoded at once.
+JOINED = 1 << 16
+AT_ONCE = 1 << 17
 
 
 def split_text(text: str) -> list[str]:
-    """``text`` in pieces that are encoded one by one: chunks, and the words across their cuts."""
+    """``text`` in chunks that begin where white space begins; most of them hold some dozens of words."""
     codes = code_points(text)
-    # A piece may begin where white space begins: no token reaches across from the word before.
     begins = np.flatnonzero((codes[1:] == 32) | (codes[1:] == 10)) + 1
     begins = begins[~WHITE[np.minimum(codes[begins - 1], len(WHITE) - 1)]]
     cuts = np.array(cut_points(codes, 6, 9, 128, 4096)[:-1], np.int64)
     begins = np.concatenate([[0], begins, [len(codes)]])
-    before = begins[np.searchsorted(begins, cuts, "right") - 1]
-    after = begins[np.searchsorted(begins, cuts, "left")]
-    borders = np.unique(np.concatenate([[0, len(codes)], before, after])).tolist()
+    borders = np.unique(np.concatenate([[0, len(codes)], begins[np.searchsorted(begins, cuts, "left")]])).tolist()
     return [text[a:b] for a, b in zip(borders, borders[1:])]
 
 
+def words_at_join(left: str, right: str) -> tuple[str, str]:
+    """The last word of one chunk and the first of the next."""
+    at = max(left.rfind(" "), left.rfind("\n"), 0)
+    while at and left[at - 1].isspace():
+        at -= 1
+    end = WORD_START.search(right)
+    return left[at:], right[: end.start()] if end else right
+
+
 class ChunkEncoder:
-    """Encodes texts and remembers the tokens of chunks by digest, and those of the words in them."""
+    """Encodes texts and remembers the tokens of chunks by digest, and those of the words in them.
 
-    def __init__(self, tokenizer: Tokenizer, remembered: int = REMEMBERED) -> None:
-        self.tokenizer, self.remembered = tokenizer, remembered
+    ``by_words`` suits tokenizers that part texts where white space begins, as most do.  For
+    others, new chunks are encoded whole.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, remembered: int = REMEMBERED, by_words: bool = True) -> None:
+        self.tokenizer, self.remembered, self.by_words = tokenizer, remembered, by_words
         self.chunks: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.held = self.encoded = 0
-
-    def encode(self, text: str) -> np.ndarray:
-        pieces = split_text(text)
-        keys = [xxhash.xxh3_128_digest(p.encode()) for p in pieces]
+        self.mark = np.array(self._ids([f"a{MARK} a"])[0][1:-1], np.int32)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _remember(self, words: list[str], tokens: list[bytes]) -> None:
+        self.words.update(zip(words, tokens))
+        self.held += ENTRY * len(words) + 4 * sum(map(len, words)) + sum(map(len, tokens))
+
+    def _encode_together(self, words: list[str]) -> None:
+        """Encode words with white space before them as one text, parted by marks; one by one if the marks do not part them."""
+        ids = np.array(self._ids([MARK.join(words)])[0], np.int32)
+        found = np.ones(max(len(ids) - len(self.mark) + 1, 0), bool)
+        for k, token in enumerate(self.mark):
+            found &= ids[k : k + len(found)] == token
+        marks = np.flatnonzero(found).tolist()
+        if len(marks) == len(words) - 1 and len(self.mark):
+            edges = zip([0, *[m + len(self.mark) for m in marks]], [*marks, len(ids)])
+            tokens = [ids[a:b].tobytes() for a, b in edges]
+        else:
+            tokens = [array("i", found).tobytes() for found in self._ids(words)]
+        self._remember(words, tokens)
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode the words that are not known yet."""
+        again = [w for w in words if w not in self.words and w in self.older]
+        self._remember(again, [self.older[w] for w in again])
+        fresh = [w for w in words if w not in self.words]
+        alone = [w for w in fresh if not w or w[0] not in " \n" or w[-1].isspace() or MARK[1] in w]
+        self._remember(alone, [array("i", found).tobytes() for found in self._ids(alone)])
+        together, size = [], 0
+        for word in sorted(set(fresh).difference(alone)):
+            together.append(word)
+            size += len(word)
+            if size > JOINED:
+                self._encode_together(together)
+                together, size = [], 0
+        if together:
+            self._encode_together(together)
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The tokens of each text.  A new chunk's tokens are joined from those of its words."""
         if self.held > self.remembered:
-            self.chunks, self.words, self.held = {}, {}, 0
-        new = {k: WORD_START.split(p) for k, p in zip(keys, pieces) if k not in self.chunks}
-        fresh = list({w for words in new.values() for w in words if w not in self.words})
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.words[word] = array("i", found.ids).tobytes()
-            self.held += ENTRY + 4 * len(word) + len(self.words[word])
-        for key, words in new.items():
-            self.chunks[key] = b"".join(map(self.words.__getitem__, words))
+            self.chunks, self.older, self.words, self.held = {}, self.words, {}, 0
+        split = [split_text(text) for text in texts]
+        keys = [[xxhash.xxh3_128_digest(p.encode("utf-8", "surrogatepass")) for p in pieces] for pieces in split]
+        joins = [[words_at_join(a, b) for a, b in zip(pieces, pieces[1:])] for pieces in split]
+        new = {k: p for ks, pieces in zip(keys, split) for k, p in zip(ks, pieces) if k not in self.chunks}
+        chunks = {k: WORD_START.split(p) if self.by_words else [p] for k, p in new.items()}
+        needed = {w for pairs in joins for a, b in pairs for w in (a, b, a + b)}
+        self._learn(needed.union(*chunks.values()))
+        for key, words in chunks.items():
+            self.chunks[key] = b"".join([self.words[w] for w in words])
             self.held += ENTRY + len(self.chunks[key])
         self.encoded += len(new)
-        return np.frombuffer(b"".join(map(self.chunks.__getitem__, keys)), np.int32)
+        told = []
+        for pieces, ks, pairs in zip(split, keys, joins):
+            tokens = [self.chunks[k] for k in ks]
+            apart = [self.words[a + b] != self.words[a] + self.words[b] for a, b in pairs]
+            told.append(np.frombuffer(b"".join(self._repaired(pieces, tokens, apart) if any(apart) else tokens), np.int32))
+        return told
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
+
+    def _repaired(self, pieces: list[str], tokens: list[bytes], apart: list[bool]) -> list[bytes]:
+        """Chunks whose joins do not agree are encoded again as one text."""
+        merged = [[pieces[0]]]
+        for piece, wrong in zip(pieces[1:], apart):
+            if wrong:
+                merged[-1].append(piece)
+            else:
+                merged.append([piece])
+        told = iter(tokens)
+        out = []
+        for group in merged:
+            known = [next(told) for _ in group]
+            out.append(known[0] if len(group) == 1 else array("i", self._ids(["".join(group)])[0]).tobytes())
+        return out
 
 
 def load_tokenizer(path: str) -> str:
@@ -95,11 +175,19 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = ChunkEncoder(Tokenizer.from_str(shared.value))
         for texts in batches:
-            ids, stops = bytearray(), [0]
-            for text in texts:
-                ids += encoder.encode(text.as_py() or "").tobytes()
-                stops.append(len(ids) // 4)
+            ids, stops, waiting, size = bytearray(), [0], [], 0
+            for i, text in enumerate(texts, 1):
+                waiting.append(text.as_py() or "")
+                size += len(waiting[-1])
+                if size > AT_ONCE or i == len(texts):
+                    for tokens in encoder.encode_all(waiting):
+                        ids += tokens.tobytes()
+                        stops.append(len(ids) // 4)
+                    waiting, size = [], 0
             yield pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        # Workers live on after a task; later ones need the memory.
+        del encoder, ids
+        pa.default_memory_pool().release_unused()
 
     return run(text)
 

@@ -30,7 +30,7 @@ DEPTH = 3
 PLACES = 64
 HOPEFUL = 0.45
 #: Sets of one bucket that are compared in one task; larger buckets are compared block by block.
-BLOCK = 256
+BLOCK = 1024
 #: Entries of the set-by-shingle matrix that a comparison holds at once.
 CELLS = 1 << 23
 
@@ -171,8 +171,8 @@ def _count_links(row) -> Iterator[tuple[int, int, int]]:
         yield nodes[i], weights[linked[i]].sum(), smallest[i]
 
 
-def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
-    """``docs`` with ``node``, ``class_node`` and ``n_links``.
+def text_classes(docs: DataFrame, recall: float = 0.995) -> DataFrame:
+    """``text_key`` (xxhash64 of ``text``), ``node``, ``class_node`` and ``n_links`` of every distinct text.
 
     ``node`` stands for the document's set of shingles; documents of one class, linked
     directly or through others, share ``class_node``.  ``n_links`` counts the other
@@ -239,17 +239,23 @@ def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     told = nodes.join(degrees, "node", "left").join(roots, "node", "left")
     told = told.select("node", F.coalesce("root", "node").alias("class_node"), (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
-    by_text = stored.select("text_key", "node").distinct().join(told, "node")
-    return docs.withColumn("text_key", F.xxhash64("text")).join(by_text, "text_key").drop("text_key")
+    return stored.select("text_key", "node").distinct().join(told, "node")
+
+
+def near_duplicates(docs: DataFrame, recall: float = 0.995) -> DataFrame:
+    """``docs`` with the ``node``, ``class_node`` and ``n_links`` of :func:`text_classes`; existing columns of these names are replaced."""
+    classes = text_classes(docs, recall).withColumnRenamed("text_key", "_text_key")
+    kept = docs.drop("node", "class_node", "n_links").withColumn("_text_key", F.xxhash64("text"))
+    return kept.join(classes, "_text_key").drop("_text_key")
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """One document of every class: the one with the smallest ``doc_id``, whole rows deciding ties."""
+    """One document of every class: the one with the smallest ``doc_id``, whole rows deciding ties; a null id comes last."""
     columns = docs.columns
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*columns))
-    slim = near_duplicates(docs)
-    best = slim.groupBy("class_node").agg(F.min_by(F.struct(*columns), order).alias("kept"))
-    return best.select("kept.*")
+    classes = text_classes(docs).select(F.col("text_key").alias("_text_key"), F.col("class_node").alias("_class"))
+    best = docs.withColumn("_text_key", F.xxhash64("text")).join(classes, "_text_key").groupBy("_class")
+    return best.agg(F.min_by(F.struct(*columns), order).alias("_kept")).select("_kept.*")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

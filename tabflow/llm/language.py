@@ -8,7 +8,7 @@ text has and sums them per text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +39,7 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def _pieces(texts: list[str]) -> Iterator[tuple[list[int], str]]:
+def _pieces(texts: Iterable[str]) -> Iterator[tuple[list[int], str]]:
     """Texts joined by line breaks up to a bounded length: (start of each text's part, joined), one entry per part."""
     owners: list[int] = []
     parts: list[str] = []
@@ -72,13 +72,14 @@ def _buckets(joined: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mixed[order:] = mixed[order:] * np.uint32(0x01000193) + value[: len(value) - order] * np.uint32(0x9E3779B1) + np.uint32(order)
         hashed = ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA6B)) >> np.uint32(18)
         rows[order] = np.where(known, hashed, BUCKETS)
-        rows[order, :order] = BUCKETS
+        for step in range(order):
+            rows[order, np.minimum(starts + step, len(codes) - 1)] = BUCKETS
     return rows, starts
 
 
-def _lowered(texts: pd.Series) -> list[str]:
+def _lowered(texts: pd.Series) -> Iterator[str]:
     # Every line break inside a text becomes a blank, as line breaks part the texts here.
-    return [t.lower().replace("\n", " ") if t else "" for t in texts]
+    return (t.lower().replace("\n", " ") if t else "" for t in texts)
 
 
 def count_ngrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:

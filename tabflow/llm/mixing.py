@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.session import checkpointed, read_table
@@ -154,25 +154,27 @@ def cycle_quotas(sizes: Mapping[str | None, int], weights: Sequence[int] = (3, 1
     return share_out(sizes, dealt, share * sum(sizes.values())) if names else {}
 
 
-def mix_by_source(docs: DataFrame, text: str = "text") -> tuple[DataFrame, dict[str | None, int], dict[str | None, float]]:
-    """``docs`` with ``size`` and ``copies`` when each belongs to its ``source`` alone, and the sources' sizes and targets.
+def count_words(text: str) -> Column:
+    """Words of a text, parted by blanks and the control characters 9 to 13; a null text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
-    ``docs`` needs ``doc_id`` and may lack the text if it has ``size``.
+
+def mix_by_source(docs: DataFrame, size: str = "size") -> tuple[DataFrame, dict[str | None, int], dict[str | None, float]]:
+    """``docs`` with ``copies`` when each belongs to its ``source`` alone, and the sources' sizes and targets.
+
+    ``docs`` has ``doc_id``, and ``size`` names the column with the words of each document.
     """
-    if "size" not in docs.columns:
-        docs = docs.withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
     docs = docs.withColumn("mix_source", F.array("source"))
-    sizes = {p[0]: words for p, (words, _) in pattern_sizes(docs, "mix_source", "size").items()}
+    sizes = {p[0]: words for p, (words, _) in pattern_sizes(docs, "mix_source", size).items()}
     quotas = cycle_quotas(sizes)
-    mixed = mix(docs, quotas, "mix_source", "size", ["doc_id", "size"])
+    mixed = mix(docs, quotas, "mix_source", size, ["doc_id", size])
     return mixed.drop("mix_source"), sizes, quotas
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of every document, beside its source's size and target."""
-    docs = read_table(spark, folder, "documents")
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    mixed, sizes, quotas = mix_by_source(checkpointed(docs.select("doc_id", "source", words.alias("size"))))
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", count_words("text").alias("size"))
+    mixed, sizes, quotas = mix_by_source(checkpointed(docs))
     sources = spark.createDataFrame([(s, sizes[s], float(quotas[s])) for s in sizes], "name string, source_size long, target double")
     told = mixed.join(sources, mixed["source"].eqNullSafe(sources["name"]), "left")
     return told.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -89,7 +89,8 @@ def search_block(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFr
     least = min(len(ids), k + 1 + int(VERIFIED * len(ids)))
     for query, vector, near in zip(queries["vec_id"], wanted, index.candidates(wanted, least)):
         near = near[ids[near] != query]
-        scores = vectors[near] @ vector
+        # Unlike a matrix product, this gives equal vectors equal scores.
+        scores = np.einsum("ij,j->i", vectors[near], vector)
         best = np.lexsort((ids[near], -scores))[:k]
         found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": scores[best]}))
     return pd.concat(found)[columns]

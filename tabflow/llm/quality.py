@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from tabflow.llm.labels import labelled_documents
 from tabflow.llm.words import code_points, word_hashes
 from tabflow.session import checkpointed, read_table
 
@@ -56,37 +57,40 @@ def _features(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Ser
 
 
 def featurise(docs: DataFrame, text: str = "text", chars: str = "n_chars") -> DataFrame:
-    """``docs`` with ``features``: hashed words, statistics of the text's structure and its recorded length.
+    """``docs`` with ``_features``: hashed words, statistics of the text's structure and its recorded length.
 
     A null text counts as empty and a missing length as 0.
     """
-    return docs.withColumn("features", array_to_vector(_features(F.col(text), F.col(chars).cast("double"))))
+    return docs.withColumn("_features", array_to_vector(_features(F.col(text), F.col(chars).cast("double"))))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, seed: int = 7) -> FMClassificationModel:
-    """Fit on the documents that ``labels`` (``doc_id``, ``quality``) marks.
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, seed: int = 7) -> FMClassificationModel | None:
+    """Fit on about ``max_rows`` of the documents that ``labels`` (``doc_id``, ``quality``) marks; None if it marks none.
 
-    About ``max_rows`` labelled documents, chosen by a seeded hash of their id, are used.
     Labels that are null are ignored, and a document labelled both ways counts as good.
     """
-    known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-    share = max_rows / max(known.count(), 1)
-    if share < 1:
-        known = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = featurise(docs.join(known, "doc_id")).select("features", "label")
+    labelled = labelled_documents(docs, labels, "quality", max_rows, seed)
+    rows = featurise(labelled).select("_features", "label")
     rows = checkpointed(rows.repartition(docs.sparkSession.sparkContext.defaultParallelism))
-    machine = FMClassifier(factorSize=4, maxIter=120, miniBatchFraction=0.5, stepSize=0.05, regParam=1e-5, seed=seed)
+    if rows.isEmpty():
+        return None
+    machine = FMClassifier(
+        featuresCol="_features", factorSize=4, maxIter=120, miniBatchFraction=0.5, stepSize=0.05, regParam=1e-5, seed=seed,
+        probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction",
+    )
     return machine.fit(rows)
 
 
-def score(docs: DataFrame, model: FMClassificationModel) -> DataFrame:
+def score(docs: DataFrame, model: FMClassificationModel | None) -> DataFrame:
     """``docs`` with ``score``, the probability of good quality, and ``predicted``, 1 from 0.3 on.
 
-    Existing columns of these names are replaced.
+    Without a model every document gets 0.5.  Existing columns of these names are replaced.
     """
-    scored = model.transform(featurise(docs)).withColumn("score", vector_to_array("probability")[1])
-    scored = scored.drop("features", "rawPrediction", "probability", "prediction")
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    if model is None:
+        scored = docs.withColumn("score", F.lit(0.5))
+    else:
+        scored = model.transform(featurise(docs)).withColumn("score", vector_to_array("_probability")[1])
+    return scored.drop("_features", "_raw", "_probability", "_prediction").withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,10 +79,10 @@ def remove_repeats(docs: DataFrame, least_run: int = LEAST_RUN, least_words: int
     chunks = chunks.select("digest", "_key", begin.alias("start"), F.get("stops", F.col("at")).alias("stop"))
     first = chunks.groupBy("digest").agg(F.min(F.struct("_key", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     again = chunks.join(first, "digest").filter(F.struct("_key", "start") != F.col("first"))
-    spans = again.groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    spans = again.groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("_spans"))
 
     cut = F.pandas_udf(cut_out, "text string, removed_chars long")
-    joined = keyed.join(spans, "_key", "left").withColumn("_cut", cut("text", "spans.start", "spans.stop", F.lit(least_run), F.lit(least_words)))
+    joined = keyed.join(spans, "_key", "left").withColumn("_cut", cut("text", "_spans.start", "_spans.stop", F.lit(least_run), F.lit(least_words)))
     return joined.select(*[F.col("_cut.text").alias(c) if c == "text" else F.col(c) for c in columns], "_cut.removed_chars")
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tabflow.llm import adaptive_rules, bpe, chat_windows, jaccard_join, language, mixing, nearest, quality, sharding, substring_dedup
 from tabflow.llm.components import connected_components
 
@@ -149,7 +150,7 @@ def test_flow_meets_overlapping_quotas_with_least_repetition():
 
 def test_mix_takes_near_the_target_of_each_source(spark):
     docs = rows(spark, [prose(i, 5 + i % 40) for i in range(600)] + ODD)
-    mixed, sizes, quotas = mixing.mix_by_source(docs)
+    mixed, sizes, quotas = mixing.mix_by_source(docs.withColumn("size", mixing.count_words("text")))
     taken = {r.source: r.t for r in mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("t")).collect()}
     assert mixed.count() == 607 and mixed.filter("copies > 2").count() == 0
     largest = mixed.agg(F.max("size")).first()[0]
@@ -221,3 +222,59 @@ def test_rules_measure_and_adapt(spark, empty):
     assert all(out[i].n_words == 0 and out[i].base_failed for i in (62, 63, 64))
     nothing = adaptive_rules.measure(empty)
     assert adaptive_rules.judge(nothing, adaptive_rules.limits(nothing)).count() == 0
+
+
+def test_a_text_is_judged_alike_in_any_company(spark):
+    docs = rows(spark, [prose(i, 30) for i in range(20)])
+    model = language.train(docs)
+    told = lambda texts: [r.t for r in rows(spark, texts).coalesce(1).orderBy("doc_id").select(language.predict(spark, model, F.col("text")).alias("t")).collect()]
+    assert told(["ab cd"]) == told(["zz ab", "ab cd", "x"])[1:2] == told(["", "ab cd"])[1:]
+
+
+def test_equal_vectors_come_in_order_of_their_ids(spark):
+    rng = np.random.default_rng(8)
+    for _ in range(5):
+        vectors = np.repeat(rng.standard_normal((12, 24)), 5, axis=0)
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>").coalesce(1)
+        out = nearest.nearest(table, table.filter("vec_id = 0"), 59).orderBy("rank").collect()
+        scores = {i: sum(a * b for a, b in zip(vectors[i], vectors[0])) for i in range(60)}
+        groups = sorted({i // 5 for i in range(60)}, key=lambda g: -scores[g * 5])
+        assert [r.vec_id for r in out] == [i for g in groups for i in range(g * 5, g * 5 + 5) if i]
+
+
+def test_quality_without_labels(spark, empty):
+    docs, labels = rows(spark, ["a b", None]), spark.createDataFrame([], "doc_id long, quality int")
+    assert [r.score for r in quality.score(docs, quality.train(docs, labels)).collect()] == [0.5, 0.5]
+    assert quality.score(empty, quality.train(empty, labels)).count() == 0
+
+
+def test_a_tokenizer_that_joins_words_is_repaired(monkeypatch):
+    """A made-up tokenizer whose tokens depend on the word before: chunks are joined until they agree."""
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+    class Encoded:
+        def __init__(self, ids):
+            self.ids = ids
+
+    class Joining:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            return [Encoded(whole.encode(t.replace("ab cd", "abcd"), add_special_tokens=False).ids) for t in texts]
+
+    monkeypatch.setattr(bpe, "cut_points", lambda codes, *_: [*range(6, len(codes), 6), len(codes)])
+    for text in ("xy ab cd zz ab cd", "ab cd", "ab ab cd cd ab"):
+        assert bpe.ChunkEncoder(Joining(), by_words=False).encode(text).tolist() == Joining().encode_batch_fast([text], False)[0].ids
+
+
+CLASHING = ["spans", "node", "size", "copies", "features", "probability", "prediction", "score", "removed_chars", "text_key", "label", "class_node"]
+
+
+def test_pipeline_stages_take_odd_rows_and_clashing_columns(spark, empty):
+    texts = [prose(i % 30, 60) for i in range(60)] + ODD[:6]
+    docs = rows(spark, texts).union(spark.createDataFrame([(None, "ab cd " * 9, None, None, None), (3, texts[3], "aa", "s0", 5)], DOC))
+    marked = docs.withColumns({c: F.lit("own") for c in CLASHING})
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, marked, "")
+        if name != corpus_pipeline.STAGES[-1][0]:
+            assert out.columns == marked.columns, name
+        assert out.count() > 20 and all(out.filter(F.col(c) != "own").count() == 0 for c in CLASHING), name
+        assert stage(spark, empty, "").count() == 0
