@@ -186,7 +186,6 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
                     waiting, size = [], 0
             yield pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
         # Workers live on after a task; later ones need the memory.
-        del encoder, ids
         pa.default_memory_pool().release_unused()
 
     return run(text)
