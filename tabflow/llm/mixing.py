@@ -115,36 +115,41 @@ def mix(docs: DataFrame, quotas: Mapping[str | None, float], members: str, size:
     ``members`` is the column with the sorted array of a document's sources and ``size``
     its words.  Every document is taken as often as its whole pattern fits; the rest of
     the pattern's words comes from the first documents in the order of a seeded hash of
-    ``key``, up to the document nearest to the amount.  Documents of no source get 0.
+    ``key``, up to the document nearest to the amount.  Documents of no source get 0, and
+    rows equal in ``key`` are taken alike.
+
+    Only sizes and hashes are sorted.  They give each pattern the place in that order up to
+    which documents are taken, and ``docs`` itself, texts included, is never shuffled.
     """
-    sizes = pattern_sizes(docs, members, size)
+    place = F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    # As text, so that a missing source is a source like any other.
+    pattern = F.to_json(members)
+    slim = checkpointed(docs.select(members, size, pattern.alias("mix_members"), place.alias("mix_place")))
+    sizes = pattern_sizes(slim, members, size)
     taken = route({p: s for p, (s, _) in sizes.items() if p}, quotas, repeats)
     plan = []
-    for pattern, words in taken.items():
-        whole, n = sizes[pattern]
+    for names, words in taken.items():
+        whole, n = sizes[names]
         base = min(int(words // whole), repeats) if whole else 0
-        plan.append((list(pattern), base, float(words - base * whole), 1 + n // SLICE_ROWS))
-    schema = "mix_members array<string>, mix_base int, mix_rest double, mix_slices long"
-    plans = docs.sparkSession.createDataFrame(plan, schema)
+        plan.append((list(names), base, float(words - base * whole), 1 + n // SLICE_ROWS))
+    schema = "members array<string>, mix_base int, mix_rest double, mix_slices long"
+    plans = docs.sparkSession.createDataFrame(plan, schema).withColumn("mix_members", F.to_json("members")).drop("members")
 
-    place = F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    # As text, so that a missing source is a source like any other.
-    plans = plans.withColumn("mix_members", F.to_json("mix_members"))
-    placed = docs.join(plans, F.to_json(docs[members]) == plans["mix_members"], "left").withColumn("mix_place", place)
+    placed = slim.select("mix_members", "mix_place", F.col(size).alias("mix_size")).join(F.broadcast(plans), "mix_members")
     placed = placed.withColumn("mix_slice", F.floor(F.col("mix_place") * F.col("mix_slices")))
-    totals = placed.groupBy("mix_members", "mix_slice").agg(F.sum(size).alias("mix_words"))
+    totals = placed.groupBy("mix_members", "mix_slice").agg(F.sum("mix_size").alias("mix_words"))
     earlier = Window.partitionBy("mix_members").orderBy("mix_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col("mix_members").alias("at_members"),
-        F.col("mix_slice").alias("at_slice"),
-        F.coalesce(F.sum("mix_words").over(earlier), F.lit(0)).alias("mix_offset"),
-    )
-    same = F.col("mix_members").eqNullSafe(F.col("at_members")) & F.col("mix_slice").eqNullSafe(F.col("at_slice"))
-    placed = placed.join(offsets, same, "left")
-    within = Window.partitionBy("mix_members", "mix_slice").orderBy("mix_place", *key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    middle = F.col("mix_offset") + F.sum(size).over(within) - F.col(size) / 2
-    copies = F.coalesce(F.col("mix_base") + (middle <= F.col("mix_rest")).cast("int"), F.lit(0))
-    return placed.withColumn("copies", F.least(copies, F.lit(repeats))).drop(*plans.columns, "mix_place", "mix_slice", *offsets.columns)
+    offsets = totals.select("mix_members", "mix_slice", F.coalesce(F.sum("mix_words").over(earlier), F.lit(0)).alias("mix_offset"))
+    # Rows at one place share their total.
+    within = Window.partitionBy("mix_members", "mix_slice").orderBy("mix_place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    middle = F.col("mix_offset") + F.sum("mix_size").over(within) - F.col("mix_size") / 2
+    reached = placed.join(offsets, ["mix_members", "mix_slice"]).withColumn("mix_middle", middle).filter("mix_middle <= mix_rest")
+    last = reached.groupBy("mix_members").agg(F.max("mix_place").alias("mix_last"))
+    # One row a pattern, and their number is limited.
+    decided = checkpointed(plans.join(last, "mix_members", "left").select("mix_members", "mix_base", F.coalesce("mix_last", F.lit(-1.0)).alias("mix_last")))
+    copies = F.coalesce(F.col("mix_base") + (place <= F.col("mix_last")).cast("int"), F.lit(0))
+    joined = docs.withColumn("mix_members", pattern).join(F.broadcast(decided), "mix_members", "left")
+    return joined.withColumn("copies", F.least(copies, F.lit(repeats))).drop("mix_members", "mix_base", "mix_last")
 
 
 def cycle_quotas(sizes: Mapping[str | None, int], weights: Sequence[int] = (3, 1, 2), share: float = 1.5) -> dict[str | None, float]:
