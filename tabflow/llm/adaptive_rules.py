@@ -1,8 +1,9 @@
 """Quality rules whose limits adapt to each language and source.
 
 Fixed cutoffs misjudge sources that differ in style.  Here every (language, source) group
-gets its own limits, read from mergeable KLL quantile sketches of its measures.  Groups
-with few documents use the sketches of all sources of their language, merged.
+gets its own limits, read from mergeable KLL quantile sketches of its measures.  They are
+blended with those of all sources of the language, which weigh more the fewer documents a
+group has.
 
 Everything runs as DataFrame expressions inside the JVM.
 """
@@ -20,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-#: Words that a text needs before its mean word length says something about it.
+#: Words below which the mean word length varies by chance: its limits are wider for shorter texts.
 MEAN_WORDS = 50
 
 #: Measure -> the least spread it is taken to have, so that near-constant groups keep ordinary documents.
@@ -80,15 +81,21 @@ def _shares() -> dict[str, Column]:
     return {
         "symbol_share": F.col("n_symbols") / F.col("word_chars"),
         "dup_line_share": F.col("n_dup_lines") / F.col("n_lines"),
-        "word_length": F.when(F.col("n_words") >= MEAN_WORDS, F.col("word_chars") / F.col("n_words")),
+        "word_length": F.col("word_chars") / F.col("n_words"),
     }
 
 
-def limits(measured: DataFrame, spreads: float = 3.0, least_docs: int = 200, accuracy: int = 2000) -> DataFrame:
+def _quantile(sketch: str, rank: float) -> Column:
+    """A quantile of a sketch, null if it holds no value."""
+    return F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(rank)))
+
+
+def limits(measured: DataFrame, spreads: float = 3.0, language_docs: int = 200, accuracy: int = 2000) -> DataFrame:
     """Lowest and highest accepted value of every measure for each ``lang`` and ``source``.
 
     The limits lie ``spreads`` interquartile ranges outside the quartiles of the documents
-    that pass the base rule.  ``accuracy`` is the sketches' k: quantile ranks are off by
+    that pass the base rule.  The language's quartiles weigh as much as ``language_docs``
+    documents of the group.  ``accuracy`` is the sketches' k: quantile ranks are off by
     about 0.2% at 2000.
     """
     sketches = (
@@ -102,9 +109,8 @@ def limits(measured: DataFrame, spreads: float = 3.0, least_docs: int = 200, acc
     both = sketches.join(merged, sketches["lang"].eqNullSafe(merged["all_lang"]))
     bounds = []
     for name, least in MEASURES.items():
-        sketch = F.when(F.col("n") >= least_docs, F.col(name)).otherwise(F.col(f"all_{name}"))
-        known = F.kll_sketch_get_n_double(sketch) > 0
-        low, high = (F.when(known, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.75))
+        own = F.col("n") / (F.col("n") + language_docs)
+        low, high = (own * _quantile(name, q) + (1 - own) * _quantile(f"all_{name}", q) for q in (0.25, 0.75))
         spread = spreads * F.greatest(high - low, F.lit(least))
         bounds.append(F.struct((low - spread).alias("low"), (high + spread).alias("high")).alias(f"{name}_limits"))
     return both.select(F.col("lang").alias("limits_lang"), F.col("source").alias("limits_source"), *bounds)
@@ -114,7 +120,9 @@ def judge(measured: DataFrame, bounds: DataFrame) -> DataFrame:
     """``measured`` with ``kept``: the base rule passed and every measure inside its group's limits."""
     inside = F.lit(True)
     for name, value in _shares().items():
-        inside &= F.coalesce(value.between(F.col(f"{name}_limits.low"), F.col(f"{name}_limits.high")), F.lit(True))
+        low, high = F.col(f"{name}_limits.low"), F.col(f"{name}_limits.high")
+        wider = F.greatest(F.lit(1.0), F.sqrt(MEAN_WORDS / F.col("n_words"))) if name == "word_length" else F.lit(1.0)
+        inside &= F.coalesce(F.abs(value - (low + high) / 2) <= wider * (high - low) / 2, F.lit(True))
     same = F.col("lang").eqNullSafe(F.col("limits_lang")) & F.col("source").eqNullSafe(F.col("limits_source"))
     joined = measured.join(bounds, same, "left")
     verdict = F.when(F.col("base_failed"), False).otherwise(inside)

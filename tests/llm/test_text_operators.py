@@ -278,3 +278,17 @@ def test_pipeline_stages_take_odd_rows_and_clashing_columns(spark, empty):
             assert out.columns == marked.columns, name
         assert out.count() > 20 and all(out.filter(F.col(c) != "own").count() == 0 for c in CLASHING), name
         assert stage(spark, empty, "").count() == 0
+
+
+def test_limits_of_small_groups_lean_on_their_language(spark):
+    # Made-up measures: one source with 5 documents of longer words, one with 400 ordinary ones.
+    columns = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, base_failed boolean"
+    table = [(i, "aa", "big", 100, 500 + i % 7, 0, 5, 0, False) for i in range(400)] + [(900 + i, "aa", "small", 100, 900, 0, 5, 0, False) for i in range(5)]
+    table += [(999, "aa", "big", 12, 95, 0, 5, 0, False), (998, "aa", "big", 100, 792, 0, 5, 0, False)]
+    measured = spark.createDataFrame(table, columns)
+    bounds = {r.limits_source: r.word_length_limits for r in adaptive_rules.limits(measured).collect()}
+    middle = {k: (v.low + v.high) / 2 for k, v in bounds.items()}
+    assert 5.0 < middle["big"] < 5.1 < middle["small"] < 5.3
+    kept = {r.doc_id: r.kept for r in adaptive_rules.judge(measured, adaptive_rules.limits(measured)).collect()}
+    # The same word length passes in a text of 12 words and fails in one of 100.
+    assert kept[0] and kept[999] and not kept[998]
