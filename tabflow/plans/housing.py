@@ -15,6 +15,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabflow.operators.nearby import AT, nearest_places
 from tabflow.session import checkpointed, read_table, run_dir
 
 FEATURES = ["rooms", "bedroom2", "bathroom", "car", "landsize", "building_area", "year_built"]
@@ -182,6 +183,47 @@ def run_house_price_estimates(spark: SparkSession, base: str) -> DataFrame:
     return house_price_estimates(spark, listings_table(spark, base), run_dir(spark, "house_price_model"))
 
 
+# ---------------------------------------------------------------- comparable sales
+
+
+def comparable_sales(listings: DataFrame, k: int = 5) -> DataFrame:
+    """For every listing without a price, the ``k`` nearest sales of exactly the same dwelling type.
+
+    A sale is a listing with a price.  Listings without a place or dwelling type take no part,
+    and NaN counts as missing.  Sales at equally many whole metres come in order of price,
+    suburb and address.  A listing that occurs twice gets its sales twice; a sale that does is one.
+    """
+    numbers = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in (*AT, "price")]
+    placed = listings.select("dwelling_type", "suburb", "address", *numbers).dropna(subset=["dwelling_type", *AT])
+    sale = {"price": "sale_price", "suburb": "sale_suburb", "address": "sale_address"}
+    sales, open_ = placed.where(F.col("price").isNotNull()).withColumnsRenamed(sale), placed.where(F.col("price").isNull())
+    nearest = nearest_places(open_, sales, "dwelling_type", list(sale.values()), k)
+    return open_.join(nearest, ["dwelling_type", *AT]).select(
+        "suburb", "address", "position", "sale_suburb", "sale_address", "sale_price", "metres"
+    )
+
+
+def run_comparable_sales(spark: SparkSession, base: str) -> DataFrame:
+    return comparable_sales(listings_table(spark, base))
+
+
+COMPARABLE_SALES_SQL = """
+WITH placed AS (
+  SELECT dwelling_type, suburb, address, latitude, longitude, CASE WHEN NOT isnan(price) THEN price END AS price
+  FROM house_listings WHERE NOT isnan(latitude) AND NOT isnan(longitude)),
+sales AS (SELECT DISTINCT * FROM placed WHERE price IS NOT NULL),
+listings AS (SELECT *, ROW_NUMBER() OVER () AS id FROM placed WHERE price IS NULL),
+pairs AS (
+  SELECT l.id, l.suburb, l.address, s.suburb AS sale_suburb, s.address AS sale_address, s.price AS sale_price,
+         CAST(floor(2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(s.latitude - l.latitude) / 2), 2)
+           + cos(radians(l.latitude)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - l.longitude) / 2), 2))))) AS BIGINT) AS metres
+  FROM listings l JOIN sales s USING (dwelling_type))
+SELECT suburb, address, CAST(ROW_NUMBER() OVER nearest AS INTEGER) AS position, sale_suburb, sale_address, sale_price, metres
+FROM pairs WINDOW nearest AS (PARTITION BY id ORDER BY metres, sale_price, sale_suburb, sale_address)
+QUALIFY position <= 5
+"""
+
+
 def run_house_features_prepared(spark: SparkSession, base: str) -> DataFrame:
     return house_features_prepared(listings_table(spark, base))
 

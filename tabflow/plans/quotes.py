@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabflow.functions.cleaning import parse_date_padded, plain_decimal_text, strip_chars
+from tabflow.functions.cleaning import parse_date_padded, plain_decimal_text, safe_ratio, strip_chars
 from tabflow.operators.windows import moving_average
-from tabflow.session import checkpointed, read_table, run_dir
+from tabflow.session import checkpointed, read_table, run_dir, stored
 
 EQUITY_TIES = ["open", "high", "low", "close", "adj_close", "volume"]
 COIN_TIES = ["price", "open", "high", "low"]
@@ -138,6 +138,32 @@ def run_moving_average_signals(spark: SparkSession, base: str) -> DataFrame:
     return moving_average_signals(daily_values(equity_table(spark, base), coin_quotes_cleaned(coin_table(spark, base))))
 
 
+def signal_returns(values: DataFrame, signals: DataFrame) -> DataFrame:
+    """What 1 in cash became by following ``signals``, and by holding the asset all the time.
+
+    Everything is bought on 'up' and sold on 'down', at that day's value; a second 'up' or
+    'down' in a row changes nothing.  What is still held at the end counts at the latest
+    value.  A growth that would divide by a value of 0 is null.
+    """
+    series = ["market", "symbol"]
+    in_order = Window.partitionBy(*series).orderBy("date")
+    turns = signals.withColumn("last_signal", F.lag("signal").over(in_order)).where(~F.col("signal").eqNullSafe(F.col("last_signal")))
+    trades = turns.withColumn("sold_at", F.lead("value").over(in_order)).where(F.col("signal") == "up")
+    ends = values.groupBy(*series).agg(F.min_by("value", "date").alias("first_value"), F.max_by("value", "date").alias("last_value"))
+    held = ends.join(trades.select(*series, F.col("value").alias("bought_at"), "sold_at"), series, "left")
+    growth = safe_ratio(F.coalesce("sold_at", "last_value"), F.col("bought_at"))
+    traded = held.groupBy(*series, "first_value", "last_value").agg(
+        F.count("bought_at").alias("purchases"), F.count(growth).alias("counted"), F.product(growth).alias("product")
+    )
+    signal_growth = F.when(F.col("purchases") == 0, 1.0).when(F.col("counted") == F.col("purchases"), F.col("product"))
+    return traded.select(*series, "purchases", signal_growth.alias("signal_growth"), safe_ratio("last_value", "first_value").alias("hold_growth"))
+
+
+def run_signal_returns(spark: SparkSession, base: str) -> DataFrame:
+    values = stored(daily_values(equity_table(spark, base), coin_quotes_cleaned(coin_table(spark, base))), "daily_values")
+    return signal_returns(values, moving_average_signals(values))
+
+
 _DUCKDB_VALUES = f"""
 SELECT market, symbol, date, MAX(value) AS value FROM (
   SELECT 'equity' AS market, symbol, date, close AS value FROM equity_quotes
@@ -157,6 +183,20 @@ known AS (SELECT *, LAG(signal) OVER (PARTITION BY market, symbol, year(date) OR
 SELECT market, symbol, date, value, avg_20, signal FROM known WHERE signal <> last_side
 """
 
+SIGNAL_RETURNS_SQL = f"""
+WITH turns AS (
+  SELECT *, LAG(signal) OVER (PARTITION BY market, symbol ORDER BY date) AS last_signal FROM ({MOVING_AVERAGE_SIGNALS_SQL})),
+trades AS (
+  SELECT *, LEAD(value) OVER (PARTITION BY market, symbol ORDER BY date) AS sold_at FROM turns WHERE signal IS DISTINCT FROM last_signal),
+ends AS (SELECT market, symbol, arg_min(value, date) AS first_value, arg_max(value, date) AS last_value FROM ({_DUCKDB_VALUES}) GROUP BY ALL)
+SELECT e.market, e.symbol, COUNT(t.value) AS purchases,
+       CASE WHEN COUNT(t.value) = 0 THEN 1.0
+            WHEN MIN(abs(t.value)) > 0 THEN product(COALESCE(t.sold_at, e.last_value) / t.value) END AS signal_growth,
+       CASE WHEN e.first_value <> 0 THEN e.last_value / e.first_value END AS hold_growth
+FROM ends e LEFT JOIN trades t ON t.market = e.market AND t.symbol = e.symbol AND t.signal = 'up'
+GROUP BY e.market, e.symbol, e.first_value, e.last_value
+"""
+
 # ---------------------------------------------------------------- three-asset report
 
 # The report's assets: output prefix, source ("equity" or "coin"), symbol, value column.

@@ -7,11 +7,12 @@ does not parse becomes NULL and, in the cleaned table, is set aside as a reject.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.cleaning import money_amount, parse_date_unpadded
-from tabflow.session import checkpointed, read_table, run_dir
+from tabflow.session import checkpointed, read_table, run_dir, stored
 from tabflow.sources.files import EXACT_TEXT, write_csv
 
 REPORT_KEYS = ["year", "month", "category", "sub_category"]
@@ -207,3 +208,46 @@ WITH yearly AS (
 SELECT y.*, CAST(y.profit - b.profit AS DECIMAL(28,2)) AS profit_change
 FROM yearly y LEFT JOIN yearly b ON b.year = y.year - 1 AND b.category IS NOT DISTINCT FROM y.category
 """
+
+# ---------------------------------------------------------------- baskets
+
+
+def frequently_bought_together(orders: DataFrame, percent: int = 1) -> DataFrame:
+    """Sets of two or more sub-categories that at least ``percent`` of 100 orders hold together.
+
+    An order's basket is the set of its lines' sub-categories, in lower case and without
+    surrounding blanks; orders without any do not count.  ``support`` is the share of orders
+    that hold the whole set, and ``lift`` how many times more that is than if its members
+    were bought independently.
+    """
+    lines = orders.select("order_id", F.lower(F.trim("sub_category")).alias("item")).where(F.col("item") != "")
+    baskets = stored(lines.groupBy("order_id").agg(F.collect_set("item").alias("items")), "baskets")
+    total = baskets.count()
+    # Half an order below the least count, so that no rounding of the share moves the limit.
+    least = -(-total * percent // 100)
+    growth = FPGrowth(itemsCol="items", minSupport=max(0.0, (least - 0.5) / max(total, 1)))
+    sets = stored(growth.fit(baskets).freqItemsets.select(F.array_sort("items").alias("sub_categories"), F.col("freq").alias("orders")), "frequent_sets")
+    single = sets.where(F.size("sub_categories") == 1).select(F.col("sub_categories")[0].alias("item"), (F.col("orders") / total).alias("share"))
+    members = sets.where(F.size("sub_categories") > 1).select("*", F.explode("sub_categories").alias("item")).join(single, "item")
+    by_chance = members.groupBy("sub_categories", "orders").agg(F.product("share").alias("chance"))
+    support = F.col("orders") / total
+    return by_chance.select("sub_categories", "orders", support.alias("support"), (support / F.col("chance")).alias("lift"))
+
+
+def run_frequently_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return frequently_bought_together(orders_table(spark, base))
+
+
+FREQUENTLY_BOUGHT_TOGETHER_SQL = """
+WITH items AS (
+  SELECT DISTINCT order_id, lower(trim(sub_category)) AS item FROM retail_orders WHERE trim(sub_category) <> ''),
+baskets AS (SELECT list_sort(list(item)) AS b FROM items GROUP BY order_id),
+masks AS (SELECT b, unnest(range(1, CAST(1 << len(b) AS BIGINT))) AS mask FROM baskets),
+sets AS (SELECT list_filter(b, lambda x, i: (mask >> (i - 1)) & 1 = 1) AS s FROM masks),
+counted AS (SELECT s, COUNT(*) AS orders, (SELECT COUNT(*) FROM baskets) AS total FROM sets GROUP BY s),
+frequent AS (SELECT * FROM counted WHERE 100 * orders >= total),
+members AS (SELECT s, orders, total, unnest(s) AS item FROM frequent WHERE len(s) > 1)
+SELECT m.s AS sub_categories, m.orders, m.orders / m.total AS support, m.orders / m.total / product(f.orders / f.total) AS lift
+FROM members m JOIN frequent f ON f.s = [m.item]
+GROUP BY m.s, m.orders, m.total
+"""

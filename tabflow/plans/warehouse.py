@@ -9,6 +9,8 @@ so all three writes agree.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,6 +126,76 @@ def run_state_testing_report(spark: SparkSession, base: str) -> DataFrame:
     return state_testing_report(*read_star_schema(spark, out))
 
 
+# ---------------------------------------------------------------- a star schema that grows by loads
+
+# Parquet tables of a growing star schema.  ``loads`` names the loads that are complete; facts of others do not count.
+GROWING_SCHEMAS = {**STAR_SCHEMAS, "factData": STAR_SCHEMAS["factData"] + ", Load string", "loads": "Year int, Load string"}
+
+
+def _growing_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    return spark.read.schema(GROWING_SCHEMAS[name]).parquet(f"{out}/{name}")
+
+
+def _add_keys(dimension: DataFrame, keys: DataFrame, path: str) -> None:
+    """Give each of ``keys`` that ``dimension`` lacks an id above all ids in use."""
+    key, id_name = dimension.columns
+    known = dimension.select(F.col(key).alias("known"))
+    new = keys.distinct().join(known, F.col(key).eqNullSafe(F.col("known")), "left_anti")
+    last = dimension.agg(F.max(id_name)).first()[0] or 0
+    dense_ids(new, key, id_name).select(key, (F.col(id_name) + last).alias(id_name)).write.mode("append").parquet(path)
+
+
+def add_year(spark: SparkSession, testing: DataFrame, year: int, out: str) -> bool:
+    """Add the counts of one calendar year to the star schema at ``out``; false if it holds that year already.
+
+    Dates and states already stored keep their ids.  The year counts as loaded only once all
+    its facts are stored, so a load that broke off can simply be repeated.  Loads must follow
+    one another, not run at the same time.
+    """
+    for name, schema in GROWING_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{out}/{name}")
+    if not _growing_table(spark, out, "loads").where(F.col("Year") == year).isEmpty():
+        return False
+    rows = testing.where(F.col("date").between(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31))))
+    for name, column in (("dimDate", F.col("date").alias("Date")), ("dimState", F.col("state").alias("State"))):
+        _add_keys(_growing_table(spark, out, name), rows.select(column), f"{out}/{name}")
+    load = uuid.uuid4().hex
+    facts = fact_testing(rows, _growing_table(spark, out, "dimDate"), _growing_table(spark, out, "dimState"))
+    facts.withColumn("Load", F.lit(load)).write.mode("append").parquet(f"{out}/factData")
+    spark.createDataFrame([(year, load)], GROWING_SCHEMAS["loads"]).write.mode("append").parquet(f"{out}/loads")
+    return True
+
+
+def read_growing_star(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(dim_date, dim_state, facts)`` of all complete loads at ``out``."""
+    dates, states, facts, loads = (_growing_table(spark, out, name) for name in GROWING_SCHEMAS)
+    return dates, states, facts.join(loads.select("Load"), "Load", "left_semi").drop("Load")
+
+
+def facts_per_year(dates: DataFrame, states: DataFrame, facts: DataFrame) -> DataFrame:
+    """How many facts each state has in each year, with the state's id."""
+    daily = facts.groupBy("StateId", "DateId").agg(F.count(F.lit(1)).alias("facts"))
+    named = daily.join(dates, "DateId").join(states, "StateId")
+    return named.groupBy(F.year("Date").alias("year"), "State", "StateId").agg(F.sum("facts").alias("facts"))
+
+
+def star_schema_yearly_loads(spark: SparkSession, testing: DataFrame, out: str) -> DataFrame:
+    """Load every year of ``testing`` into the star schema at ``out``, oldest first, and count its facts per year.
+
+    Years that ``out`` holds already are left as they are.
+    """
+    for row in testing.select(F.year("date").alias("year")).dropna().distinct().orderBy("year").collect():
+        add_year(spark, testing, row["year"], out)
+    return facts_per_year(*read_growing_star(spark, out))
+
+
+def run_star_schema_yearly_loads(spark: SparkSession, base: str) -> DataFrame:
+    """The facts per year after all loads; the second pass over the years finds them loaded and adds nothing."""
+    testing, out = testing_table(spark, base), run_dir(spark, "growing_star")
+    star_schema_yearly_loads(spark, testing, out)
+    return star_schema_yearly_loads(spark, testing, out)
+
+
 STAR_DIM_DATE_SQL = """
 SELECT date AS "Date", CAST(ROW_NUMBER() OVER (ORDER BY date ASC NULLS FIRST) AS BIGINT) AS "DateId"
 FROM (SELECT DISTINCT date FROM state_testing)
