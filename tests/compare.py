@@ -16,7 +16,7 @@ import duckdb
 TABLES = [
     "sale_records", "product_meta", "retail_orders", "state_testing", "equity_quotes",
     "coin_quotes", "text_lines", "news_feed", "price_ticks", "sensor_readings",
-    "device_limits", "house_listings",
+    "device_limits", "house_listings", "news_drops", "price_drops",
 ]
 
 
