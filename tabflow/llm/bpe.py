@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 
 from tabflow.llm.chunks import cut_points
 from tabflow.llm.words import code_points
+from tabflow.llm.workers import frees_memory
 from tabflow.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -171,6 +172,7 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
     shared = spark.sparkContext.broadcast(load_tokenizer(path))
 
     @F.arrow_udf("array<int>")
+    @frees_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = ChunkEncoder(Tokenizer.from_str(shared.value))
@@ -185,8 +187,6 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
                         stops.append(len(ids) // 4)
                     waiting, size = [], 0
             yield pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
-        # Workers live on after a task; later ones need the memory.
-        pa.default_memory_pool().release_unused()
 
     return run(text)
 
@@ -196,6 +196,7 @@ def decode(spark: SparkSession, ids: Column, path: str) -> Column:
     shared = spark.sparkContext.broadcast(load_tokenizer(path))
 
     @F.arrow_udf("string")
+    @frees_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(shared.value)
         for rows in batches:

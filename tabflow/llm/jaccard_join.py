@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.components import connected_components
 from tabflow.llm.words import code_points, mix, word_hashes
+from tabflow.llm.workers import frees_memory
 from tabflow.session import checkpointed, read_table, run_dir
 
 SHINGLE = 5
@@ -183,6 +184,7 @@ def text_classes(docs: DataFrame, recall: float = 0.995) -> DataFrame:
     runs = runs_needed(recall)
 
     @F.pandas_udf("node long, size int, sketch binary, buckets array<long>")
+    @frees_memory
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingle_set(t) for t in texts]
@@ -190,14 +192,18 @@ def text_classes(docs: DataFrame, recall: float = 0.995) -> DataFrame:
             yield pd.DataFrame(told | {"buckets": [path_buckets(s, runs).view(np.int64) for s in sets]})
 
     @F.pandas_udf("binary")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(shingle_set(t) >> np.uint64(32)).astype(np.uint32).tobytes() for t in texts], dtype=object)
+    @frees_memory
+    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([np.unique(shingle_set(t) >> np.uint64(32)).astype(np.uint32).tobytes() for t in texts], dtype=object)
 
+    @frees_memory
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(row.bucket, row.low, row.high, *x) for row in batch.itertuples(index=False) for x in _to_compare(row)]
             yield pd.DataFrame(found, columns=["bucket", "low", "high", "node", "side"])
 
+    @frees_memory
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [x for row in batch.itertuples(index=False) for x in _count_links(row)]

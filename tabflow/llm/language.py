@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.llm.workers import frees_memory
 from tabflow.session import read_table
 
 BUCKETS = 1 << 14
@@ -85,6 +86,7 @@ def _lowered(texts: pd.Series) -> Iterator[str]:
 def count_ngrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``lang``, ``bucket`` and ``n``: n-gram counts of all labelled texts; ``bucket`` -1 counts documents."""
 
+    @frees_memory
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters, totals = _letters(), {}
         for batch in batches:
@@ -136,6 +138,7 @@ def predict(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")
+    @frees_memory
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, letters = shared.value, _letters()
         columns = np.ascontiguousarray(model.weights.T)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.chunks import cut_points
 from tabflow.llm.words import code_points, word_hashes
+from tabflow.llm.workers import frees_memory
 from tabflow.session import read_table, run_dir
 
 #: Repeated characters or words in a row that are removed.  Either is fifty words less the chunks cut by their
@@ -69,7 +70,7 @@ def remove_repeats(docs: DataFrame, least_run: int = LEAST_RUN, least_words: int
     spark = docs.sparkSession
     columns = [c for c in docs.columns if c != "removed_chars"]
     keyed = docs.select(*columns, F.xxhash64("doc_id", "text").alias("_key"))
-    digest = F.pandas_udf(chunk_digests, "digests array<long>, stops array<int>")
+    digest = F.pandas_udf(frees_memory(chunk_digests), "digests array<long>, stops array<int>")
     path = run_dir(spark, "chunks")
     keyed.select("_key", digest("text").alias("c")).select("_key", "c.*").write.parquet(path)
     stored = spark.read.parquet(path)
@@ -81,7 +82,7 @@ def remove_repeats(docs: DataFrame, least_run: int = LEAST_RUN, least_words: int
     again = chunks.join(first, "digest").filter(F.struct("_key", "start") != F.col("first"))
     spans = again.groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("_spans"))
 
-    cut = F.pandas_udf(cut_out, "text string, removed_chars long")
+    cut = F.pandas_udf(frees_memory(cut_out), "text string, removed_chars long")
     joined = keyed.join(spans, "_key", "left").withColumn("_cut", cut("text", "_spans.start", "_spans.stop", F.lit(least_run), F.lit(least_words)))
     return joined.select(*[F.col("_cut.text").alias(c) if c == "text" else F.col(c) for c in columns], "_cut.removed_chars")
 
