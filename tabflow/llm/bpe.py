@@ -31,13 +31,15 @@ from tabflow.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes that a task remembers; when there are more, it forgets what it has not met again since the last time.
-REMEMBERED = 24 << 20
+REMEMBERED = 32 << 20
 #: Bytes of an entry besides its word and tokens, roughly.
 ENTRY = 200
 #: Which code points are white space; those behind the last entry are not.
 WHITE = np.array([chr(c).isspace() for c in range(0x3002)])
 #: Where a word begins, with the white space before it.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
+#: White space before a blank or line break, which then begins no word, or a control character that ``split_words`` uses.
+ODD_SPACE = re.compile(r"\s[ \n]|\0")
 #: Parts new words that are encoded as one text: a control character with white space before it, so a word of its own.
 MARK = " \x01"
 #: Characters of such a text, and of the documents that are encoded at once.
@@ -56,6 +58,13 @@ def split_text(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(borders, borders[1:])]
 
 
+def split_words(chunk: str) -> list[str]:
+    """The words of a chunk, each with the white space before it; plain replacement does for most chunks."""
+    if ODD_SPACE.search(chunk):
+        return WORD_START.split(chunk)
+    return chunk.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
+
 def words_at_join(left: str, right: str) -> tuple[str, str]:
     """The last word of one chunk and the first of the next."""
     at = max(left.rfind(" "), left.rfind("\n"), 0)
@@ -87,7 +96,7 @@ class ChunkEncoder:
         self.words.update(zip(words, tokens))
         self.held += ENTRY * len(words) + 4 * sum(map(len, words)) + sum(map(len, tokens))
 
-    def _encode_together(self, words: list[str]) -> None:
+    def _encode_together(self, words: list[str]) -> list[bytes]:
         """Encode words with white space before them as one text, parted by marks; one by one if the marks do not part them."""
         ids = np.array(self._ids([MARK.join(words)])[0], np.int32)
         found = np.ones(max(len(ids) - len(self.mark) + 1, 0), bool)
@@ -96,27 +105,32 @@ class ChunkEncoder:
         marks = np.flatnonzero(found).tolist()
         if len(marks) == len(words) - 1 and len(self.mark):
             edges = zip([0, *[m + len(self.mark) for m in marks]], [*marks, len(ids)])
-            tokens = [ids[a:b].tobytes() for a, b in edges]
-        else:
-            tokens = [array("i", found).tobytes() for found in self._ids(words)]
-        self._remember(words, tokens)
+            return [ids[a:b].tobytes() for a, b in edges]
+        return [array("i", found).tobytes() for found in self._ids(words)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode the words that are not known yet."""
-        again = [w for w in words if w not in self.words and w in self.older]
-        self._remember(again, [self.older[w] for w in again])
-        fresh = [w for w in words if w not in self.words]
-        alone = [w for w in fresh if not w or w[0] not in " \n" or w[-1].isspace() or MARK[1] in w]
-        self._remember(alone, [array("i", found).tobytes() for found in self._ids(alone)])
+    def _encode_words(self, words: set[str]) -> tuple[list[str], list[bytes]]:
+        """The words in some order, and the tokens of each."""
+        order = [w for w in words if not w or w[0] not in " \n" or w[-1].isspace() or MARK[1] in w]
+        tokens = [array("i", found).tobytes() for found in self._ids(order)]
         together, size = [], 0
-        for word in sorted(set(fresh).difference(alone)):
+        for word in sorted(words.difference(order)):
             together.append(word)
             size += len(word)
             if size > JOINED:
-                self._encode_together(together)
+                tokens += self._encode_together(together)
+                order += together
                 together, size = [], 0
         if together:
-            self._encode_together(together)
+            tokens += self._encode_together(together)
+        return order + together, tokens
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode the words that are not known yet."""
+        unknown = words.difference(self.words)
+        fresh = unknown.difference(self.older)
+        again = list(unknown - fresh)
+        self._remember(again, [self.older[w] for w in again])
+        self._remember(*self._encode_words(fresh))
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The tokens of each text.  A new chunk's tokens are joined from those of its words."""
@@ -126,17 +140,17 @@ class ChunkEncoder:
         keys = [[xxhash.xxh3_128_digest(p.encode("utf-8", "surrogatepass")) for p in pieces] for pieces in split]
         joins = [[words_at_join(a, b) for a, b in zip(pieces, pieces[1:])] for pieces in split]
         new = {k: p for ks, pieces in zip(keys, split) for k, p in zip(ks, pieces) if k not in self.chunks}
-        chunks = {k: WORD_START.split(p) if self.by_words else [p] for k, p in new.items()}
-        needed = {w for pairs in joins for a, b in pairs for w in (a, b, a + b)}
-        self._learn(needed.union(*chunks.values()))
+        chunks = {k: split_words(p) if self.by_words else [p] for k, p in new.items()}
+        self._learn({w for pairs in joins for pair in pairs for w in pair}.union(*chunks.values()))
+        both = dict(zip(*self._encode_words({a + b for pairs in joins for a, b in pairs})))
         for key, words in chunks.items():
-            self.chunks[key] = b"".join([self.words[w] for w in words])
+            self.chunks[key] = b"".join(map(self.words.__getitem__, words))
             self.held += ENTRY + len(self.chunks[key])
         self.encoded += len(new)
         told = []
         for pieces, ks, pairs in zip(split, keys, joins):
             tokens = [self.chunks[k] for k in ks]
-            apart = [self.words[a + b] != self.words[a] + self.words[b] for a, b in pairs]
+            apart = [both[a + b] != self.words[a] + self.words[b] for a, b in pairs]
             told.append(np.frombuffer(b"".join(self._repaired(pieces, tokens, apart) if any(apart) else tokens), np.int32))
         return told
 

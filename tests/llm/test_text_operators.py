@@ -292,3 +292,8 @@ def test_limits_of_small_groups_lean_on_their_language(spark):
     kept = {r.doc_id: r.kept for r in adaptive_rules.judge(measured, adaptive_rules.limits(measured)).collect()}
     # The same word length passes in a text of 12 words and fails in one of 100.
     assert kept[0] and kept[999] and not kept[998]
+
+
+@pytest.mark.parametrize("chunk", ["", " ", " a b\nc", "a  b", "a \n b\n\nc ", "a\t b\r\nc", "a\0b \0 c", "　 a  b", " ends \n"])
+def test_quick_word_split_equals_the_pattern(chunk):
+    assert [w for w in bpe.split_words(chunk) if w] == [w for w in bpe.WORD_START.split(chunk) if w]
