@@ -45,6 +45,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def sized_session(spark: SparkSession, rows: int, rows_per_partition: int) -> SparkSession:
+    """A session with the settings of ``spark`` but one shuffle partition per ``rows_per_partition`` rows, never more than ``spark`` has.
+
+    A stream keeps as many state partitions as its session has shuffle partitions when it first
+    starts, and every micro-batch stores each of them, so a small feed wants few.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    wanted = min(int(spark.conf.get(partitions)), max(1, -(-rows // rows_per_partition)))
+    sized = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if sized.conf.get(name, None) != value and sized.conf.isModifiable(name):
+            sized.conf.set(name, value)
+    sized.conf.set(partitions, wanted)
+    return sized
+
+
 def table_path(base: str, name: str) -> str:
     """Path of table ``name`` stored as ``<base>/<name>.parquet``."""
     return os.path.join(base, f"{name}.parquet")

@@ -145,18 +145,19 @@ def _spread_hot_keys(
     repeated once per salt.  A pair with the same key then meets under exactly one salt, so
     the output is unchanged.  With ``busy`` only the keys in it are split, each by its own
     number of splits; otherwise every key is split ``salts`` ways.  Adaptive skew handling
-    does not apply to streams.
+    does not apply to streams.  The few keys of ``busy`` become part of the query, which
+    saves every micro-batch two joins.
     """
     if salts <= 1 and busy is None:
         return many, few, []
     salt, splits = "__tabflow_salt", F.lit(salts).cast("long")
     columns = many.columns
     if busy is not None:
-        held = F.broadcast(busy.select(key, F.col("splits").alias("__tabflow_splits")))
-        many, few = many.join(held, key, "left"), few.join(held, key, "left")
-        splits = F.coalesce("__tabflow_splits", F.lit(1).cast("long"))
-    many = many.withColumn(salt, F.pmod(F.xxhash64(*columns), splits)).drop("__tabflow_splits")
-    few = few.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), splits - 1))).drop("__tabflow_splits")
+        held = [F.lit(v) for r in busy.select(key, "splits").orderBy(key).collect() for v in r]
+        one = F.lit(1).cast("long")
+        splits = F.coalesce(F.try_element_at(F.create_map(*held), F.col(key)).cast("long"), one) if held else one
+    many = many.withColumn(salt, F.pmod(F.xxhash64(*columns), splits))
+    few = few.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), splits - 1)))
     return many, few, [salt]
 
 

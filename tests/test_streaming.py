@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.plans import sales
-from tabflow.session import read_table
+from tabflow.session import read_table, sized_session
 from tabflow.streaming import ingest, jobs, lateness, runs
 from tabflow.streaming.runner import run_available
 from tabflow.streaming.sources import (
@@ -325,3 +325,14 @@ def test_only_busy_keys_are_split(spark, sf001):
     for join in (jobs.price_news_join, jobs.news_price_interval_join):
         plain, split = join(prices, news, salts=1), join(prices, news, busy=busy)
         assert plain.count() == split.count() and plain.exceptAll(split).count() == 0
+
+
+def test_a_sized_session_keeps_the_other_settings(spark):
+    caller = spark.newSession()
+    caller.conf.set("spark.sql.shuffle.partitions", "50")
+    caller.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    for rows, wanted in ((0, "1"), (21, "3"), (9000, "50")):
+        sized = sized_session(caller, rows, 10)
+        assert sized.conf.get("spark.sql.shuffle.partitions") == wanted
+        assert sized.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert caller.conf.get("spark.sql.shuffle.partitions") == "50"
