@@ -36,6 +36,14 @@ def _tie_breakers(df: DataFrame, order_by: list[str]) -> list[str]:
     ]
 
 
+def parts_for(df: DataFrame, rows_per_part: int = 1_000_000) -> int:
+    """How many partitions to deal ``df`` over, so that a task's share stays the same size however many rows there are.
+
+    Small inputs get one for every core.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_part))
+
+
 def global_row_number(
     df: DataFrame,
     order_by: list[str],

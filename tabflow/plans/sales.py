@@ -11,7 +11,7 @@ reduce the other side to distinct keys first, and reports that only need sums pe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from tabflow.operators.joins import (
     rows_without_match,
     rows_without_match_outer_form,
 )
-from tabflow.operators.numbering import global_row_number
+from tabflow.operators.numbering import global_row_number, parts_for
 from tabflow.operators.ranking import rank_within, top_k
 from tabflow.session import checkpointed, read_table, run_dir, table_path
 
@@ -535,64 +535,58 @@ def sales_cube(enriched: DataFrame) -> DataFrame:
     """Sums of every numeric sale column by product name × sale date with all subtotals.
 
     ``grouping_id`` tells subtotal NULLs (1: date rolled up, 2: name rolled up, 3: grand
-    total) from NULLs in the data.  Planned as an Expand feeding a partial aggregate, so
-    each input row becomes three pre-aggregated rows before the shuffle; the grand total
-    is a global aggregate and exists even for an empty input.
+    total) from NULLs in the data.  The subtotals are summed from the sums per name and
+    date; the grand total is a global aggregate and exists even for an empty input.
     """
-    return _cube(
-        enriched,
-        F.sum(F.col("item_id").cast("decimal(38,0)")),
-        F.sum("item_qty"),
-        F.sum("unit_price"),
-        F.sum("total_amount"),
-    )
+    parts = parts_for(enriched)
+    return _cube(_summed(enriched.withColumns(_summands()), parts, "product_name", "date_of_sale"), parts)
+
+
+_SUMS = {"item_id_sum": "decimal(38,0)", "item_qty_sum": "bigint", "unit_price_sum": "bigint", "total_amount_sum": "bigint"}
+
+
+def _summands() -> dict[str, Column]:
+    """The numeric sale columns under the names and types of their sums."""
+    return {name: F.col(name.removesuffix("_sum")).cast(kind) for name, kind in _SUMS.items()}
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).cast(kind).alias(name) for name, kind in _SUMS.items()]
 
 
-def _cube(rows: DataFrame, item_id_sum, item_qty_sum, unit_price_sum, total_amount_sum) -> DataFrame:
-    """Grouping sets (name, date), (name) and (date), plus the grand total.
+def _summed(rows: DataFrame, parts: int, *keys: str) -> DataFrame:
+    """The sums per ``keys``, whose rows are dealt over ``parts`` tasks first, so that none holds more groups as the table grows."""
+    return rows.repartition(parts, *keys).groupBy(*keys).agg(*_sums())
+
+
+def _cube(daily: DataFrame, parts: int) -> DataFrame:
+    """Grouping sets (name, date), (name) and (date), plus the grand total, from the sums per name and date.
 
     The grand total is a global aggregate, which gives exactly one row even for an empty
-    input, where a cube's empty grouping set would give none.  Both branches start from
-    the same pre-aggregated rows, and Spark reuses that shuffle (``ReusedExchange``), so
-    the sales are read once.
+    input, where a cube's empty grouping set would give none.  The result is sorted by name
+    over ``parts`` ranges.
     """
     dims = ["product_name", "date_of_sale"]
-    sums = [
-        item_id_sum.cast("decimal(38,0)").alias("item_id_sum"),
-        item_qty_sum.cast("bigint").alias("item_qty_sum"),
-        unit_price_sum.cast("bigint").alias("unit_price_sum"),
-        total_amount_sum.cast("bigint").alias("total_amount_sum"),
-    ]
-    parts = rows.groupingSets([dims, dims[:1], dims[1:]], *dims).agg(
-        F.grouping_id().cast("int").alias("grouping_id"), *sums
+    daily = checkpointed(daily)  # every level starts from these sums
+    subtotals = daily.groupingSets([dims[:1], dims[1:]], *dims).agg(F.grouping_id().cast("int").alias("grouping_id"), *_sums())
+    total = daily.agg(*_sums()).select(
+        F.lit(None).cast("string").alias("product_name"), F.lit(None).cast("date").alias("date_of_sale"), F.lit(3).alias("grouping_id"), *_SUMS
     )
-    total = rows.agg(*sums).select(
-        F.lit(None).cast("string").alias("product_name"),
-        F.lit(None).cast("date").alias("date_of_sale"),
-        F.lit(3).alias("grouping_id"),
-        "item_id_sum",
-        "item_qty_sum",
-        "unit_price_sum",
-        "total_amount_sum",
-    )
-    return parts.unionByName(total).orderBy(F.col("product_name").asc_nulls_first())
+    levels = daily.select(*dims, F.lit(0).alias("grouping_id"), *_SUMS).unionByName(subtotals).unionByName(total)
+    by_name = F.col("product_name").asc_nulls_first()
+    return levels.repartitionByRange(parts, by_name).sortWithinPartitions(by_name)
 
 
 def sales_cube_from_tables(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     """:func:`sales_cube` of the enriched sales, with sales summed per (item, day) before
     the catalogue join and per (name, day) after it, so the join sees item-days and the
-    cube's Expand name-days rather than sale lines.  Sums of sums equal the sums, NULL handling included."""
-    per_item_day = sales.groupBy("item_id", "date_of_sale").agg(
-        F.sum(F.col("item_id").cast("decimal(38,0)")).alias("s_id"),
-        F.sum("item_qty").alias("s_qty"),
-        F.sum("unit_price").alias("s_price"),
-        F.sum("total_amount").alias("s_amount"),
-    )
-    named = per_item_day.join(catalogue.select("item_id", "product_name"), "item_id", "inner")
-    sums = [F.sum(c).alias(c) for c in ("s_id", "s_qty", "s_price", "s_amount")]
-    # Both parts of the cube start from these sums, so the join runs once.
-    daily = checkpointed(named.groupBy("product_name", "date_of_sale").agg(*sums))
-    return _cube(daily, F.sum("s_id"), F.sum("s_qty"), F.sum("s_price"), F.sum("s_amount"))
+    cube name-days rather than sale lines.  Sums of sums equal the sums, NULL handling included.
+
+    Every step is dealt over as many tasks as the number of sale lines asks for."""
+    parts = parts_for(sales)
+    per_item_day = _summed(sales.withColumns(_summands()), parts, "item_id", "date_of_sale")
+    named = per_item_day.repartition(parts, "item_id").join(catalogue.select("item_id", "product_name").repartition(parts, "item_id"), "item_id")
+    return _cube(_summed(named, parts, "product_name", "date_of_sale"), parts)
 
 
 def run_sales_cube(spark: SparkSession, base: str) -> DataFrame:

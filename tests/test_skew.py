@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tabflow.operators.numbering import global_row_number
+from tabflow.operators.numbering import global_row_number, parts_for
 from tabflow.operators.ranking import rank_within
 from tabflow.plans import sales
 
@@ -64,3 +64,15 @@ def test_ranks_do_not_depend_on_block_size(spark):
     a = sorted(tuple(r) for r in plain.select("date_of_sale", "total_amount", "item_id", "r").collect())
     b = sorted(tuple(r) for r in blocked.select("date_of_sale", "total_amount", "item_id", "r").collect())
     assert a == b and len(a) == N
+
+
+def test_shares_of_the_cube_do_not_grow_with_the_sales(spark, monkeypatch):
+    s = skewed_sales(spark)
+    catalogue = spark.range(1000).select(
+        F.col("id").alias("item_id"), F.concat(F.lit("p"), F.col("id")).alias("product_name"), F.lit("t").alias("product_type"))
+    monkeypatch.setattr(sales, "parts_for", lambda df: parts_for(df, 1000))
+    cube = sales.sales_cube_from_tables(s, catalogue)
+    sizes = [r["count"] for r in cube.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert len(sizes) > 15 and max(sizes) < cube.count() / 8
+    names = [r.product_name or "" for r in cube.select("product_name").collect()]
+    assert names == sorted(names)
