@@ -488,8 +488,9 @@ def reconciled_sales(sales: DataFrame) -> DataFrame:
 
     The exports overlap, so a line that both hold is one sale, while a line that one export
     repeats was sold that many times.  Exporting a whole file again changes nothing.
+    Equal lines are dealt to one of as many tasks as the number of rows asks for, where both counts are made.
     """
-    per_export = sales.groupBy(*SALE_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("times"))
+    per_export = sales.repartition(parts_for(sales), *SALE_COLUMNS).groupBy(*SALE_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("times"))
     return per_export.groupBy(*SALE_COLUMNS).agg(F.max("times").alias("times"))
 
 

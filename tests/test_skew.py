@@ -76,3 +76,11 @@ def test_shares_of_the_cube_do_not_grow_with_the_sales(spark, monkeypatch):
     assert len(sizes) > 15 and max(sizes) < cube.count() / 8
     names = [r.product_name or "" for r in cube.select("product_name").collect()]
     assert names == sorted(names)
+
+
+def test_equal_sale_lines_meet_in_small_shares(spark, monkeypatch):
+    monkeypatch.setattr(sales, "parts_for", lambda df: parts_for(df, 1000))
+    lines = sales.reconciled_sales(skewed_sales(spark))
+    sizes = [r["count"] for r in lines.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert len(sizes) == N // 1000 and max(sizes) < N / 10
+    assert lines.agg(F.sum("times")).first()[0] == N
