@@ -16,6 +16,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +27,21 @@ from tokenizers import Tokenizer
 
 from tabflow.llm.chunks import cut_points
 from tabflow.llm.words import code_points
-from tabflow.llm.workers import frees_memory
+from tabflow.llm.workers import frees_memory, give_back_memory, no_cycle_search
 from tabflow.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes that a task remembers; when there are more, it forgets what it has not met again since the last time.
 REMEMBERED = 32 << 20
 #: Bytes of an entry besides its word and tokens, roughly.
-ENTRY = 200
+ENTRY = 150
 #: Which code points are white space; those behind the last entry are not.
 WHITE = np.array([chr(c).isspace() for c in range(0x3002)])
 #: Where a word begins, with the white space before it.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
-#: White space before a blank or line break, which then begins no word, or a control character that ``split_words`` uses.
+#: White space before a blank or line break, which then begins no word, or the control character that ``split_words`` uses.
 ODD_SPACE = re.compile(r"\s[ \n]|\0")
-#: Parts new words that are encoded as one text: a control character with white space before it, so a word of its own.
-MARK = " \x01"
-#: Characters of such a text, and of the documents that are encoded at once.
-JOINED = 1 << 16
+#: Characters of the documents that are encoded, and handed on, at once.
 AT_ONCE = 1 << 17
 
 
@@ -87,42 +85,31 @@ class ChunkEncoder:
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.held = self.encoded = 0
-        self.mark = np.array(self._ids([f"a{MARK} a"])[0][1:-1], np.int32)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _remember(self, words: list[str], tokens: list[bytes]) -> None:
         self.words.update(zip(words, tokens))
-        self.held += ENTRY * len(words) + 4 * sum(map(len, words)) + sum(map(len, tokens))
+        self.held += ENTRY * len(words) + 2 * sum(map(len, words)) + sum(map(len, tokens))
 
     def _encode_together(self, words: list[str]) -> list[bytes]:
-        """Encode words with white space before them as one text, parted by marks; one by one if the marks do not part them."""
-        ids = np.array(self._ids([MARK.join(words)])[0], np.int32)
-        found = np.ones(max(len(ids) - len(self.mark) + 1, 0), bool)
-        for k, token in enumerate(self.mark):
-            found &= ids[k : k + len(found)] == token
-        marks = np.flatnonzero(found).tolist()
-        if len(marks) == len(words) - 1 and len(self.mark):
-            edges = zip([0, *[m + len(self.mark) for m in marks]], [*marks, len(ids)])
-            return [ids[a:b].tobytes() for a, b in edges]
-        return [array("i", found).tobytes() for found in self._ids(words)]
+        """Encode words with white space before them as one text, parted by where tokens start; one by one if a token crosses words."""
+        found = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        starts, stops = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found)).reshape(-1, 2).T
+        edges = np.cumsum([len(w) for w in words])
+        ends = np.searchsorted(starts, edges)
+        if not len(found) or ends[-1] < len(found) or (np.diff(starts) < 0).any() or (stops[ends - 1] > edges).any():
+            return [array("i", found).tobytes() for found in self._ids(words)]
+        ids, ends = np.array(found.ids, np.int32).tobytes(), (4 * ends).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def _encode_words(self, words: set[str]) -> tuple[list[str], list[bytes]]:
         """The words in some order, and the tokens of each."""
-        order = [w for w in words if not w or w[0] not in " \n" or w[-1].isspace() or MARK[1] in w]
-        tokens = [array("i", found).tobytes() for found in self._ids(order)]
-        together, size = [], 0
-        for word in sorted(words.difference(order)):
-            together.append(word)
-            size += len(word)
-            if size > JOINED:
-                tokens += self._encode_together(together)
-                order += together
-                together, size = [], 0
-        if together:
-            tokens += self._encode_together(together)
-        return order + together, tokens
+        alone = [w for w in words if not w or w[0] not in " \n" or w[-1].isspace()] if self.by_words else list(words)
+        together = list(words.difference(alone))
+        tokens = [array("i", found).tobytes() for found in self._ids(alone)]
+        return alone + together, tokens + (self._encode_together(together) if together else [])
 
     def _learn(self, words: set[str]) -> None:
         """Encode the words that are not known yet."""
@@ -181,6 +168,20 @@ def load_tokenizer(path: str) -> str:
     return tokenizer.to_str()
 
 
+def token_arrays(encoder: ChunkEncoder, texts: pa.Array) -> Iterator[pa.ListArray]:
+    """The tokens of ``texts`` in small arrays, so that those of a whole batch never wait in memory together."""
+    waiting, size = [], 0
+    for i, text in enumerate(texts, 1):
+        waiting.append(text.as_py() or "")
+        size += len(waiting[-1])
+        if size > AT_ONCE or i == len(texts):
+            with no_cycle_search():
+                tokens = encoder.encode_all(waiting)
+            stops = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(stops), pa.array(np.concatenate(tokens)))
+            waiting, size = [], 0
+
+
 def encode(spark: SparkSession, text: Column, path: str) -> Column:
     """Token ids of ``text`` under the tokenizer file at ``path`` (read on the driver); null counts as empty."""
     shared = spark.sparkContext.broadcast(load_tokenizer(path))
@@ -190,17 +191,9 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = ChunkEncoder(Tokenizer.from_str(shared.value))
+        give_back_memory()  # loading takes more than the tokenizer keeps
         for texts in batches:
-            ids, stops, waiting, size = bytearray(), [0], [], 0
-            for i, text in enumerate(texts, 1):
-                waiting.append(text.as_py() or "")
-                size += len(waiting[-1])
-                if size > AT_ONCE or i == len(texts):
-                    for tokens in encoder.encode_all(waiting):
-                        ids += tokens.tobytes()
-                        stops.append(len(ids) // 4)
-                    waiting, size = [], 0
-            yield pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+            yield from token_arrays(encoder, texts)
 
     return run(text)
 

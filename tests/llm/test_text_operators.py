@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -142,6 +143,15 @@ def test_chunked_encoding_equals_the_whole_text(name):
     assert encoder.encoded - before < len(bpe.split_text(shared)) / 2
 
 
+def test_tokens_are_handed_on_in_small_arrays():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [prose(i, 400) for i in range(200)] + [None, ""]
+    parts = list(bpe.token_arrays(bpe.ChunkEncoder(tokenizer), pa.array(texts)))
+    longest = max(len(t or "") for t in texts)
+    assert len(parts) > 2 and all(len(p.values) <= bpe.AT_ONCE + longest for p in parts)
+    assert [ids for p in parts for ids in p.to_pylist()] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_flow_meets_overlapping_quotas_with_least_repetition():
     taken = mixing.route({("a",): 10, ("a", "b"): 10, (None,): 5}, {"a": 12, "b": 8, None: 9})
     assert taken == {("a",): 10, ("a", "b"): 10, (None,): 9}
