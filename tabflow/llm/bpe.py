@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 ODD_SPACE = re.compile(r"\s[ \n]|\0")
 #: Characters of the documents that are encoded, and handed on, at once.
 AT_ONCE = 1 << 17
+#: Documents that are decoded at once.
+DECODED = 256
 
 
 def split_text(text: str) -> list[str]:
@@ -160,6 +163,22 @@ class ChunkEncoder:
         return out
 
 
+class Decoder:
+    """Decodes lists of tokens; where the tokenizer only puts blanks between tokens, whole arrays at a time."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        known = tokenizer.get_vocab(with_added_tokens=True)
+        names = [tokenizer.id_to_token(i) for i in range(max(known.values(), default=-1) + 1)]
+        self.names = pa.array(names, pa.string()) if tokenizer.decoder is None and None not in names else None
+
+    def decode_all(self, rows: pa.ListArray) -> pa.Array:
+        if self.names is None:
+            return pa.array((self.tokenizer.decode(r, skip_special_tokens=False) for r in rows.to_pylist()), pa.string())
+        stops = pc.subtract(rows.offsets, rows.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(stops, self.names.take(rows.flatten())), " ")
+
+
 def load_tokenizer(path: str) -> str:
     """The tokenizer file as text, without truncation and padding."""
     tokenizer = Tokenizer.from_file(path)
@@ -205,9 +224,11 @@ def decode(spark: SparkSession, ids: Column, path: str) -> Column:
     @F.arrow_udf("string")
     @frees_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(shared.value)
+        decoder = Decoder(Tokenizer.from_str(shared.value))
+        give_back_memory()
         for rows in batches:
-            yield pa.array((tokenizer.decode(r.values.to_numpy().tolist(), skip_special_tokens=False) for r in rows), pa.string())
+            for start in range(0, len(rows), DECODED):
+                yield decoder.decode_all(rows.slice(start, DECODED))
 
     return run(ids)
 

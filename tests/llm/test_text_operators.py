@@ -152,6 +152,16 @@ def test_tokens_are_handed_on_in_small_arrays():
     assert [ids for p in parts for ids in p.to_pylist()] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_decoding_arrays_equals_the_tokenizer(name):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    ids = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in [*ODD, "X, <|endoftext|> é don't", prose(3, 50)]]
+    decoder = bpe.Decoder(tokenizer)
+    assert (decoder.names is not None) == (tokenizer.decoder is None)
+    told = decoder.decode_all(pa.array(ids, pa.list_(pa.int32())).slice(1))
+    assert told.to_pylist() == [tokenizer.decode(i, skip_special_tokens=False) for i in ids[1:]]
+
+
 def test_flow_meets_overlapping_quotas_with_least_repetition():
     taken = mixing.route({("a",): 10, ("a", "b"): 10, (None,): 5}, {"a": 12, "b": 8, None: 9})
     assert taken == {("a",): 10, ("a", "b"): 10, (None,): 9}
