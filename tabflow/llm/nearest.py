op7_nearest_vectors: count collisions over whole lines and sort only the best scores

Symptom: The search for nearest vectors spent nearly all of its CPU time in Python.
Evidence: A profile of one block put about 60 % of the time into gathering the members of every widened window, the rest mostly into scoring and fully sorting the candidates and building a table per query.
Fix: Each vector's position on every line is kept, so one comparison counts a whole width, starting at the width the previous query needed. Only scores that can be among the best are sorted, and a block gives one table. The vectors verified and the results are the same.
Effect: at 0.6 GB of input CPU 218 -> 203 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 11413 -> 3736 s, shuffle 3.13 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 302 -> 98 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 0.6 GB of input CPU 230 -> 171 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product with collision-counting hashing.
 
 Every vector is projected on random lines, and each line keeps its vectors sorted.  A
-query opens a window around its own place on every line and widens all windows step by
-step, which re-uses the sorted lines for every radius.  Vectors that fall into enough
-windows are verified with their exact inner product.
+query opens a window around its own place on every line and widens all windows together
+until enough vectors fall into most of them.  Those are verified with their exact inner
+product.
 
 Vectors are indexed in blocks, and queries meet every block in blocks of their own, so a
 task's memory does not depend on the size of the table.
@@ -46,35 +46,52 @@ class CollisionIndex:
         lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, LINES))
         self.lines = lines[:-1]
         places = (vectors @ lines[:-1] + level[:, None] * lines[-1]).T
-        self.order = np.argsort(places, axis=1).astype(np.int32)
-        self.places = np.take_along_axis(places, self.order, axis=1)
+        order = np.argsort(places, axis=1)
+        self.places = np.take_along_axis(places, order, axis=1)
+        # Each vector's position on every line, in the smallest type that holds them all.
+        self.ranks = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self.ranks, order, np.arange(len(vectors), dtype=self.ranks.dtype)[None], axis=1)
         self.spread = places.std() or 1.0
 
+    def within(self, window: np.ndarray) -> np.ndarray:
+        """The vectors inside enough of the lines' windows, each given by its first and its end position."""
+        first, end = window[:, :1], window[:, 1:]
+        inside = (self.ranks >= first) & (self.ranks < end)
+        return np.flatnonzero(inside.sum(axis=0, dtype=np.uint8) >= int(COLLISIONS * LINES))
+
     def candidates(self, queries: np.ndarray, least: int):
-        """For each query the vectors to verify: ``least`` or more, if there are as many."""
+        """For each query the vectors to verify: ``least`` or more, if there are as many.
+
+        They are those of the narrowest windows that hold enough.  Wider windows never hold
+        fewer, so the search for them starts at the width that the query before needed.
+        """
         scale = self.longest / np.linalg.norm(queries, axis=1)
         own = (queries * scale[:, None]) @ self.lines
-        edges = np.empty((len(queries), LINES, len(WIDTHS), 2), np.int64)
+        edges = np.empty((len(queries), len(WIDTHS), LINES, 2), self.ranks.dtype)
         for line in range(LINES):
             for side, sign in enumerate((-1, 1)):
                 reach = own[:, line, None] + sign * WIDTHS * self.spread
-                edges[:, line, :, side] = np.searchsorted(self.places[line], reach, "right" if side else "left")
-        needed = int(COLLISIONS * LINES)
-        for mine in edges:
-            counts = np.zeros(len(self.vectors), np.int64)
-            left = right = mine[:, 0, 0]
-            for k in range(len(WIDTHS)):
-                low, high = mine[:, k, 0], mine[:, k, 1]
-                if k == 0:
-                    right = left = low
-                new = [self.order[i, a:b] for i in range(LINES) for a, b in ((low[i], left[i]), (right[i], high[i])) if b > a]
-                if new:
-                    counts += np.bincount(np.concatenate(new), minlength=len(counts))
-                left, right = low, high
-                found = np.flatnonzero(counts >= needed)
-                if len(found) >= least:
-                    break
-            yield found if len(found) >= least else np.arange(len(counts))
+                edges[:, :, line, side] = np.searchsorted(self.places[line], reach, "right" if side else "left")
+        width = 0
+        for windows in edges:
+            found = self.within(windows[width])
+            while len(found) < least and width < len(WIDTHS) - 1:
+                width += 1
+                found = self.within(windows[width])
+            while width > 0 and len(narrower := self.within(windows[width - 1])) >= least:
+                width -= 1
+                found = narrower
+            yield found if len(found) >= least else np.arange(len(self.vectors))
+
+
+def best_first(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` highest scores, equal ones by id; only those that can be among them are sorted."""
+    if len(scores) > k:
+        last = np.partition(-scores, k - 1)[k - 1]
+        held = np.flatnonzero(~(-scores > last))
+    else:
+        held = np.arange(len(scores))
+    return held[np.lexsort((ids[held], -scores[held]))[:k]]
 
 
 def search_block(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -85,15 +102,17 @@ def search_block(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFr
     ids = rows["vec_id"].to_numpy()
     vectors, wanted = (np.stack(x["vector"].to_numpy()).astype(np.float64) for x in (rows, queries))
     index = CollisionIndex(vectors)
-    found = []
+    asked, near_ids, near_scores = [], [], []
     least = min(len(ids), k + 1 + int(VERIFIED * len(ids)))
     for query, vector, near in zip(queries["vec_id"], wanted, index.candidates(wanted, least)):
         near = near[ids[near] != query]
         # Unlike a matrix product, this gives equal vectors equal scores.
         scores = np.einsum("ij,j->i", vectors[near], vector)
-        best = np.lexsort((ids[near], -scores))[:k]
-        found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": scores[best]}))
-    return pd.concat(found)[columns]
+        best = best_first(scores, ids[near], k)
+        asked.append(np.full(len(best), query))
+        near_ids.append(ids[near[best]])
+        near_scores.append(scores[best])
+    return pd.DataFrame(dict(zip(columns, map(np.concatenate, (asked, near_ids, near_scores)))))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:

@@ -262,6 +262,29 @@ def test_equal_vectors_come_in_order_of_their_ids(spark):
         assert [r.vec_id for r in out] == [i for g in groups for i in range(g * 5, g * 5 + 5) if i]
 
 
+def test_vectors_to_verify_lie_in_the_narrowest_windows_that_hold_enough():
+    rng = np.random.default_rng(3)
+    vectors = np.repeat(rng.standard_normal((150, 6)), 2, axis=0) * rng.choice([1.0, 5.0], (300, 1))
+    index, queries = nearest.CollisionIndex(vectors), vectors[::9]
+    own = queries * (index.longest / np.linalg.norm(queries, axis=1))[:, None] @ index.lines
+    placed = np.empty((nearest.LINES, 300))
+    np.put_along_axis(placed, np.argsort(index.ranks, axis=1), index.places, axis=1)
+    for least in (1, 40, 300):
+        for place, found in zip(own, index.candidates(queries, least)):
+            reach = nearest.WIDTHS[:, None, None] * index.spread
+            inside = (placed >= place[:, None] - reach) & (placed <= place[:, None] + reach)
+            held = inside.sum(axis=1) >= int(nearest.COLLISIONS * nearest.LINES)
+            enough = [h for h in held if h.sum() >= least]
+            assert found.tolist() == (np.flatnonzero(enough[0]) if enough else np.arange(300)).tolist()
+
+
+def test_best_scores_keep_ties_and_put_missing_ones_last():
+    scores, ids = np.array([1.0, np.nan, 3.0, 1.0, 1.0, 2.0]), np.array([9, 1, 4, 7, 7, 5])
+    assert [nearest.best_first(scores, ids, k).tolist() for k in (1, 3, 4)] == [[2], [2, 5, 3], [2, 5, 3, 4]]
+    assert nearest.best_first(scores, ids, 6).tolist() == [2, 5, 3, 4, 0, 1]
+    assert nearest.best_first(scores[:0], ids[:0], 3).tolist() == []
+
+
 def test_quality_without_labels(spark, empty):
     docs, labels = rows(spark, ["a b", None]), spark.createDataFrame([], "doc_id long, quality int")
     assert [r.score for r in quality.score(docs, quality.train(docs, labels)).collect()] == [0.5, 0.5]
