sales_cube: deal sale lines once for the daily sums and the catalogue join

Symptom: The cube of 3.3 million sale lines, 20 MB as Parquet, wrote 287 MB of shuffle data.
Evidence: The lines were shuffled by item and day for their sums (85 MB), and the sums, nearly as many rows, again by item for the join (79 MB).
Fix: Lines are dealt once by item, as narrow columns; sums and join both use that deal. The days of an item with over a thousandth of the sales go to several tasks, found from a count per item. Fewer than a thousand such items are broadcast at any size.
Effect: at 1 GB of input CPU 717 -> 734 s, shuffle 3.82 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3428 -> 2742 s, shuffle 29.17 -> 22.63 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.54 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 512 -> 640 s, shuffle 3.39 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.25 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -25,6 +25,7 @@ from tabflow.operators.joins import (
 from tabflow.operators.numbering import global_row_number, parts_for
 from tabflow.operators.ranking import rank_within, top_k
 from tabflow.session import checkpointed, read_table, run_dir, table_path
+from tabflow.streaming.jobs import busy_keys
 
 FIRST_EXPORT = "sales_1.csv"
 SECOND_EXPORT = "sales_2.csv"
@@ -578,16 +579,33 @@ def _cube(daily: DataFrame, parts: int) -> DataFrame:
     return levels.repartitionByRange(parts, by_name).sortWithinPartitions(by_name)
 
 
+def _dealt_by_item(sales: DataFrame, catalogue: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
+    """Sales and catalogue dealt alike over ``parts`` tasks by item and ``slice``.
+
+    An item with more than a thousandth of the sales has its days dealt over several slices,
+    and its catalogue rows are repeated for each; all others have one.
+    """
+    busy = F.broadcast(busy_keys(sales, "item_id", 1000))  # fewer than a thousand rows at any size
+    splits = F.coalesce("splits", F.lit(1).cast("long"))
+    sliced = sales.join(busy, "item_id", "left").withColumn("slice", F.pmod(F.xxhash64("date_of_sale"), splits)).drop("splits")
+    repeated = catalogue.join(busy, "item_id", "left").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), splits - 1))).drop("splits")
+    return sliced.repartition(parts, "item_id", "slice"), repeated.repartition(parts, "item_id", "slice")
+
+
 def sales_cube_from_tables(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     """:func:`sales_cube` of the enriched sales, with sales summed per (item, day) before
     the catalogue join and per (name, day) after it, so the join sees item-days and the
     cube name-days rather than sale lines.  Sums of sums equal the sums, NULL handling included.
 
-    Every step is dealt over as many tasks as the number of sale lines asks for."""
+    Every step is dealt over as many tasks as the number of sale lines asks for.  The sums per
+    item and day and the join share one deal of the sale lines, over twice as many tasks because
+    each holds what both need."""
     parts = parts_for(sales)
-    per_item_day = _summed(sales.withColumns(_summands()), parts, "item_id", "date_of_sale")
-    named = per_item_day.repartition(parts, "item_id").join(catalogue.select("item_id", "product_name").repartition(parts, "item_id"), "item_id")
-    return _cube(_summed(named, parts, "product_name", "date_of_sale"), parts)
+    lines, named = _dealt_by_item(
+        sales.select("item_id", "date_of_sale", "item_qty", "unit_price", "total_amount"), catalogue.select("item_id", "product_name"), 2 * parts
+    )
+    per_item_day = lines.withColumns(_summands()).groupBy("item_id", "slice", "date_of_sale").agg(*_sums())
+    return _cube(_summed(per_item_day.join(named, ["item_id", "slice"]), parts, "product_name", "date_of_sale"), parts)
 
 
 def run_sales_cube(spark: SparkSession, base: str) -> DataFrame:

@@ -78,6 +78,28 @@ def test_shares_of_the_cube_do_not_grow_with_the_sales(spark, monkeypatch):
     assert names == sorted(names)
 
 
+def test_a_busy_item_is_dealt_by_day_and_joined_once(spark):
+    s = skewed_sales(spark)
+    catalogue = spark.createDataFrame([(i, f"p{i}") for i in [*range(1000), 7]], "item_id long, product_name string")
+    lines, named = sales._dealt_by_item(s, catalogue, 24)
+    sizes = [r["count"] for r in lines.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(sizes) == N and max(sizes) < N / 6
+    assert lines.join(named, ["item_id", "slice"]).count() == s.join(catalogue, "item_id").count()
+
+
+def test_the_cube_deals_sale_lines_once_for_sums_and_join(spark, monkeypatch):
+    s = skewed_sales(spark)
+    odd = s.limit(50).withColumns({"date_of_sale": F.lit(None).cast("date"), "item_qty": F.lit(None).cast("int")})
+    s = s.union(odd).union(odd.withColumn("item_id", F.lit(None).cast("bigint")))
+    names = [(i, None if i % 50 == 0 else f"p{i % 90}") for i in [*range(900), 7, 8]]
+    catalogue = spark.createDataFrame(names, "item_id long, product_name string").withColumn("product_type", F.lit("t"))
+    plans, kept = [], sales.checkpointed
+    monkeypatch.setattr(sales, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or kept(df))
+    cube = sales.sales_cube_from_tables(s, catalogue).collect()
+    assert plans[0].count("RepartitionByExpression") == 3  # sale lines, catalogue, names and days
+    assert sorted(map(str, cube)) == sorted(map(str, sales.sales_cube(sales.sales_with_products(s, catalogue)).collect()))
+
+
 def test_equal_sale_lines_meet_in_small_shares(spark, monkeypatch):
     monkeypatch.setattr(sales, "parts_for", lambda df: parts_for(df, 1000))
     lines = sales.reconciled_sales(skewed_sales(spark))
